@@ -327,10 +327,13 @@ def facility_performance(hospitalisation, dim_facility, survey_clean, registry,
         .groupBy("raison_sociale", "region")
         .agg(F.count_distinct("identifiant").alias("nombre_professionnels"))
     )
-    joined = per_group.join(staff, ["raison_sociale", "region"], "left")
+    same_group = per_group["raison_sociale"].eqNullSafe(staff["raison_sociale"]) & per_group["region"].eqNullSafe(
+        staff["region"]
+    )
+    joined = per_group.join(staff, same_group, "left")
     return joined.select(
-        F.col("raison_sociale").alias("nom_etablissement"),
-        "region",
+        per_group["raison_sociale"].alias("nom_etablissement"),
+        per_group["region"],
         F.col("total_hospitalisations").cast("long"),
         F.when(F.col("_den") > 0, _weighted_mean(F.col("_num"), F.col("_den"))).alias("score_satisfaction_moyen"),
         F.coalesce("nombre_professionnels", F.lit(0)).cast("long").alias("nombre_professionnels"),
