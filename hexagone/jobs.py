@@ -10,13 +10,17 @@ plan functions take those as arguments.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hexagone.plans import analytics, catalog, reports
+from hexagone.plans import analytics, catalog, quality, refresh, reports
 from hexagone.plans.cleaning import clean_staff_registry as _clean_registry
 from hexagone.plans.cleaning import clean_survey as _clean_survey
 from hexagone.plans.events import CONSULTATION, DECES, HOSPITALISATION, SATISFACTION, link_deaths
 from hexagone.plans.reports import ILE_DE_FRANCE
-from hexagone.plans.warehouse import Warehouse
-from hexagone.sources.tables import SourceTables
+from hexagone.plans.refresh import staged_tables
+from hexagone.plans.warehouse import FACT, Warehouse
+from hexagone.sources import export, landing
+from hexagone.sources.lake import Lake
+from hexagone.sources.storage import new_run_folder
+from hexagone.sources.tables import FILE_FEEDS, OPERATIONAL_TABLES, SOURCE_TABLES, SourceTables
 
 
 def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -288,3 +292,50 @@ def patient_version_conflicts(spark, source_dir) -> DataFrame:
 
 def late_consultation_corrections(spark, source_dir) -> DataFrame:
     return analytics.late_consultation_corrections(warehouse(spark, source_dir).consultations)
+
+
+# integrity checks and refresh --------------------------------------------------------------------
+def check_primary_keys(spark, source_dir) -> DataFrame:
+    return quality.check_primary_keys(staged_tables(warehouse(spark, source_dir)))
+
+
+def check_foreign_keys(spark, source_dir) -> DataFrame:
+    tables = staged_tables(warehouse(spark, source_dir))
+    return quality.check_foreign_keys(tables[FACT], tables)
+
+
+def check_not_null(spark, source_dir) -> DataFrame:
+    return quality.check_not_null(staged_tables(warehouse(spark, source_dir)))
+
+
+def refresh_warehouse(spark, source_dir) -> DataFrame:
+    lake = Lake(spark, new_run_folder(spark, "warehouse"))
+    return refresh.refresh_warehouse(warehouse(spark, source_dir), lake)
+
+
+# landing, profiling and export -------------------------------------------------------------------
+def snapshot_operational_tables(spark, source_dir) -> DataFrame:
+    lake = Lake(spark, new_run_folder(spark, "lake"))
+    report = landing.snapshot_tables(spark, SourceTables(spark, source_dir).table, OPERATIONAL_TABLES, lake)
+    return report.to_frame(spark, "table_name string, status string, row_count bigint")
+
+
+def land_file_feeds(spark, source_dir) -> DataFrame:
+    sources = SourceTables(spark, source_dir)
+    lake = Lake(spark, new_run_folder(spark, "lake"))
+    report = landing.land_feeds(spark, {name: sources.path(name) for name in FILE_FEEDS}, lake)
+    return report.to_frame(spark, "source string, rows_read bigint, column_count int")
+
+
+def profile_tables(spark, source_dir) -> DataFrame:
+    return export.profile_tables(spark, SourceTables(spark, source_dir).table, SOURCE_TABLES)
+
+
+def consultations_as_json(spark, source_dir) -> DataFrame:
+    return export.rows_to_json(SourceTables(spark, source_dir).consultation, key="Num_consultation")
+
+
+def quarantine_unreadable_stays(spark, source_dir) -> DataFrame:
+    lake = Lake(spark, new_run_folder(spark, "lake"))
+    split = analytics.quarantine_stays(SourceTables(spark, source_dir).hospitalisation, lake)
+    return split.quarantined

@@ -201,3 +201,31 @@ __all__ = [
     "patient_version_conflicts", "prescriptions_per_consultation", "quarantine_reasons",
     "readable_stay_rows", "readable_stays", "stays_by_insurer", "unreadable_stays",
 ]
+
+
+class StaySplit:
+    """Stay rows split by the quarantine: the stored quarantine and readable tables."""
+
+    def __init__(self, quarantined: DataFrame, readable: DataFrame):
+        self.quarantined = quarantined
+        self.readable = readable
+
+
+def quarantine_stays(hospitalisation: DataFrame, lake) -> StaySplit:
+    """Write failing stay rows (with reason) and passing rows as two lake tables.
+
+    Both are computed from one pass that tags every row with its reason, and
+    published together; the returned frames read the stored tables.
+    """
+    tagged = quarantine_reasons(hospitalisation)
+    run = lake.new_run()
+    paths = {
+        "hospitalisation_quarantine": lake.write_version(
+            "hospitalisation_quarantine", tagged.where(F.col("reason").isNotNull()), run),
+        "hospitalisation_readable": lake.write_version(
+            "hospitalisation_readable", tagged.where(F.col("reason").isNull()).drop("reason"), run),
+    }
+    lake.publish(run, paths)
+    spark = hospitalisation.sparkSession
+    return StaySplit(spark.read.parquet(paths["hospitalisation_quarantine"]),
+                     spark.read.parquet(paths["hospitalisation_readable"]))
