@@ -20,6 +20,9 @@ from hexagone.plans.warehouse import FACT, Warehouse
 from hexagone.sources import export, landing
 from hexagone.sources.lake import Lake
 from hexagone.sources.storage import new_run_folder
+from hexagone.streaming import consultations as stream_consultations
+from hexagone.streaming import stays as stream_stays
+from hexagone.streaming import upserts
 from hexagone.sources.tables import FILE_FEEDS, OPERATIONAL_TABLES, SOURCE_TABLES, SourceTables
 
 
@@ -339,3 +342,25 @@ def quarantine_unreadable_stays(spark, source_dir) -> DataFrame:
     lake = Lake(spark, new_run_folder(spark, "lake"))
     split = analytics.quarantine_stays(SourceTables(spark, source_dir).hospitalisation, lake)
     return split.quarantined
+
+
+# incremental loads and streams -------------------------------------------------------------------
+def upsert_consultations(spark, source_dir) -> DataFrame:
+    lake = Lake(spark, new_run_folder(spark, "current"))
+    return upserts.upsert(spark, source_dir, lake, "consultation", "Num_consultation", "Date_maj",
+                          file_glob="consultation.parquet")
+
+
+def upsert_patients(spark, source_dir) -> DataFrame:
+    lake = Lake(spark, new_run_folder(spark, "current"))
+    return upserts.upsert(spark, source_dir, lake, "patient", "Id_patient", "Date_maj", file_glob="patient.parquet")
+
+
+def streaming_daily_consultations(spark, source_dir) -> DataFrame:
+    lake = Lake(spark, new_run_folder(spark, "stream"))
+    return stream_consultations.daily_consultations(spark, source_dir, lake, file_glob="consultation.parquet")
+
+
+def streaming_stay_admissions(spark, source_dir) -> DataFrame:
+    lake = Lake(spark, new_run_folder(spark, "stream"))
+    return stream_stays.stay_admissions(spark, source_dir, lake, file_glob="hospitalisation.parquet")
