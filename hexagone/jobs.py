@@ -77,7 +77,8 @@ def health_event_fact(spark, source_dir) -> DataFrame:
 
 def link_deaths_to_patients(spark, source_dir) -> DataFrame:
     w = warehouse(spark, source_dir)
-    return link_deaths(w.sources.deces.distinct(), w.dim_patient, keep_unmatched=False)
+    return link_deaths(w.sources.deces.distinct(), w.patients("nom", "prenom", "date_naissance"),
+                       keep_unmatched=False)
 
 
 def clean_survey(spark, source_dir) -> DataFrame:
@@ -135,7 +136,8 @@ def consultations_by_category(spark, source_dir) -> DataFrame:
 
 def consultations_by_specialty(spark, source_dir) -> DataFrame:
     w = warehouse(spark, source_dir)
-    return reports.consultations_by_specialty(w.consultations, w.sources.professionnel_de_sante,
+    return reports.consultations_by_specialty(w.current_consultations("Id_prof_sante", "Id_patient"),
+                                              w.sources.professionnel_de_sante,
                                               w.sources.specialites)
 
 
@@ -174,12 +176,12 @@ def hospitalisation_rate_by_year(spark, source_dir) -> DataFrame:
 
 def hospitalisation_share_by_sex(spark, source_dir) -> DataFrame:
     w = warehouse(spark, source_dir)
-    return catalog.hospitalisation_share_by_sex(w.sources.hospitalisation, w.dim_patient)
+    return catalog.hospitalisation_share_by_sex(w.sources.hospitalisation, w.patients("sexe"))
 
 
 def hospitalisation_age_profile(spark, source_dir) -> DataFrame:
     w = warehouse(spark, source_dir)
-    return catalog.hospitalisation_age_profile(w.sources.hospitalisation, w.dim_patient)
+    return catalog.hospitalisation_age_profile(w.sources.hospitalisation, w.patients("age"))
 
 
 def top_hospitalisation_diagnoses(spark, source_dir) -> DataFrame:
@@ -189,22 +191,25 @@ def top_hospitalisation_diagnoses(spark, source_dir) -> DataFrame:
 
 def top_consultation_diagnoses(spark, source_dir) -> DataFrame:
     w = warehouse(spark, source_dir)
-    return catalog.top_consultation_diagnoses(w.consultations, w.dim_diagnostic)
+    return catalog.top_consultation_diagnoses(w.current_consultations("Code_diag", "Date"), w.dim_diagnostic)
 
 
 def consultation_rate_by_facility(spark, source_dir) -> DataFrame:
     w = warehouse(spark, source_dir)
-    return catalog.consultation_rate_by_facility(w.consultations, w.dim_etablissement)
+    return catalog.consultation_rate_by_facility(
+        w.current_consultations("Id_etablissement", "Id_patient", "Date"), w.dim_etablissement)
 
 
 def consultations_by_profession(spark, source_dir) -> DataFrame:
     w = warehouse(spark, source_dir)
-    return catalog.consultations_by_profession(w.consultations, w.registry)
+    return catalog.consultations_by_profession(
+        w.current_consultations("Id_prof_sante", "Note_satisfaction", "Date"), w.registry)
 
 
 def top_professionals(spark, source_dir) -> DataFrame:
     w = warehouse(spark, source_dir)
-    return catalog.top_professionals(w.consultations, w.registry)
+    return catalog.top_professionals(
+        w.current_consultations("Id_prof_sante", "Note_satisfaction", "Date"), w.registry)
 
 
 def registered_deaths_by_region(spark, source_dir) -> DataFrame:
@@ -256,11 +261,12 @@ def overview_metrics(spark, source_dir) -> DataFrame:
 
 # operational analytics ---------------------------------------------------------------------------
 def approx_distinct_patients_by_category(spark, source_dir) -> DataFrame:
-    return analytics.approx_distinct_patients_by_category(warehouse(spark, source_dir).consultations)
+    return analytics.approx_distinct_patients_by_category(
+        warehouse(spark, source_dir).current_consultations("Code_diag", "Id_patient"))
 
 
 def approx_frequent_diagnoses(spark, source_dir) -> DataFrame:
-    return analytics.approx_frequent_diagnoses(warehouse(spark, source_dir).consultations)
+    return analytics.approx_frequent_diagnoses(warehouse(spark, source_dir).current_consultations("Code_diag"))
 
 
 def approx_stay_length_quantiles(spark, source_dir) -> DataFrame:
@@ -270,23 +276,25 @@ def approx_stay_length_quantiles(spark, source_dir) -> DataFrame:
 def consultation_duration_by_specialty(spark, source_dir) -> DataFrame:
     w = warehouse(spark, source_dir)
     return analytics.consultation_duration_by_specialty(
-        w.consultations, w.sources.professionnel_de_sante, w.sources.specialites
+        w.current_consultations("Id_prof_sante", "Heure_debut", "Heure_fin"),
+        w.sources.professionnel_de_sante, w.sources.specialites,
     )
 
 
 def prescriptions_per_consultation(spark, source_dir) -> DataFrame:
     w = warehouse(spark, source_dir)
-    return analytics.prescriptions_per_consultation(w.consultations, w.sources.prescription)
+    numbers = w.sources.consultation.select("Num_consultation").distinct()
+    return analytics.prescriptions_per_consultation(numbers, w.sources.prescription)
 
 
 def stays_by_insurer(spark, source_dir) -> DataFrame:
     w = warehouse(spark, source_dir)
-    return analytics.stays_by_insurer(w.sources.hospitalisation, w.dim_patient, w.sources.adher)
+    return analytics.stays_by_insurer(w.sources.hospitalisation, w.patients(), w.sources.adher)
 
 
 def death_linkage_by_year(spark, source_dir) -> DataFrame:
     w = warehouse(spark, source_dir)
-    return analytics.death_linkage_by_year(w.sources.deces, w.dim_patient)
+    return analytics.death_linkage_by_year(w.sources.deces, w.patients("nom", "prenom", "date_naissance"))
 
 
 def patient_version_conflicts(spark, source_dir) -> DataFrame:
@@ -294,7 +302,7 @@ def patient_version_conflicts(spark, source_dir) -> DataFrame:
 
 
 def late_consultation_corrections(spark, source_dir) -> DataFrame:
-    return analytics.late_consultation_corrections(warehouse(spark, source_dir).consultations)
+    return analytics.late_consultation_corrections(warehouse(spark, source_dir).current_consultations("Date"))
 
 
 # integrity checks and refresh --------------------------------------------------------------------

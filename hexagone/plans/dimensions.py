@@ -39,25 +39,39 @@ def dim_calendar(spark: SparkSession, start=CALENDAR_START, days: int = CALENDAR
     )
 
 
-def dim_patient(patient: DataFrame) -> DataFrame:
+# Source column of each patient dimension column (after the key).
+PATIENT_COLUMNS = {
+    "nom": "Nom",
+    "prenom": "Prenom",
+    "sexe": "Sexe",
+    "age": "Age",
+    "groupe_sanguin": "Groupe_sanguin",
+    "ville": "Ville",
+    "code_postal": "Code_postal",
+    "pays": "Pays",
+    "date_naissance": "Date",
+}
+
+
+def dim_patient(patient: DataFrame, columns=None) -> DataFrame:
     """Current row per patient id (greatest ``Date_maj``), birth date parsed.
 
     Values are copied unchanged; ``date_naissance`` is the ``Date`` text read
-    as a strict ``yyyy-MM-dd`` date, NULL otherwise.
+    as a strict ``yyyy-MM-dd`` date, NULL otherwise.  ``columns`` limits the
+    output to the key plus those dimension columns: rows tied on id and
+    version are identical, so choosing the current version over fewer
+    columns gives the same values while scanning only what is needed.
     """
-    current = latest_version(patient, "Id_patient", "Date_maj")
-    return current.select(
-        F.col("Id_patient").alias("id_patient"),
-        F.col("Nom").alias("nom"),
-        F.col("Prenom").alias("prenom"),
-        F.col("Sexe").alias("sexe"),
-        F.col("Age").alias("age"),
-        F.col("Groupe_sanguin").alias("groupe_sanguin"),
-        F.col("Ville").alias("ville"),
-        F.col("Code_postal").alias("code_postal"),
-        F.col("Pays").alias("pays"),
-        parse_iso_date("Date").alias("date_naissance"),
-    )
+    columns = list(PATIENT_COLUMNS) if columns is None else list(columns)
+    sources = [PATIENT_COLUMNS[c] for c in columns]
+    current = latest_version(patient.select("Id_patient", "Date_maj", *sources), "Id_patient", "Date_maj")
+    out = [F.col("Id_patient").alias("id_patient")]
+    for c in columns:
+        if c == "date_naissance":
+            out.append(parse_iso_date("Date").alias(c))
+        else:
+            out.append(F.col(PATIENT_COLUMNS[c]).alias(c))
+    return current.select(*out)
 
 
 def dim_diagnosis(diagnostic: DataFrame) -> DataFrame:

@@ -29,6 +29,9 @@ class _StagedWarehouse(Warehouse):
     def dim_patient(self) -> DataFrame:
         return self.spark.read.parquet(self._staged["dim_patient"])
 
+    def patients(self, *cols) -> DataFrame:
+        return self.dim_patient.select("id_patient", *cols)
+
     @cached_property
     def dim_localisation(self) -> DataFrame:
         return self.spark.read.parquet(self._staged["dim_localisation"])

@@ -96,7 +96,7 @@ def hospitalisation_summary(w, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> Dat
 
 
 def _with_patients(w, rows: DataFrame, *cols) -> DataFrame:
-    patients = w.dim_patient.select("id_patient", *cols)
+    patients = w.patients(*cols)
     return rows.join(patients, "id_patient", "inner")
 
 

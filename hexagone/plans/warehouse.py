@@ -61,6 +61,21 @@ class Warehouse:
         """Current version of each consultation number."""
         return latest_version(self.sources.consultation, "Num_consultation", "Date_maj")
 
+    def current_consultations(self, *cols) -> DataFrame:
+        """Current consultations reduced to the number and ``cols``.
+
+        The version is chosen over only the columns a report reads, so the
+        scan of the largest table prunes every other column.
+        """
+        if not cols:
+            return self.consultations
+        keep = ["Num_consultation", "Date_maj"] + [c for c in cols if c not in ("Num_consultation", "Date_maj")]
+        return latest_version(self.sources.consultation.select(*keep), "Num_consultation", "Date_maj")
+
+    def patients(self, *cols) -> DataFrame:
+        """The patient dimension reduced to its key and ``cols``."""
+        return dimensions.dim_patient(self.sources.patient, cols)
+
     @cached_property
     def registry(self) -> DataFrame:
         return clean_staff_registry(self.sources.professionnel_sante)
@@ -102,11 +117,14 @@ class Warehouse:
     def events(self, event_type: str) -> DataFrame:
         s, start, days = self.sources, self.calendar_start, self.calendar_days
         if event_type == events.CONSULTATION:
-            return events.consultation_events(self.consultations, s.prescription, self.dim_patient, start, days)
+            return events.consultation_events(self.consultations, s.prescription, self.patients("code_postal"),
+                                              start, days)
         if event_type == events.HOSPITALISATION:
-            return events.hospitalisation_events(s.hospitalisation, self.dim_patient, s.adher, start, days)
+            return events.hospitalisation_events(s.hospitalisation, self.patients("code_postal"), s.adher,
+                                                 start, days)
         if event_type == events.DECES:
-            return events.death_events(s.deces, self.dim_patient, self.dim_localisation, start, days)
+            return events.death_events(s.deces, self.patients("nom", "prenom", "date_naissance"),
+                                       self.dim_localisation, start, days)
         if event_type == events.SATISFACTION:
             return events.satisfaction_events(self.survey)
         raise ValueError(f"unknown event type {event_type!r}")
@@ -149,5 +167,8 @@ class StoredWarehouse:
     def fact(self) -> DataFrame:
         return self.table(FACT)
 
+    def patients(self, *cols) -> DataFrame:
+        return self.table("dim_patient").select("id_patient", *cols)
+
     def fact_of(self, event_type: str) -> DataFrame:
         return self.fact.where(F.col("type_evenement") == event_type)
