@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hexagone.sources.files import FEED_SCHEMAS, read_feed
+from hexagone.sources.files import FEED_SCHEMAS, charset_enabled, read_feed
 from hexagone.sources.lake import Lake
 
 
@@ -66,8 +66,9 @@ def land_feeds(spark: SparkSession, feed_paths: dict, lake: Lake, fmt: str = "pa
     run = lake.new_run()
     report, published = LoadReport(), {}
     for name, path in feed_paths.items():
-        df = read_feed(spark, path, name, fmt, **csv_options)
-        landed, n = _copy(lake, name, df, run)
+        with charset_enabled(spark, csv_options.get("encoding", "UTF-8")):
+            df = read_feed(spark, path, name, fmt, **csv_options)
+            landed, n = _copy(lake, name, df, run)
         published[name] = landed
         report.rows.append((name, n, len(FEED_SCHEMAS[name].fields)))
     lake.publish(run, published)
