@@ -26,7 +26,8 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
     return reader.load()
 
 
-def jdbc_reader(spark: SparkSession, url: str, properties: dict | None = None, partitioning: dict | None = None):
+def jdbc_reader(spark: SparkSession, url: str, properties: dict | None = None, partitioning: dict | None = None,
+                schema: str = "public"):
     """A ``read_table(name)`` callable for :func:`snapshot_tables` over one database.
 
     ``partitioning`` maps a table to ``(column, lower, upper, partitions)``.
@@ -36,7 +37,7 @@ def jdbc_reader(spark: SparkSession, url: str, properties: dict | None = None, p
     def read_table(name: str) -> DataFrame:
         if name in partitioning:
             column, lower, upper, parts = partitioning[name]
-            return scan_jdbc(spark, url, f"public.{name}", properties, column, lower, upper, parts)
-        return scan_jdbc(spark, url, f"public.{name}", properties)
+            return scan_jdbc(spark, url, f"{schema}.{name}", properties, column, lower, upper, parts)
+        return scan_jdbc(spark, url, f"{schema}.{name}", properties)
 
     return read_table
