@@ -23,7 +23,7 @@ class LoadReport:
 
 def _copy(lake: Lake, name: str, df: DataFrame, run: str):
     """Write ``df`` as a new version, counting rows as they are written."""
-    seen = Observation(f"rows_{name}")
+    seen = Observation()
     path = lake.write_version(name, df.observe(seen, F.count(F.lit(1)).alias("n")), run)
     return path, int(seen.get["n"])
 
