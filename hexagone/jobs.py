@@ -16,7 +16,7 @@ from hexagone.plans.cleaning import clean_survey as _clean_survey
 from hexagone.plans.events import CONSULTATION, DECES, HOSPITALISATION, SATISFACTION, link_deaths
 from hexagone.plans.reports import ILE_DE_FRANCE
 from hexagone.plans.refresh import staged_tables
-from hexagone.plans.warehouse import FACT, Warehouse
+from hexagone.plans.warehouse import DIMENSIONS, Warehouse
 from hexagone.sources import export, landing
 from hexagone.sources.lake import Lake
 from hexagone.sources.storage import new_run_folder
@@ -311,8 +311,9 @@ def check_primary_keys(spark, source_dir) -> DataFrame:
 
 
 def check_foreign_keys(spark, source_dir) -> DataFrame:
-    tables = staged_tables(warehouse(spark, source_dir))
-    return quality.check_foreign_keys(tables[FACT], tables)
+    w = warehouse(spark, source_dir)
+    dims = {name: getattr(w, name) for name in DIMENSIONS}
+    return quality.check_foreign_keys(w.fact_without_ids, dims)
 
 
 def check_not_null(spark, source_dir) -> DataFrame:

@@ -4,37 +4,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hexagone.sources.storage import shared_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
-def gapless_ids(df: DataFrame, order_cols, start: int, name: str, partitions: int | None = None) -> DataFrame:
-    """Number rows ``start + 1, start + 2, ...`` in the order of ``order_cols``.
+def gapless_ids(df: DataFrame, order_cols, start: int, name: str, ordered: bool = True,
+                partitions: int | None = None) -> DataFrame:
+    """Number rows ``start + 1, start + 2, ...`` without a global window.
 
     A global ``row_number()`` would move every row to a single task.  Instead
-    the rows are range-partitioned on the full ordering (sampled bounds, so a
-    hot leading value is still split across partitions by the later
-    columns), sorted within each partition, and numbered locally.  The only
-    thing collected is one count per partition, whose running sum gives each
-    partition its offset; that table has as many rows as there are
-    partitions, so broadcasting it is bounded.
-
-    ``order_cols`` should be a total order over distinct rows (add tie-break
-    columns); rows that tie on all of them must be interchangeable.
+    rows are numbered within partitions, sorted by ``order_cols``, and each
+    partition is offset by the running sum of the row counts of the
+    partitions before it; that table has one row per partition, so
+    broadcasting it is bounded.
+
+    With ``ordered`` the ids follow ``order_cols`` globally: rows are first
+    range-partitioned on the full ordering (sampled bounds, so a hot leading
+    value is still split by the later columns).  Without it the ids follow
+    the existing partitions, which saves that shuffle when any deterministic
+    order will do.
+
+    The numbered rows are checkpointed to the shared checkpoint folder, so the
+    counts and the rows come from one computation, and an executor lost later
+    cannot renumber anything.  ``order_cols`` should be a total order over
+    distinct rows; rows that tie on all of them must be interchangeable.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [c if not isinstance(c, str) else F.col(c) for c in order_cols]
-    ranged = (
-        df.repartitionByRange(n, *[o.asc_nulls_first() for o in order])
-        .sortWithinPartitions(*[o.asc_nulls_first() for o in order])
+    shared_root(spark)
+    order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    sort_keys = [o.asc_nulls_first() for o in order]
+    if ordered:
+        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(n, *sort_keys)
+    numbered = (
+        df.sortWithinPartitions(*sort_keys)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+        .checkpoint(eager=True)
     )
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    numbered = ranged.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(
+    return numbered.join(F.broadcast(offsets), "_part").withColumn(
         name, (F.lit(start) + F.col("_offset") + F.col("_local") + 1).cast("long")
     ).drop("_mid", "_part", "_local", "_offset")

@@ -114,13 +114,25 @@ def readable_stays(hospitalisation: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(rows: DataFrame, order, event_type: str, numbered: bool, ordered: bool) -> DataFrame:
+    """Rows with gapless ids in ``_id``, or a NULL ``_id`` when ids are not needed.
+
+    Reports never read the event id, so the lazily built fact they use skips
+    the numbering; the stored fact and the event builds always number.
+    """
+    if not numbered:
+        return rows.withColumn("_id", F.lit(None).cast("long"))
+    return gapless_ids(rows, order, ID_BASE[event_type], "_id", ordered=ordered)
+
+
 def hospitalisation_events(hospitalisation: DataFrame, patients: DataFrame, adher: DataFrame,
-                           start=CALENDAR_START, days: int = CALENDAR_DAYS) -> DataFrame:
+                           start=CALENDAR_START, days: int = CALENDAR_DAYS, numbered: bool = True) -> DataFrame:
     """One event per readable stay and distinct insurer of its known patient.
 
     A stay whose patient is unknown or has no insurer gives one row with a
     NULL insurer.  Length of stay is the trimmed text read as an integer.
-    Ids are gapless from 2,000,000,001, ordered by stay id then insurer.
+    Ids are gapless from 2,000,000,001 (their order is not part of the
+    contract; within each partition they follow stay id then insurer).
     """
     stays = readable_stays(hospitalisation)
     known = patients.select(F.col("id_patient").alias("Id_patient"), "code_postal",
@@ -131,9 +143,9 @@ def hospitalisation_events(hospitalisation: DataFrame, patients: DataFrame, adhe
         "Id_hospitalisation", "_known", "Code_diagnostic", "_date", "code_postal", "_mut",
         parse_int("Jour_Hospitalisation").alias("_days"),
     )
-    numbered = gapless_ids(rows, ["Id_hospitalisation", "_mut"], ID_BASE[HOSPITALISATION], "_id")
+    rows = _numbered(rows, ["Id_hospitalisation", "_mut"], HOSPITALISATION, numbered, ordered=False)
     return conform(
-        numbered, HOSPITALISATION,
+        rows, HOSPITALISATION,
         id_evenement="_id",
         id_temps=calendar_id("_date", start, days),
         id_patient="_known",
@@ -184,7 +196,7 @@ def link_deaths(deaths: DataFrame, patients: DataFrame, keep_unmatched: bool) ->
 
 
 def death_events(deces: DataFrame, patients: DataFrame, locations: DataFrame,
-                 start=CALENDAR_START, days: int = CALENDAR_DAYS) -> DataFrame:
+                 start=CALENDAR_START, days: int = CALENDAR_DAYS, numbered: bool = True) -> DataFrame:
     """One event per dated death and matching patient (or one unlinked row).
 
     The place is the place of death when the place dimension knows it.  Ids
@@ -195,9 +207,9 @@ def death_events(deces: DataFrame, patients: DataFrame, locations: DataFrame,
     codes = locations.select(F.col("code_lieu").alias("code_lieu_deces"), F.col("code_lieu").alias("_place"))
     placed = linked.join(codes, "code_lieu_deces", "left")
     order = ["_date", "nom", "prenom", "date_naissance", "date_deces", "code_lieu_deces", "sexe", "id_patient"]
-    numbered = gapless_ids(placed, order, ID_BASE[DECES], "_id")
+    rows = _numbered(placed, order, DECES, numbered, ordered=True)
     return conform(
-        numbered, DECES,
+        rows, DECES,
         id_evenement="_id",
         id_temps=calendar_id("_date", start, days),
         id_patient="id_patient",
@@ -206,16 +218,16 @@ def death_events(deces: DataFrame, patients: DataFrame, locations: DataFrame,
     )
 
 
-def satisfaction_events(survey_clean: DataFrame) -> DataFrame:
+def satisfaction_events(survey_clean: DataFrame, numbered: bool = True) -> DataFrame:
     """One event per distinct cleaned survey row with an overall score.
 
     The score is rounded half away from zero to 2 decimals; the event has no
     date, place or other key.  Ids are gapless from 4,000,000,001.
     """
     rows = survey_clean.distinct().where(F.col("score_all_rea_ajust").isNotNull())
-    numbered = gapless_ids(rows, rows.columns, ID_BASE[SATISFACTION], "_id")
+    rows = _numbered(rows, rows.columns, SATISFACTION, numbered, ordered=False)
     return conform(
-        numbered, SATISFACTION,
+        rows, SATISFACTION,
         id_evenement="_id",
         score_satisfaction=F.round("score_all_rea_ajust", 2).try_cast("decimal(5,2)"),
     )

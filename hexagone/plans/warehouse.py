@@ -114,30 +114,36 @@ class Warehouse:
         )
 
     # events -----------------------------------------------------------------------------
-    def events(self, event_type: str) -> DataFrame:
+    def events(self, event_type: str, numbered: bool = True) -> DataFrame:
+        """One event type's fact rows; ``numbered=False`` leaves ``id_evenement`` NULL."""
         s, start, days = self.sources, self.calendar_start, self.calendar_days
         if event_type == events.CONSULTATION:
             return events.consultation_events(self.consultations, s.prescription, self.patients("code_postal"),
                                               start, days)
         if event_type == events.HOSPITALISATION:
             return events.hospitalisation_events(s.hospitalisation, self.patients("code_postal"), s.adher,
-                                                 start, days)
+                                                 start, days, numbered)
         if event_type == events.DECES:
             return events.death_events(s.deces, self.patients("nom", "prenom", "date_naissance"),
-                                       self.dim_localisation, start, days)
+                                       self.dim_localisation, start, days, numbered)
         if event_type == events.SATISFACTION:
-            return events.satisfaction_events(self.survey)
+            return events.satisfaction_events(self.survey, numbered)
         raise ValueError(f"unknown event type {event_type!r}")
 
     def fact_of(self, event_type: str) -> DataFrame:
-        """Fact rows of one event type."""
-        return self.events(event_type)
+        """Fact rows of one event type for reports, which never read the event id."""
+        return self.events(event_type, numbered=False)
 
     @property
     def fact(self) -> DataFrame:
         """The whole 16-column fact: the union of the four event builds."""
         return reduce(DataFrame.unionByName, [self.events(t) for t in events.EVENT_TYPES])
 
+    @property
+    def fact_without_ids(self) -> DataFrame:
+        """The fact with NULL event ids, for work that does not read them."""
+        return reduce(DataFrame.unionByName, [self.events(t, numbered=False) for t in events.EVENT_TYPES])
+
     def table(self, name: str) -> DataFrame:
         return self.fact if name == FACT else getattr(self, name)
 
