@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hexagone.sources.storage import shared_root
+from hexagone.sources.storage import new_run_folder
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
@@ -25,24 +25,26 @@ def gapless_ids(df: DataFrame, order_cols, start: int, name: str, ordered: bool
     the existing partitions, which saves that shuffle when any deterministic
     order will do.
 
-    The numbered rows are checkpointed to the shared checkpoint folder, so the
-    counts and the rows come from one computation, and an executor lost later
-    cannot renumber anything.  ``order_cols`` should be a total order over
-    distinct rows; rows that tie on all of them must be interchangeable.
+    The numbered rows are written once as a table in the shared checkpoint
+    folder and read back, so the counts and the rows come from a single
+    computation of the input, and an executor lost later cannot renumber
+    anything.  When ordering globally, the input is stored first too, so the
+    range sampling reads stored rows instead of recomputing the input.
+    ``order_cols`` should be a total order over distinct rows; rows that tie
+    on all of them must be interchangeable.
     """
     spark = df.sparkSession
-    shared_root(spark)
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     sort_keys = [o.asc_nulls_first() for o in order]
     if ordered:
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(n, *sort_keys)
-    numbered = (
+        df = _stored(df, "numbering-input").repartitionByRange(n, *sort_keys)
+    numbered = _stored(
         df.sortWithinPartitions(*sort_keys)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
-        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-        .checkpoint(eager=True)
+        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))),
+        "numbered",
     )
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -50,3 +52,10 @@ def gapless_ids(df: DataFrame, order_cols, start: int, name: str, ordered: bool
     return numbered.join(F.broadcast(offsets), "_part").withColumn(
         name, (F.lit(start) + F.col("_offset") + F.col("_local") + 1).cast("long")
     ).drop("_mid", "_part", "_local", "_offset")
+
+
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared root and read it back."""
+    path = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
