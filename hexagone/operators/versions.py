@@ -8,22 +8,18 @@ def latest_version(df: DataFrame, key: str, version: str) -> DataFrame:
     """One row per ``key``: its row with the greatest ``version``.
 
     Rows tied on both key and version must be identical (the sources promise
-    it), so any of them may be kept.  Implemented as one aggregation of
-    ``max(struct(version, ...))``: it combines map-side before the shuffle,
-    so a key with very many versions never lands whole in one task, and no
-    global sort or window is needed.  Rows with a NULL key keep one row per
-    NULL group, like any other key.
+    it), so any of them may be kept.  Each column is taken with its own
+    ``max_by(column, version)``: the aggregation combines map-side before the
+    shuffle, so a key with very many versions never lands whole in one task,
+    no global sort or window is needed, and a column no query reads is
+    pruned from the aggregation and from the scan.  A NULL value of the
+    winning row is kept as NULL.
     """
     others = [c for c in df.columns if c not in (key, version)]
-    best = F.max(F.struct(F.col(version).alias("_v"), *[F.col(c) for c in others])).alias("_best")
-    merged = df.groupBy(key).agg(best)
-    return merged.select(
-        *[
-            F.col(key) if c == key else F.col("_best._v").alias(version) if c == version
-            else F.col(f"_best.{c}").alias(c)
-            for c in df.columns
-        ]
+    merged = df.groupBy(key).agg(
+        F.max(version).alias(version), *[F.max_by(c, version).alias(c) for c in others]
     )
+    return merged.select(*df.columns)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hexagone.functions import code_prefix
 from hexagone.sources.lake import Lake
-from hexagone.streaming.upserts import _batch_run, _published_batches, file_stream
+from hexagone.streaming.upserts import _already_published, _batch_run, file_stream
 
 # The state function runs in executors' Python workers; shipping this module
 # by value means the package need not be installed on every executor.
@@ -67,7 +67,7 @@ def count_moves(stream: DataFrame) -> DataFrame:
 
 def apply_moves(lake: Lake, moves: DataFrame, batch_id: int) -> None:
     """Add one batch of moves to the stored counts (once per batch id)."""
-    if batch_id in _published_batches(lake, COUNTS_TABLE):
+    if _already_published(lake, COUNTS_TABLE, batch_id):
         return
     spark = moves.sparkSession
     cell = ["Date", "categorie_diagnostic"]

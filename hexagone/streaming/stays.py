@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hexagone.functions import parse_iso_date
 from hexagone.sources.lake import Lake
-from hexagone.streaming.upserts import _batch_run, _published_batches, file_stream
+from hexagone.streaming.upserts import _already_published, _batch_run, file_stream
 
 ADMISSIONS_TABLE = "admissions_par_jour"
 
@@ -29,7 +29,7 @@ def admissions(stream: DataFrame) -> DataFrame:
 
 
 def _store(lake: Lake, totals: DataFrame, batch_id: int) -> None:
-    if batch_id in _published_batches(lake, ADMISSIONS_TABLE):
+    if _already_published(lake, ADMISSIONS_TABLE, batch_id):
         return
     run = _batch_run(batch_id, lake)
     lake.publish(run, {ADMISSIONS_TABLE: lake.write_version(ADMISSIONS_TABLE, totals, run)})

@@ -9,6 +9,7 @@ not matter because the greatest version always wins.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hexagone.operators import latest_version
 from hexagone.sources.lake import Lake
@@ -24,17 +25,19 @@ def _batch_run(batch_id: int, lake: Lake) -> str:
     return f"{batch_id:012d}-{lake.new_run()}"
 
 
-def _published_batches(lake: Lake, table: str) -> set:
+def _already_published(lake: Lake, table: str, batch_id: int) -> bool:
+    """Whether a version of ``table`` was published for this batch id."""
     try:
-        pointers = lake.spark.read.parquet(f"{lake.root}/_pointers").where(f"table_name = '{table}'")
+        pointers = lake.spark.read.parquet(f"{lake.root}/_pointers")
     except Exception:
-        return set()
-    return {int(r["run"].split("-", 1)[0]) for r in pointers.select("run").collect()}
+        return False
+    mine = pointers.where((F.col("table_name") == table) & F.col("run").startswith(f"{batch_id:012d}-"))
+    return bool(mine.limit(1).count())
 
 
 def merge_batch(lake: Lake, table: str, batch: DataFrame, batch_id: int, key: str, version: str) -> None:
     """Merge one batch into ``table`` unless this batch id was already merged."""
-    if batch_id in _published_batches(lake, table):
+    if _already_published(lake, table, batch_id):
         return
     paths = lake.current_paths()
     current = lake.spark.read.parquet(paths[table]) if table in paths else None
