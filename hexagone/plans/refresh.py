@@ -45,20 +45,19 @@ def refresh_warehouse(w: Warehouse, lake: Lake) -> DataFrame:
     """
     spark = w.spark
     run = lake.new_run()
-    staged = {}
+    staged, counts = {}, {}
     for name in DIMENSIONS:
-        staged[name] = lake.write_version(name, getattr(w, name), run)
+        staged[name], counts[name] = lake.write_counted(name, getattr(w, name), run)
     fact = _StagedWarehouse(w, staged).fact
-    # Range partitioning on (type, date) keeps tasks balanced whatever the mix
-    # of event types, and leaves each type's files sorted by date.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged[FACT] = lake.write_version(
-        FACT, fact.repartitionByRange(parts, "type_evenement", "id_temps", "id_evenement"), run,
-        partition_by=["type_evenement"], sort_by=["id_temps", "id_evenement"],
+    # Each task writes its rows sorted by type and date, so row groups cover
+    # narrow date ranges that Parquet statistics can skip, without a global
+    # sort whose sampling pass would recompute the events.
+    staged[FACT], counts[FACT] = lake.write_counted(
+        FACT, fact, run, partition_by=["type_evenement"],
+        sort_by=["type_evenement", "id_temps", "id_evenement"],
     )
     tables = {name: spark.read.parquet(path) for name, path in staged.items()}
     violations = {r["table_name"]: r["violations"] for r in quality.violations_per_table(tables).collect()}
-    counts = {name: tables[name].count() for name in staged}
     clean = {name: path for name, path in staged.items() if violations.get(name, 0) == 0}
     lake.publish(run, clean)
     rows = [

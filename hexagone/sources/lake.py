@@ -7,7 +7,7 @@ run that stops half-way leaves only an unreferenced folder, and readers keep
 seeing the previous version.  Nothing is deleted.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -35,6 +35,17 @@ class Lake:
         writer.parquet(path)
         return path
 
+    def write_counted(self, name: str, df: DataFrame, run: str, partition_by=None, sort_by=None):
+        """Write a new version and return ``(path, rows written)``.
+
+        The count is observed while the rows are written, so it costs no
+        second pass over the data.
+        """
+        seen = Observation()
+        path = self.write_version(name, df.observe(seen, F.count(F.lit(1)).alias("n")), run,
+                                  partition_by=partition_by, sort_by=sort_by)
+        return path, int(seen.get["n"])
+
     def publish(self, run: str, paths: dict) -> None:
         """Make the given versions current, all at once (one committed write)."""
         if not paths:

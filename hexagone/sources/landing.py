@@ -3,7 +3,7 @@
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexagone.sources.files import FEED_SCHEMAS, charset_enabled, read_feed
@@ -23,9 +23,7 @@ class LoadReport:
 
 def _copy(lake: Lake, name: str, df: DataFrame, run: str):
     """Write ``df`` as a new version, counting rows as they are written."""
-    seen = Observation()
-    path = lake.write_version(name, df.observe(seen, F.count(F.lit(1)).alias("n")), run)
-    return path, int(seen.get["n"])
+    return lake.write_counted(name, df, run)
 
 
 def snapshot_tables(spark: SparkSession, read_table, tables, lake: Lake, sample_rows: int = 5) -> LoadReport:
