@@ -45,6 +45,24 @@ def refresh_warehouse(w: Warehouse, lake: Lake) -> DataFrame:
     """
     spark = w.spark
     run = lake.new_run()
+    staged, counts = stage_tables(w, lake, run)
+    tables = {name: spark.read.parquet(path) for name, path in staged.items()}
+    violations = {r["table_name"]: r["violations"] for r in quality.violations_per_table(tables).collect()}
+    clean = {name: path for name, path in staged.items() if violations.get(name, 0) == 0}
+    lake.publish(run, clean)
+    rows = [
+        (name, counts[name], int(violations.get(name, 0)), "success" if name in clean else "failed")
+        for name in staged
+    ]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, violations bigint, status string")
+
+
+def stage_tables(w: Warehouse, lake: Lake, run: str):
+    """Write every table of the star as an unpublished version of ``run``.
+
+    Returns ``(paths, row counts)`` per table.  The fact is built against the
+    staged dimensions.
+    """
     staged, counts = {}, {}
     for name in DIMENSIONS:
         staged[name], counts[name] = lake.write_counted(name, getattr(w, name), run)
@@ -56,15 +74,7 @@ def refresh_warehouse(w: Warehouse, lake: Lake) -> DataFrame:
         FACT, fact, run, partition_by=["type_evenement"],
         sort_by=["type_evenement", "id_temps", "id_evenement"],
     )
-    tables = {name: spark.read.parquet(path) for name, path in staged.items()}
-    violations = {r["table_name"]: r["violations"] for r in quality.violations_per_table(tables).collect()}
-    clean = {name: path for name, path in staged.items() if violations.get(name, 0) == 0}
-    lake.publish(run, clean)
-    rows = [
-        (name, counts[name], int(violations.get(name, 0)), "success" if name in clean else "failed")
-        for name in staged
-    ]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, violations bigint, status string")
+    return staged, counts
 
 
 def staged_tables(w: Warehouse) -> dict:
