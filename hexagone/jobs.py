@@ -134,6 +134,10 @@ def consultations_by_category(spark, source_dir) -> DataFrame:
     return reports.consultations_by_category(warehouse(spark, source_dir))
 
 
+def consultations_by_insurer(spark, source_dir) -> DataFrame:
+    return reports.consultations_by_insurer(warehouse(spark, source_dir))
+
+
 def consultations_by_specialty(spark, source_dir) -> DataFrame:
     w = warehouse(spark, source_dir)
     return reports.consultations_by_specialty(w.current_consultations("Id_prof_sante", "Id_patient"),

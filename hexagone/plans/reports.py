@@ -242,3 +242,22 @@ def death_commune_shares(w, year: int = DEFAULT_DEATH_YEAR) -> DataFrame:
     return with_share(deaths_by_commune(w, year), "nombre_deces").orderBy(
         F.desc("nombre_deces"), F.asc("commune")
     )
+
+
+def consultations_by_insurer(w, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
+    """Consultations, distinct patients, prescription lines and mean length per insurer.
+
+    Reads the consultation events of the fact; consultations without an
+    insurer form the NULL group.  Sorted by consultations, descending.
+    """
+    rows = events_in(w, CONSULTATION, period, region)
+    return (
+        rows.groupBy("id_mutuelle")
+        .agg(
+            F.sum("nombre_consultation").cast("long").alias("consultations"),
+            F.count_distinct("id_patient").cast("long").alias("patients_uniques"),
+            F.sum("nombre_prescriptions").cast("long").alias("prescriptions"),
+            F.avg("duree_consultation_minutes").cast("double").alias("duree_moyenne"),
+        )
+        .orderBy(F.desc("consultations"), F.asc_nulls_last("id_mutuelle"))
+    )
