@@ -32,113 +32,140 @@ def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
 
 # dimensions and events ---------------------------------------------------------------------------
 def patient_dimension(spark, source_dir) -> DataFrame:
+    """Patient dimension: the current row of each patient id, birth date parsed."""
     return warehouse(spark, source_dir).dim_patient
 
 
 def diagnosis_dimension(spark, source_dir) -> DataFrame:
+    """Diagnosis dimension: distinct (code, label) pairs with their 3-character category."""
     return warehouse(spark, source_dir).dim_diagnostic
 
 
 def professional_dimension(spark, source_dir) -> DataFrame:
+    """Professional dimension: staff table merged with the folded public registry."""
     return warehouse(spark, source_dir).dim_professionnel
 
 
 def facility_dimension(spark, source_dir) -> DataFrame:
+    """Facility dimension: one row per facility site with name, address and legal entity."""
     return warehouse(spark, source_dir).dim_etablissement
 
 
 def location_dimension(spark, source_dir) -> DataFrame:
+    """Place dimension from patient towns, facility towns and registry communes."""
     return warehouse(spark, source_dir).dim_localisation
 
 
 def calendar_dimension(spark, source_dir) -> DataFrame:
+    """Calendar dimension: one row per day, 2015-01-01 to 2024-12-31, ids from 1."""
     return warehouse(spark, source_dir).dim_temps
 
 
 def consultation_events(spark, source_dir) -> DataFrame:
+    """Consultation events with calendar day, patient place, prescriptions and length."""
     return warehouse(spark, source_dir).events(CONSULTATION)
 
 
 def hospitalisation_events(spark, source_dir) -> DataFrame:
+    """Stay events, one per readable stay and insurer membership, ids from 2,000,000,001."""
     return warehouse(spark, source_dir).events(HOSPITALISATION)
 
 
 def death_events(spark, source_dir) -> DataFrame:
+    """Death events linked to patients and known places, ids from 3,000,000,001 in date order."""
     return warehouse(spark, source_dir).events(DECES)
 
 
 def satisfaction_events(spark, source_dir) -> DataFrame:
+    """Satisfaction events, one per distinct survey row with a score, ids from 4,000,000,001."""
     return warehouse(spark, source_dir).events(SATISFACTION)
 
 
 def health_event_fact(spark, source_dir) -> DataFrame:
+    """The 16-column health event fact: the four event builds in one table."""
     return warehouse(spark, source_dir).fact
 
 
 def link_deaths_to_patients(spark, source_dir) -> DataFrame:
+    """Death-register lines paired with patients of the same normalized identity."""
     w = warehouse(spark, source_dir)
     return link_deaths(w.sources.deces.distinct(), w.patients("nom", "prenom", "date_naissance"),
                        keep_unmatched=False)
 
 
 def clean_survey(spark, source_dir) -> DataFrame:
+    """Satisfaction survey with full-width text folded and counts and scores parsed."""
     return _clean_survey(SourceTables(spark, source_dir).recueil)
 
 
 def clean_staff_registry(spark, source_dir) -> DataFrame:
+    """Public staff registry folded to ASCII so its ids and names join."""
     return _clean_registry(SourceTables(spark, source_dir).professionnel_sante)
 
 
 # dashboard reports -------------------------------------------------------------------------------
 def total_hospitalisations(spark, source_dir) -> DataFrame:
+    """Headline: stays in 2019-2020, all regions."""
     return reports.total_hospitalisations(warehouse(spark, source_dir))
 
 
 def total_deaths(spark, source_dir) -> DataFrame:
+    """Headline: deaths in 2019-2020, all regions."""
     return reports.total_deaths(warehouse(spark, source_dir))
 
 
 def mean_satisfaction(spark, source_dir) -> DataFrame:
+    """Plain mean of the satisfaction score over all survey events."""
     return reports.mean_satisfaction(warehouse(spark, source_dir))
 
 
 def facility_count(spark, source_dir) -> DataFrame:
+    """Number of facility sites in the facility dimension."""
     return reports.facility_count(warehouse(spark, source_dir))
 
 
 def daily_hospitalisations(spark, source_dir) -> DataFrame:
+    """Stays per calendar day in 2019-2020, in date order."""
     return reports.daily_hospitalisations(warehouse(spark, source_dir))
 
 
 def hospitalisation_summary(spark, source_dir) -> DataFrame:
+    """Stays, mean length of stay and distinct patients in 2019-2020."""
     return reports.hospitalisation_summary(warehouse(spark, source_dir))
 
 
 def regional_hospitalisation_summary(spark, source_dir) -> DataFrame:
+    """Stays, mean length and distinct patients in Île-de-France, 2019-2020."""
     return reports.hospitalisation_summary(warehouse(spark, source_dir), region=ILE_DE_FRANCE)
 
 
 def hospitalisations_by_sex(spark, source_dir) -> DataFrame:
+    """Stays of known patients per recorded sex, 2019-2020."""
     return reports.hospitalisations_by_sex(warehouse(spark, source_dir))
 
 
 def hospitalisations_by_age(spark, source_dir) -> DataFrame:
+    """Stays of known patients per age band, 2019-2020, in band order."""
     return reports.hospitalisations_by_age(warehouse(spark, source_dir))
 
 
 def hospitalisations_by_category(spark, source_dir) -> DataFrame:
+    """Top 20 diagnosis categories of stays, 2019-2020, with distinct patients."""
     return reports.hospitalisations_by_category(warehouse(spark, source_dir))
 
 
 def consultations_by_category(spark, source_dir) -> DataFrame:
+    """Top 15 diagnosis categories of consultations, 2019-2020, with distinct patients."""
     return reports.consultations_by_category(warehouse(spark, source_dir))
 
 
 def consultations_by_insurer(spark, source_dir) -> DataFrame:
+    """Consultations, patients, prescription lines and mean length per insurer, 2019-2020."""
     return reports.consultations_by_insurer(warehouse(spark, source_dir))
 
 
 def consultations_by_specialty(spark, source_dir) -> DataFrame:
+    """Consultations and distinct patients per staff specialty, all dates."""
     w = warehouse(spark, source_dir)
     return reports.consultations_by_specialty(w.current_consultations("Id_prof_sante", "Id_patient"),
                                               w.sources.professionnel_de_sante,
@@ -146,138 +173,168 @@ def consultations_by_specialty(spark, source_dir) -> DataFrame:
 
 
 def deaths_by_region(spark, source_dir) -> DataFrame:
+    """Deaths at known places per region in 2019."""
     return reports.deaths_by_region(warehouse(spark, source_dir))
 
 
 def deaths_by_commune(spark, source_dir) -> DataFrame:
+    """Top 20 communes by deaths in 2019, namesakes merged."""
     return reports.deaths_by_commune(warehouse(spark, source_dir))
 
 
 def regional_deaths_by_commune(spark, source_dir) -> DataFrame:
+    """Top 20 Île-de-France communes by deaths in 2019."""
     return reports.deaths_by_commune(warehouse(spark, source_dir), region=ILE_DE_FRANCE)
 
 
 def satisfaction_stats(spark, source_dir) -> DataFrame:
+    """Count and rounded mean, minimum, maximum and deviation of survey scores."""
     return reports.satisfaction_stats(warehouse(spark, source_dir))
 
 
 def death_intensity(spark, source_dir) -> DataFrame:
+    """The 13 regions shaded into classes 0-5 of their 2019 deaths."""
     return reports.death_intensity(warehouse(spark, source_dir))
 
 
 def hospitalisation_sex_shares(spark, source_dir) -> DataFrame:
+    """Stays per sex with each sex's share of the rows shown."""
     return reports.hospitalisation_sex_shares(warehouse(spark, source_dir))
 
 
 def death_commune_shares(spark, source_dir) -> DataFrame:
+    """Top 20 death communes of 2019 with their share of those twenty."""
     return reports.death_commune_shares(warehouse(spark, source_dir))
 
 
 # catalog reports ---------------------------------------------------------------------------------
 def hospitalisation_rate_by_year(spark, source_dir) -> DataFrame:
+    """Stays, distinct patients and stays per 100 patients per year, 2019-2020."""
     return catalog.hospitalisation_rate_by_year(SourceTables(spark, source_dir).hospitalisation)
 
 
 def hospitalisation_share_by_sex(spark, source_dir) -> DataFrame:
+    """Stays per patient sex with their share of all stays, 2019-2020."""
     w = warehouse(spark, source_dir)
     return catalog.hospitalisation_share_by_sex(w.sources.hospitalisation, w.patients("sexe"))
 
 
 def hospitalisation_age_profile(spark, source_dir) -> DataFrame:
+    """Stays per patient age band, 2019-2020."""
     w = warehouse(spark, source_dir)
     return catalog.hospitalisation_age_profile(w.sources.hospitalisation, w.patients("age"))
 
 
 def top_hospitalisation_diagnoses(spark, source_dir) -> DataFrame:
+    """Ten most frequent diagnosis labels of stays with their share, 2019-2020."""
     w = warehouse(spark, source_dir)
     return catalog.top_hospitalisation_diagnoses(w.sources.hospitalisation, w.dim_diagnostic)
 
 
 def top_consultation_diagnoses(spark, source_dir) -> DataFrame:
+    """Ten most frequent diagnosis labels of consultations with their share, 2019-2020."""
     w = warehouse(spark, source_dir)
     return catalog.top_consultation_diagnoses(w.current_consultations("Code_diag", "Date"), w.dim_diagnostic)
 
 
 def consultation_rate_by_facility(spark, source_dir) -> DataFrame:
+    """Consultations, patients and consultations per 100 patients per facility name."""
     w = warehouse(spark, source_dir)
     return catalog.consultation_rate_by_facility(
         w.current_consultations("Id_etablissement", "Id_patient", "Date"), w.dim_etablissement)
 
 
 def consultations_by_profession(spark, source_dir) -> DataFrame:
+    """Consultations and mean rating per registry profession and specialty."""
     w = warehouse(spark, source_dir)
     return catalog.consultations_by_profession(
         w.current_consultations("Id_prof_sante", "Note_satisfaction", "Date"), w.registry)
 
 
 def top_professionals(spark, source_dir) -> DataFrame:
+    """Twenty registry professionals with the most consultations in 2019-2020."""
     w = warehouse(spark, source_dir)
     return catalog.top_professionals(
         w.current_consultations("Id_prof_sante", "Note_satisfaction", "Date"), w.registry)
 
 
 def registered_deaths_by_region(spark, source_dir) -> DataFrame:
+    """Register deaths of 2019 per region of the place, unmapped places included."""
     return catalog.registered_deaths_by_region(SourceTables(spark, source_dir).deces)
 
 
 def deaths_by_sex_and_age(spark, source_dir) -> DataFrame:
+    """Register deaths of 2019-2020 per sex and age band at death."""
     return catalog.deaths_by_sex_and_age(SourceTables(spark, source_dir).deces)
 
 
 def monthly_deaths(spark, source_dir) -> DataFrame:
+    """Register deaths per month, 2019-2020."""
     return catalog.monthly_deaths(SourceTables(spark, source_dir).deces)
 
 
 def monthly_hospitalisations(spark, source_dir) -> DataFrame:
+    """Stays per month of admission, 2019-2020."""
     return catalog.monthly_hospitalisations(SourceTables(spark, source_dir).hospitalisation)
 
 
 def satisfaction_by_region(spark, source_dir) -> DataFrame:
+    """Mean overall score and respondents per survey region, 2020."""
     return catalog.satisfaction_by_region(warehouse(spark, source_dir).survey)
 
 
 def satisfaction_by_criterion(spark, source_dir) -> DataFrame:
+    """Mean score of each of the six care criteria, 2019-2020."""
     return catalog.satisfaction_by_criterion(warehouse(spark, source_dir).survey)
 
 
 def yearly_satisfaction(spark, source_dir) -> DataFrame:
+    """Mean overall survey score per evaluation year, 2019-2020."""
     return catalog.yearly_satisfaction(warehouse(spark, source_dir).survey)
 
 
 def facility_performance(spark, source_dir) -> DataFrame:
+    """Stays, weighted mean survey score and distinct staff per facility name and region."""
     w = warehouse(spark, source_dir)
     return catalog.facility_performance(w.sources.hospitalisation, w.dim_etablissement, w.survey, w.registry)
 
 
 def facilities_by_type(spark, source_dir) -> DataFrame:
+    """Facility counts per type with the mean score of their legal entities."""
     w = warehouse(spark, source_dir)
     return catalog.facilities_by_type(w.sources.etablissement_sante, w.survey)
 
 
 def workforce_by_profession(spark, source_dir) -> DataFrame:
+    """Registry rows and distinct communes per profession and specialty."""
     return catalog.workforce_by_profession(warehouse(spark, source_dir).registry)
 
 
 def overview_metrics(spark, source_dir) -> DataFrame:
+    """Four headline counts: stays, deaths, facility sites and registry rows."""
     s = SourceTables(spark, source_dir)
     return catalog.overview_metrics(s.hospitalisation, s.deces, s.etablissement_sante, s.professionnel_sante)
 
 
 # operational analytics ---------------------------------------------------------------------------
 def approx_distinct_patients_by_category(spark, source_dir) -> DataFrame:
+    """Estimated distinct patients per diagnosis category (HyperLogLog++)."""
     return analytics.approx_distinct_patients_by_category(
         warehouse(spark, source_dir).current_consultations("Code_diag", "Id_patient"))
 
 
 def approx_frequent_diagnoses(spark, source_dir) -> DataFrame:
+    """Diagnosis categories holding at least 1% of coded consultations."""
     return analytics.approx_frequent_diagnoses(warehouse(spark, source_dir).current_consultations("Code_diag"))
 
 
 def approx_stay_length_quantiles(spark, source_dir) -> DataFrame:
+    """Median and 90th percentile of length of stay per category (quantile sketch)."""
     return analytics.approx_stay_length_quantiles(SourceTables(spark, source_dir).hospitalisation)
 
 
 def consultation_duration_by_specialty(spark, source_dir) -> DataFrame:
+    """Consultation length statistics per staff specialty."""
     w = warehouse(spark, source_dir)
     return analytics.consultation_duration_by_specialty(
         w.current_consultations("Id_prof_sante", "Heure_debut", "Heure_fin"),
@@ -286,57 +343,68 @@ def consultation_duration_by_specialty(spark, source_dir) -> DataFrame:
 
 
 def prescriptions_per_consultation(spark, source_dir) -> DataFrame:
+    """Number of consultations per count of prescription lines."""
     w = warehouse(spark, source_dir)
     numbers = w.sources.consultation.select("Num_consultation").distinct()
     return analytics.prescriptions_per_consultation(numbers, w.sources.prescription)
 
 
 def stays_by_insurer(spark, source_dir) -> DataFrame:
+    """Stays, patients and mean length per insurer through memberships, 2019-2020."""
     w = warehouse(spark, source_dir)
     return analytics.stays_by_insurer(w.sources.hospitalisation, w.patients(), w.sources.adher)
 
 
 def death_linkage_by_year(spark, source_dir) -> DataFrame:
+    """Register deaths per year and how many link to a patient."""
     w = warehouse(spark, source_dir)
     return analytics.death_linkage_by_year(w.sources.deces, w.patients("nom", "prenom", "date_naissance"))
 
 
 def patient_version_conflicts(spark, source_dir) -> DataFrame:
+    """Patient ids held in more than one snapshot row, with what differs."""
     return analytics.patient_version_conflicts(SourceTables(spark, source_dir).patient)
 
 
 def late_consultation_corrections(spark, source_dir) -> DataFrame:
+    """Consultations entered or corrected more than 30 days late, per month."""
     return analytics.late_consultation_corrections(warehouse(spark, source_dir).current_consultations("Date"))
 
 
 # integrity checks and refresh --------------------------------------------------------------------
 def check_primary_keys(spark, source_dir) -> DataFrame:
+    """NULL or repeated primary keys of the seven star tables."""
     return quality.check_primary_keys(staged_tables(warehouse(spark, source_dir)))
 
 
 def check_foreign_keys(spark, source_dir) -> DataFrame:
+    """Fact foreign key values missing from their dimension."""
     w = warehouse(spark, source_dir)
     dims = {name: getattr(w, name) for name in DIMENSIONS}
     return quality.check_foreign_keys(w.fact_without_ids, dims)
 
 
 def check_not_null(spark, source_dir) -> DataFrame:
+    """NULL counts of the required columns of the star."""
     return quality.check_not_null(staged_tables(warehouse(spark, source_dir)))
 
 
 def refresh_warehouse(spark, source_dir) -> DataFrame:
+    """Build, stage, check and publish the star; one status row per table."""
     lake = Lake(spark, new_run_folder(spark, "warehouse"))
     return refresh.refresh_warehouse(warehouse(spark, source_dir), lake)
 
 
 # landing, profiling and export -------------------------------------------------------------------
 def snapshot_operational_tables(spark, source_dir) -> DataFrame:
+    """Copy the seven operational tables into a new lake; status and rows per table."""
     lake = Lake(spark, new_run_folder(spark, "lake"))
     report = landing.snapshot_tables(spark, SourceTables(spark, source_dir).table, OPERATIONAL_TABLES, lake)
     return report.to_frame(spark, "table_name string, status string, row_count bigint")
 
 
 def land_file_feeds(spark, source_dir) -> DataFrame:
+    """Land the five file feeds with declared schemas; rows and columns per feed."""
     sources = SourceTables(spark, source_dir)
     lake = Lake(spark, new_run_folder(spark, "lake"))
     report = landing.land_feeds(spark, {name: sources.path(name) for name in FILE_FEEDS}, lake)
@@ -344,14 +412,17 @@ def land_file_feeds(spark, source_dir) -> DataFrame:
 
 
 def profile_tables(spark, source_dir) -> DataFrame:
+    """Row count, column count and first columns of each source table."""
     return export.profile_tables(spark, SourceTables(spark, source_dir).table, SOURCE_TABLES)
 
 
 def consultations_as_json(spark, source_dir) -> DataFrame:
+    """Each consultation row as a JSON object with ISO dates and explicit nulls."""
     return export.rows_to_json(SourceTables(spark, source_dir).consultation, key="Num_consultation")
 
 
 def quarantine_unreadable_stays(spark, source_dir) -> DataFrame:
+    """Stay rows with an unreadable admission date or length, with the reason."""
     lake = Lake(spark, new_run_folder(spark, "lake"))
     split = analytics.quarantine_stays(SourceTables(spark, source_dir).hospitalisation, lake)
     return split.quarantined
@@ -359,21 +430,25 @@ def quarantine_unreadable_stays(spark, source_dir) -> DataFrame:
 
 # incremental loads and streams -------------------------------------------------------------------
 def upsert_consultations(spark, source_dir) -> DataFrame:
+    """Merge consultation extracts into a current table, latest version per number."""
     lake = Lake(spark, new_run_folder(spark, "current"))
     return upserts.upsert(spark, source_dir, lake, "consultation", "Num_consultation", "Date_maj",
                           file_glob="consultation.parquet")
 
 
 def upsert_patients(spark, source_dir) -> DataFrame:
+    """Merge patient extracts into a current table, latest version per id."""
     lake = Lake(spark, new_run_folder(spark, "current"))
     return upserts.upsert(spark, source_dir, lake, "patient", "Id_patient", "Date_maj", file_glob="patient.parquet")
 
 
 def streaming_daily_consultations(spark, source_dir) -> DataFrame:
+    """Running consultations per day and category from the consultation stream."""
     lake = Lake(spark, new_run_folder(spark, "stream"))
     return stream_consultations.daily_consultations(spark, source_dir, lake, file_glob="consultation.parquet")
 
 
 def streaming_stay_admissions(spark, source_dir) -> DataFrame:
+    """Running admissions per day from the stay stream, each stay counted once."""
     lake = Lake(spark, new_run_folder(spark, "stream"))
     return stream_stays.stay_admissions(spark, source_dir, lake, file_glob="hospitalisation.parquet")
