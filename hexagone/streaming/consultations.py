@@ -1,95 +1,103 @@
 """Running consultation counts per day and diagnosis category.
 
 Consultations arrive as a stream in which a number may be resent unchanged or
-corrected later (another diagnosis, another day).  Per consultation number,
-Spark's state store keeps the version counted so far; each newer version
-emits a -1 for the (day, category) it leaves and a +1 for the one it joins.
-Resent copies emit nothing.  Each micro-batch sums its deltas per cell and
-merges them into a stored counts table, published per batch id so a batch
-replayed after a restart is applied once.
+corrected later (another diagnosis, another day).  The stream keeps, as a
+stored table, the version of each consultation number counted so far: its
+version time, day and category.  Each micro-batch takes its newest version
+per number, joins it with that state, and turns every newer version into a
+-1 for the (day, category) it leaves and a +1 for the one it joins; resent
+copies produce nothing.  The moves are summed into the stored counts, and the
+new state and counts are published together under the batch id, so a batch
+replayed after a restart is applied once.  All of it runs as DataFrame
+operations in the JVM.
 """
 
-import sys
+from functools import reduce
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hexagone.functions import code_prefix
+from hexagone.operators import latest_version
 from hexagone.sources.lake import Lake
 from hexagone.streaming.upserts import _already_published, _batch_run, file_stream
 
-# The state function runs in executors' Python workers; shipping this module
-# by value means the package need not be installed on every executor.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 COUNTS_TABLE = "consultations_par_jour"
-_DELTAS = "Date string, categorie_diagnostic string, delta long"
-_STATE = "version long, Date string, categorie_diagnostic string"
-
-
-def _track_versions(key, batches, state):
-    """Per consultation number: emit count moves when a newer version arrives."""
-    newest = None
-    for pdf in batches:
-        row = pdf.loc[pdf["version"].idxmax()]
-        if newest is None or row["version"] > newest["version"]:
-            newest = row
-    if newest is None:
-        return
-    moves = []
-    if state.exists:
-        version, day, category = state.get
-        if newest["version"] <= version:
-            return
-        moves.append((day, category, -1))
-    day = None if pd.isna(newest["Date"]) else newest["Date"]
-    category = None if pd.isna(newest["categorie_diagnostic"]) else newest["categorie_diagnostic"]
-    moves.append((day, category, 1))
-    state.update((int(newest["version"]), day, category))
-    yield pd.DataFrame(moves, columns=["Date", "categorie_diagnostic", "delta"])
-
-
-def count_moves(stream: DataFrame) -> DataFrame:
-    """Stream of (+1/-1) count moves per (day, category), from raw consultation rows."""
-    rows = stream.select(
-        "Num_consultation",
-        F.unix_micros(F.col("Date_maj").cast("timestamp")).alias("version"),
-        F.date_format("Date", "yyyy-MM-dd").alias("Date"),
+STATE_TABLE = "consultations_comptees"
+_STATE_SCHEMA = "Num_consultation bigint, Date_maj timestamp_ntz, Date date, categorie_diagnostic string"
+_CELL = ["Date", "categorie_diagnostic"]
+
+
+def counted_versions(rows: DataFrame) -> DataFrame:
+    """Newest version per consultation number, reduced to what the counts need."""
+    cells = rows.select(
+        "Num_consultation", F.col("Date_maj").cast("timestamp_ntz").alias("Date_maj"), "Date",
         code_prefix("Code_diag", 3).alias("categorie_diagnostic"),
     )
-    return rows.groupBy("Num_consultation").applyInPandasWithState(
-        _track_versions, _DELTAS, _STATE, "append", GroupStateTimeout.NoTimeout
+    return latest_version(cells, "Num_consultation", "Date_maj")
+
+
+def changed_versions(newest: DataFrame, state: DataFrame) -> DataFrame:
+    """Batch versions newer than the counted ones, beside the cell they replace.
+
+    ``newest`` holds one row per number in the batch; ``state`` the versions
+    counted so far.  Only the state rows of numbers in the batch take part.
+    """
+    old = state.join(newest.select("Num_consultation"), "Num_consultation", "left_semi").select(
+        "Num_consultation", F.col("Date_maj").alias("_old_version"), F.col("Date").alias("_old_date"),
+        F.col("categorie_diagnostic").alias("_old_category"),
+    )
+    paired = newest.join(old, "Num_consultation", "left")
+    return paired.where(F.col("_old_version").isNull() | (F.col("Date_maj") > F.col("_old_version")))
+
+
+def count_moves(changed: DataFrame) -> DataFrame:
+    """+1 for the (day, category) each changed version joins, -1 for the one it leaves."""
+    joins = changed.select(*_CELL, F.lit(1).alias("delta"))
+    leaves = changed.where(F.col("_old_version").isNotNull()).select(
+        F.col("_old_date").alias("Date"), F.col("_old_category").alias("categorie_diagnostic"),
+        F.lit(-1).alias("delta"),
     )
+    return joins.unionByName(leaves)
 
 
-def apply_moves(lake: Lake, moves: DataFrame, batch_id: int) -> None:
-    """Add one batch of moves to the stored counts (once per batch id)."""
+def apply_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
+    """Fold one micro-batch of consultation rows into the stored counts (once per batch id)."""
     if _already_published(lake, COUNTS_TABLE, batch_id):
         return
-    spark = moves.sparkSession
-    cell = ["Date", "categorie_diagnostic"]
-    summed = moves.groupBy(*cell).agg(F.sum("delta").alias("consultations"))
+    spark = batch.sparkSession
     paths = lake.current_paths()
+    state = spark.read.parquet(paths[STATE_TABLE]) if STATE_TABLE in paths else spark.createDataFrame([], _STATE_SCHEMA)
+    newest = counted_versions(batch)
+    # Both writes below read the changed versions; keep them for the length of the batch.
+    changed = changed_versions(newest, state).persist()
+    winners = changed.select(*newest.columns)
+    parts = [count_moves(changed)]
     if COUNTS_TABLE in paths:
-        previous = spark.read.parquet(paths[COUNTS_TABLE]).withColumn("Date", F.col("Date").cast("string"))
-        summed = previous.unionByName(summed).groupBy(*cell).agg(F.sum("consultations").alias("consultations"))
-    counts = summed.where(F.col("consultations") != 0).select(
-        F.to_date("Date").alias("Date"), "categorie_diagnostic", F.col("consultations").cast("long")
+        parts.append(spark.read.parquet(paths[COUNTS_TABLE]).select(*_CELL, F.col("consultations").alias("delta")))
+    counts = (
+        reduce(DataFrame.unionByName, parts)
+        .groupBy(*_CELL).agg(F.sum("delta").alias("consultations"))
+        .where(F.col("consultations") != 0)
+        .select(*_CELL, F.col("consultations").cast("long"))
     )
+    new_state = state.join(winners.select("Num_consultation"), "Num_consultation", "left_anti").unionByName(winners)
     run = _batch_run(batch_id, lake)
-    lake.publish(run, {COUNTS_TABLE: lake.write_version(COUNTS_TABLE, counts, run)})
+    try:
+        lake.publish(run, {
+            STATE_TABLE: lake.write_version(STATE_TABLE, new_state, run),
+            COUNTS_TABLE: lake.write_version(COUNTS_TABLE, counts, run),
+        })
+    finally:
+        changed.unpersist()
 
 
 def start(spark: SparkSession, folder: str, lake: Lake, file_glob: str | None = None,
           max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the counting stream over consultation files under ``folder``."""
     source = file_stream(spark, folder, file_glob, max_files_per_trigger)
-    moves = count_moves(source)
     writer = (
-        moves.writeStream.foreachBatch(lambda df, batch_id: apply_moves(lake, df, batch_id))
+        source.writeStream.foreachBatch(lambda df, batch_id: apply_batch(lake, df, batch_id))
         .option("checkpointLocation", f"{lake.root}/_checkpoints/{COUNTS_TABLE}")
     )
     if available_now:
@@ -98,7 +106,7 @@ def start(spark: SparkSession, folder: str, lake: Lake, file_glob: str | None =
 
 
 def daily_consultations(spark: SparkSession, folder: str, lake: Lake, file_glob: str | None = None,
-        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every available file and return the counts per day and category."""
     query = start(spark, folder, lake, file_glob, max_files_per_trigger)
     query.awaitTermination()

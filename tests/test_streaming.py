@@ -55,12 +55,15 @@ def test_daily_consultations_stream_with_copies_corrections_and_restart(spark, s
 
 def test_replayed_batch_is_applied_once(spark, small_dir, scratch):
     lake = Lake(spark, os.path.join(scratch, "lake"))
-    moves = spark.createDataFrame([("2019-01-01", "A01", 1)], "Date string, categorie_diagnostic string, delta long")
-    stream_consultations.apply_moves(lake, moves, 0)
-    stream_consultations.apply_moves(lake, moves, 0)
-    assert [tuple(r) for r in lake.table(stream_consultations.COUNTS_TABLE).collect()] == [
-        (datetime.date(2019, 1, 1), "A01", 1)
-    ]
+    batch = spark.read.parquet(f"{small_dir}/consultation.parquet").limit(50)
+    stream_consultations.apply_batch(lake, batch, 0)
+    once = bag(lake.table(stream_consultations.COUNTS_TABLE).collect())
+    stream_consultations.apply_batch(lake, batch, 0)
+    assert bag(lake.table(stream_consultations.COUNTS_TABLE).collect()) == once
+    # The same rows again under a new batch id are resent copies: nothing moves.
+    stream_consultations.apply_batch(lake, batch, 1)
+    assert bag(lake.table(stream_consultations.COUNTS_TABLE).collect()) == once
+    assert once == expected_daily(batch)
 
 
 def test_upsert_is_independent_of_split_and_replay(spark, small_dir, scratch):
