@@ -17,9 +17,21 @@ from hexagone.sources.storage import run_id as new_run_id
 class Lake:
     """Tables under ``root``: ``root/<table>/v=<run>`` plus ``root/_pointers``."""
 
+    _POINTERS = "table_name string, path string, run string"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._ready = False
+
+    def pointers(self) -> DataFrame:
+        """All pointer rows.  The folder is created empty on first use
+        (an ``ignore``-mode write), so reading never meets a missing path."""
+        if not self._ready:
+            empty = self.spark.createDataFrame([], self._POINTERS)
+            empty.coalesce(1).write.mode("ignore").parquet(f"{self.root}/_pointers/run=0-empty")
+            self._ready = True
+        return self.spark.read.parquet(f"{self.root}/_pointers")
 
     def version_path(self, name: str, run: str) -> str:
         return f"{self.root}/{name}/v={run}"
@@ -56,10 +68,7 @@ class Lake:
 
     def current_paths(self) -> dict:
         """Newest published path of each table (one pointer row per table and run)."""
-        try:
-            pointers = self.spark.read.parquet(f"{self.root}/_pointers")
-        except Exception:
-            return {}
+        pointers = self.pointers()
         newest = Window.partitionBy("table_name").orderBy(F.desc("run"))
         latest = pointers.withColumn("_r", F.row_number().over(newest)).where("_r = 1")
         return {r["table_name"]: r["path"] for r in latest.select("table_name", "path").collect()}

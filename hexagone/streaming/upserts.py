@@ -27,11 +27,7 @@ def _batch_run(batch_id: int, lake: Lake) -> str:
 
 def _already_published(lake: Lake, table: str, batch_id: int) -> bool:
     """Whether a version of ``table`` was published for this batch id."""
-    try:
-        pointers = lake.spark.read.parquet(f"{lake.root}/_pointers")
-    except Exception:
-        return False
-    mine = pointers.where((F.col("table_name") == table) & F.col("run").startswith(f"{batch_id:012d}-"))
+    mine = lake.pointers().where((F.col("table_name") == table) & F.col("run").startswith(f"{batch_id:012d}-"))
     return bool(mine.limit(1).count())
 
 
