@@ -131,8 +131,8 @@ def hospitalisation_events(hospitalisation: DataFrame, patients: DataFrame, adhe
 
     A stay whose patient is unknown or has no insurer gives one row with a
     NULL insurer.  Length of stay is the trimmed text read as an integer.
-    Ids are gapless from 2,000,000,001 (their order is not part of the
-    contract; within each partition they follow stay id then insurer).
+    Ids are gapless from 2,000,000,001; their order carries no meaning
+    (within each partition they follow stay id, then insurer).
     """
     stays = readable_stays(hospitalisation)
     known = patients.select(F.col("id_patient").alias("Id_patient"), "code_postal",

@@ -1,4 +1,4 @@
-"""Reference SQL of the queries whose result SQL can state.
+"""DuckDB statements of the results of the queries that SQL can state.
 
 Each ``sql/<query>.sql`` file is a DuckDB statement over the source tables
 registered as views under their own names.  The tests run it beside the

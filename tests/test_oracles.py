@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB does."""
+"""Every query with a DuckDB statement of its result returns the same rows as DuckDB."""
 
 import pytest
 
@@ -10,10 +10,10 @@ ORACLES = oracle_sql()
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql_small(spark, small_dir, name):
+def test_matches_duckdb_small(spark, small_dir, name):
     assert_same(getattr(jobs, name)(spark, small_dir), small_dir, ORACLES[name])
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql_odd_rows(spark, odd_dir, name):
+def test_matches_duckdb_odd_rows(spark, odd_dir, name):
     assert_same(getattr(jobs, name)(spark, odd_dir), odd_dir, ORACLES[name])
