@@ -18,6 +18,7 @@ def ts(*a):
 
 
 def test_dim_patient_keeps_latest_version(spark):
+    # Patients, towns and dates made up for the test.
     rows = [
         (1, "Dupont", "Jean", "M", 40, "A+", "Lyon", "69001", "France", "1980-01-02", ts(2020, 1, 1)),
         (1, "Dupont", "Jean", "M", 40, "A+", "Lyon", "69001", "France", "1980-01-02", ts(2020, 1, 1)),
@@ -49,6 +50,7 @@ def test_location_takes_greatest_value_per_column(spark):
 
 
 def test_professional_merge_prefers_operational_values(spark):
+    # Staff and registry rows made up for the test.
     staff = spark.createDataFrame(
         [("1", None, "Jean", "Dr", "Médecin", "SP01", "Civil")],
         "Identifiant string, Nom string, Prenom string, Civilite string, Profession string, "
@@ -103,6 +105,7 @@ def test_survey_cleaning_drops_no_row(spark, small_dir):
 
 
 def _stays_input(spark):
+    # Stays, patients and memberships made up for the test.
     hosp = spark.createDataFrame(
         [(10, 1, "A01", "2019-05-01", "abc", "s1"), (10, 1, "A01", "2019-05-01", "abc", "s1"),
          (11, 99, "B02", "2019-06-01", " 3", "s1"), (12, 1, "C03", "2019-02-30", "2", "s1")],
@@ -125,6 +128,7 @@ def test_stay_events_fan_out_per_insurer(spark):
 
 
 def test_death_events_link_namesakes_and_places(spark):
+    # Register lines and patients made up for the test.
     deces = spark.createDataFrame(
         [(" dupont ", "jean", "1950-01-01", "2019", "69001", "M"),
          ("X", "Y", None, "2019-03", "69001", "F"),

@@ -105,6 +105,7 @@ def test_mean_rounded_uses_the_exact_mean(spark):
 
 
 def test_normalize_name_keeps_accents(spark):
+    # Names made up for the test.
     assert one_column(spark, [" dupont ", "élodie"], normalize_name) == ["DUPONT", "ÉLODIE"]
 
 
