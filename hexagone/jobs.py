@@ -82,8 +82,9 @@ def satisfaction_events(spark, source_dir) -> DataFrame:
 
 
 def health_event_fact(spark, source_dir) -> DataFrame:
-    """The 16-column health event fact: the four event builds in one table."""
-    return warehouse(spark, source_dir).fact
+    """The 16-column health event fact, stored partitioned by event type."""
+    lake = Lake(spark, new_run_folder(spark, "fact"))
+    return refresh.store_fact(warehouse(spark, source_dir), lake)
 
 
 def link_deaths_to_patients(spark, source_dir) -> DataFrame:

@@ -39,19 +39,21 @@ def gapless_ids(df: DataFrame, order_cols, start: int, name: str, ordered: bool
     if ordered:
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         df = _stored(df, "numbering-input").repartitionByRange(n, *sort_keys)
+    mid = F.monotonically_increasing_id()
     numbered = _stored(
-        df.sortWithinPartitions(*sort_keys)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
-        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))),
+        df.sortWithinPartitions(*sort_keys).select("*", mid.alias("_mid")).select(
+            *df.columns,
+            F.shiftright("_mid", _LOCAL_BITS).alias("_part"),
+            F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"),
+        ),
         "numbered",
     )
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    return numbered.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.lit(start) + F.col("_offset") + F.col("_local") + 1).cast("long")
-    ).drop("_mid", "_part", "_local", "_offset")
+    return numbered.join(F.broadcast(offsets), "_part").select(
+        *df.columns, (F.lit(start) + F.col("_offset") + F.col("_local") + 1).cast("long").alias(name)
+    )
 
 
 def _stored(df: DataFrame, purpose: str) -> DataFrame:

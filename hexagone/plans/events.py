@@ -109,7 +109,7 @@ def readable_stays(hospitalisation: DataFrame) -> DataFrame:
     """One row per stay (copies removed) with a valid ``yyyy-MM-dd`` admission date."""
     return (
         hospitalisation.distinct()
-        .withColumn("_date", parse_iso_date("date_entree"))
+        .select("*", parse_iso_date("date_entree").alias("_date"))
         .where(F.col("_date").isNotNull())
     )
 
@@ -121,7 +121,7 @@ def _numbered(rows: DataFrame, order, event_type: str, numbered: bool, ordered:
     the numbering; the stored fact and the event builds always number.
     """
     if not numbered:
-        return rows.withColumn("_id", F.lit(None).cast("long"))
+        return rows.select("*", F.lit(None).cast("long").alias("_id"))
     return gapless_ids(rows, order, ID_BASE[event_type], "_id", ordered=ordered)
 
 
@@ -161,15 +161,15 @@ def dated_deaths(deces: DataFrame) -> DataFrame:
     """Distinct register lines whose death date can be repaired, with ``_date``."""
     return (
         deces.distinct()
-        .withColumn("_date", repair_year_date("date_deces"))
+        .select("*", repair_year_date("date_deces").alias("_date"))
         .where(F.col("_date").isNotNull())
     )
 
 
 def _identity_keys(df: DataFrame, nom: str, prenom: str, birth) -> DataFrame:
-    return df.withColumn("_k_nom", normalize_name(nom)).withColumn(
-        "_k_prenom", normalize_name(prenom)
-    ).withColumn("_k_birth", birth)
+    return df.select(
+        "*", normalize_name(nom).alias("_k_nom"), normalize_name(prenom).alias("_k_prenom"), birth.alias("_k_birth")
+    )
 
 
 _KEYS = ["_k_nom", "_k_prenom", "_k_birth"]
@@ -189,10 +189,11 @@ def link_deaths(deaths: DataFrame, patients: DataFrame, keep_unmatched: bool) ->
     ).where(F.col("_k_nom").isNotNull() & F.col("_k_prenom").isNotNull() & F.col("_k_birth").isNotNull())
     complete = F.col("_k_nom").isNotNull() & F.col("_k_prenom").isNotNull() & F.col("_k_birth").isNotNull()
     if not keep_unmatched:
-        return d.where(complete).join(p, _KEYS, "inner").drop(*_KEYS)
+        return d.where(complete).join(p, _KEYS, "inner").select(*deaths.columns, "id_patient")
     keyed = d.where(complete).join(p, _KEYS, "left")
-    unkeyed = d.where(~complete).withColumn("id_patient", F.lit(None).cast("bigint"))
-    return keyed.drop(*_KEYS).unionByName(unkeyed.drop(*_KEYS))
+    unkeyed = d.where(~complete).select("*", F.lit(None).cast("bigint").alias("id_patient"))
+    out = deaths.columns + ["id_patient"]
+    return keyed.select(*out).unionByName(unkeyed.select(*out))
 
 
 def death_events(deces: DataFrame, patients: DataFrame, locations: DataFrame,

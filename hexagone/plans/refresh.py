@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexagone.plans import quality
+from hexagone.plans.events import FACT_COLUMNS
 from hexagone.plans.warehouse import DIMENSIONS, FACT, Warehouse
 from hexagone.sources.lake import Lake
 
@@ -77,6 +78,20 @@ def stage_tables(w: Warehouse, lake: Lake, run: str):
     return staged, counts
 
 
+def store_fact(w: Warehouse, lake: Lake) -> DataFrame:
+    """Write the fact as a new version partitioned by event type and publish it.
+
+    A rerun publishes a new version that replaces the previous one for
+    readers; nothing is appended to an existing version.  Returns the stored
+    table.
+    """
+    run = lake.new_run()
+    path = lake.write_version(FACT, w.fact, run, partition_by=["type_evenement"],
+                              sort_by=["type_evenement", "id_temps", "id_evenement"])
+    lake.publish(run, {FACT: path})
+    return lake.table(FACT).select(*FACT_COLUMNS)
+
+
 def staged_tables(w: Warehouse) -> dict:
     """All eight tables as lazy plans (for checks without publishing)."""
     tables = {name: getattr(w, name) for name in DIMENSIONS}
