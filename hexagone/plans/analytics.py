@@ -131,9 +131,10 @@ def death_linkage_by_year(deces, patients) -> DataFrame:
     Patients are reduced to their distinct identities first, so a death with
     namesakes is matched once and the join never fans out.
     """
-    deaths = dated_deaths(deces).withColumn("_k_nom", normalize_name("nom")).withColumn(
-        "_k_prenom", normalize_name("prenom")
-    ).withColumn("_k_birth", parse_iso_date("date_naissance"))
+    deaths = dated_deaths(deces).select(
+        "_date", normalize_name("nom").alias("_k_nom"), normalize_name("prenom").alias("_k_prenom"),
+        parse_iso_date("date_naissance").alias("_k_birth"),
+    )
     identities = (
         patients.select(
             normalize_name("nom").alias("_k_nom"), normalize_name("prenom").alias("_k_prenom"),
