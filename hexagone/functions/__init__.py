@@ -19,7 +19,6 @@ from hexagone.functions.measures import (
     mean_rounded,
     postal_region,
     ratio_rounded,
-    round_half_away,
 )
 from hexagone.functions.parsing import (
     clock_minutes,
@@ -39,5 +38,5 @@ __all__ = [
     "completed_years", "duration_minutes", "fold_fullwidth", "fullwidth", "in_region",
     "is_decimal_text", "mean_rounded", "month_name_fr", "normalize_name", "parse_double",
     "parse_int", "parse_iso_date", "postal_region", "ratio_rounded", "repair_year_date",
-    "round_half_away", "weekday_name_fr", "weekday_sunday_zero",
+    "weekday_name_fr", "weekday_sunday_zero",
 ]

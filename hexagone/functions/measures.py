@@ -76,10 +76,6 @@ def mean_rounded(col, digits=2):
     return F.round(F.avg(_col(col).cast("decimal(24,8)")), digits).cast("double")
 
 
-def round_half_away(col, digits=2):
-    """Round a number half away from zero (on its decimal form)."""
-    return F.round(_col(col), digits)
-
 
 def _col(c):
     return c if isinstance(c, Column) else F.col(c)

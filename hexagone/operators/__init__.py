@@ -1,10 +1,10 @@
 """Reusable relational operators built from DataFrame transformations."""
 
 from hexagone.operators.ids import gapless_ids
-from hexagone.operators.relational import child_count, count_rows, greatest_per_key, top_k, with_share
+from hexagone.operators.relational import child_count, greatest_per_key, top_k, with_share
 from hexagone.operators.versions import distinct_rows, latest_version
 
 __all__ = [
-    "child_count", "count_rows", "distinct_rows", "gapless_ids", "greatest_per_key",
+    "child_count", "distinct_rows", "gapless_ids", "greatest_per_key",
     "latest_version", "top_k", "with_share",
 ]

@@ -36,6 +36,3 @@ def with_share(df: DataFrame, measure: str, name: str = "pourcentage") -> DataFr
     total = F.sum(measure).over(Window.partitionBy())
     return df.withColumn(name, (F.col(measure) * 100.0 / total).cast("double"))
 
-
-def count_rows(df: DataFrame, name: str = "n") -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(name))

@@ -7,6 +7,7 @@ from pyspark.sql.window import Window
 from hexagone.functions import (
     code_prefix,
     duration_minutes,
+    is_decimal_text,
     normalize_name,
     parse_int,
     parse_iso_date,
@@ -180,8 +181,7 @@ def late_consultation_corrections(consultations: DataFrame, delay_days: int = 30
 def quarantine_reasons(hospitalisation: DataFrame) -> DataFrame:
     """Every stay row with its failure reason: 'date', 'length' or NULL (readable)."""
     date_ok = parse_iso_date("date_entree").isNotNull()
-    length = F.col("Jour_Hospitalisation")
-    length_ok = length.isNull() | F.trim(length).rlike(r"^-?[0-9]+(\.[0-9]+)?\z")
+    length_ok = F.col("Jour_Hospitalisation").isNull() | is_decimal_text("Jour_Hospitalisation")
     reason = F.when(~date_ok, "date").when(~length_ok, "length")
     return hospitalisation.withColumn("reason", reason)
 

@@ -1,7 +1,5 @@
 """The seven dimensions of the star schema."""
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from hexagone.functions import (
     weekday_name_fr,
 )
 from hexagone.functions.calendar import as_date
-from hexagone.operators import latest_version
+from hexagone.operators import greatest_per_key, latest_version
 
 
 def dim_calendar(spark: SparkSession, start=CALENDAR_START, days: int = CALENDAR_DAYS) -> DataFrame:
@@ -179,15 +177,4 @@ def dim_location(patient: DataFrame, etablissement_sante: DataFrame, registry: D
         F.col("commune").alias("commune"), F.lit("FR").alias("pays"),
     )
     candidates = from_patients.unionByName(from_sites).unionByName(from_registry)
-    return candidates.groupBy("code_lieu").agg(
-        F.max("lieu").alias("lieu"), F.max("commune").alias("commune"), F.max("pays").alias("pays")
-    )
-
-
-def period_bounds(start, end):
-    """Inclusive period as two dates."""
-    return as_date(start), as_date(end)
-
-
-def year_period(year: int):
-    return datetime.date(year, 1, 1), datetime.date(year, 12, 31)
+    return greatest_per_key(candidates, "code_lieu", "lieu", "commune", "pays")

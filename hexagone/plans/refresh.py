@@ -11,7 +11,6 @@ A rerun after a stop starts again from the sources in a new staging folder.
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hexagone.plans import quality
 from hexagone.plans.events import FACT_COLUMNS
@@ -98,6 +97,3 @@ def staged_tables(w: Warehouse) -> dict:
     tables[FACT] = w.fact
     return tables
 
-
-def fact_row_counts(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("type_evenement").agg(F.count(F.lit(1)).alias("rows"))

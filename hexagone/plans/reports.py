@@ -24,7 +24,7 @@ from hexagone.functions import (
 )
 from hexagone.functions.calendar import as_date
 from hexagone.geography import ALL_REGIONS, REGIONS
-from hexagone.operators import with_share
+from hexagone.operators import top_k, with_share
 from hexagone.plans.dimensions import diagnosis_codes
 from hexagone.plans.events import CONSULTATION, DECES, HOSPITALISATION, SATISFACTION
 
@@ -129,7 +129,7 @@ def _by_category(w, event_type, measure, name, k, period, region, positive_only)
     )
     if positive_only:
         out = out.where(F.col(name) > 0)
-    return out.orderBy(F.desc(name), F.asc("categorie_diagnostic")).limit(k)
+    return top_k(out, k, F.desc(name), F.asc("categorie_diagnostic"))
 
 
 def hospitalisations_by_category(w, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
@@ -180,13 +180,12 @@ def deaths_by_commune(w, year: int = DEFAULT_DEATH_YEAR, region=ALL_REGIONS) ->
     """Top 20 communes by deaths for one year; namesake communes merge."""
     rows = events_in(w, DECES, _year(year), region)
     places = w.dim_localisation.select("code_lieu", "commune")
-    return (
+    per_commune = (
         rows.join(places, "code_lieu", "inner")
         .groupBy("commune")
         .agg(F.sum("nombre_deces").cast("long").alias("nombre_deces"))
-        .orderBy(F.desc("nombre_deces"), F.asc("commune"))
-        .limit(20)
     )
+    return top_k(per_commune, 20, F.desc("nombre_deces"), F.asc("commune"))
 
 
 def satisfaction_stats(w) -> DataFrame:
