@@ -172,3 +172,12 @@ def test_death_intensity_classes(spark):
         reports.deaths_by_region = original
     assert got["Bretagne"] == (10, 1) and got["Normandie"] == (30, 2) and got["Corse"] == (110, 5)
     assert got["Occitanie"] == (0, 0) and len(got) == 13
+
+
+def test_json_export_round_trips_exactly(spark, odd_dir):
+    source = SourceTables(spark, odd_dir).consultation
+    exported = jobs.consultations_as_json(spark, odd_dir)
+    parsed = exported.select(F.from_json("json", source.schema, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+                             .alias("r")).select("r.*")
+    assert exported.count() == source.count()
+    assert parsed.exceptAll(source).count() == 0 and source.exceptAll(parsed).count() == 0
