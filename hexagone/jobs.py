@@ -56,11 +56,6 @@ def location_dimension(spark, source_dir) -> DataFrame:
     return warehouse(spark, source_dir).dim_localisation
 
 
-def calendar_dimension(spark, source_dir) -> DataFrame:
-    """Calendar dimension: one row per day, 2015-01-01 to 2024-12-31, ids from 1."""
-    return warehouse(spark, source_dir).dim_temps
-
-
 def consultation_events(spark, source_dir) -> DataFrame:
     """Consultation events with calendar day, patient place, prescriptions and length."""
     return warehouse(spark, source_dir).events(CONSULTATION)

@@ -1,5 +1,5 @@
-"""The numbered event builds: every column but the id agrees with DuckDB, and
-death ids follow death date, surname and first name."""
+"""The numbered event builds and the calendar agree with DuckDB (event ids
+aside), and death ids follow the death date."""
 
 from importlib import resources
 
@@ -38,3 +38,9 @@ def test_death_ids_are_gapless_and_follow_the_death_date(spark, odd_dir):
     backwards = with_previous.where(
         F.col("id_temps").isNotNull() & F.col("previous").isNotNull() & (F.col("id_temps") < F.col("previous")))
     assert backwards.count() == 0
+
+
+def test_calendar_matches_duckdb(spark, small_dir):
+    from hexagone.plans.dimensions import dim_calendar
+
+    assert_same(dim_calendar(spark), small_dir, content_sql("calendar_dimension"))
