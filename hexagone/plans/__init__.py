@@ -1,0 +1 @@
+"""Warehouse builds, integrity checks, refresh, reports and analytics, as DataFrame plans."""

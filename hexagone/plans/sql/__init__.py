@@ -1,0 +1 @@
+"""DuckDB statements of query results, used by the tests."""

@@ -1,0 +1 @@
+"""DuckDB statements of build contents checked apart from their generated ids."""

@@ -1,0 +1 @@
+"""Incremental loads on Structured Streaming: upserts and running counts."""
