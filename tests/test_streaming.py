@@ -89,3 +89,20 @@ def test_stay_admissions_count_each_stay_once(spark, small_dir, scratch):
     got = stream_stays.stay_admissions(spark, os.path.join(folder, "*"), lake, max_files_per_trigger=1)
     want = readable_stays(hosp).groupBy(F.col("_date").alias("date_entree")).count()
     assert bag(got.collect()) == bag(want.collect())
+
+
+def test_counts_survive_a_stop_and_resume(spark, small_dir, scratch):
+    import time
+
+    consultation = spark.read.parquet(f"{small_dir}/consultation.parquet")
+    folder = os.path.join(scratch, "consultation")
+    write_extracts(consultation, folder, 4)
+    lake = Lake(spark, os.path.join(scratch, "lake"))
+    query = stream_consultations.start(spark, os.path.join(folder, "*"), lake, max_files_per_trigger=1,
+                                       available_now=False)
+    deadline = time.time() + 120
+    while time.time() < deadline and not any(p["numInputRows"] for p in query.recentProgress):
+        time.sleep(0.5)
+    query.stop()
+    got = stream_consultations.daily_consultations(spark, os.path.join(folder, "*"), lake, max_files_per_trigger=1)
+    assert bag(got.collect()) == expected_daily(consultation)
