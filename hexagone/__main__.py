@@ -31,7 +31,9 @@ def main(argv=None):
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(job_names()))
+        for name in job_names():
+            doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:40s} {doc[0] if doc else ''}")
         return 0
     if args.query not in job_names() or not args.source_dir:
         parser.error(f"give a job name (one of --list) and a source folder, not {args.query!r}")

@@ -9,8 +9,9 @@ from hexagone.__main__ import job_names, main
 
 def test_list_names_every_job(capsys):
     assert main(["--list"]) == 0
-    names = capsys.readouterr().out.split()
-    assert names == job_names() and "refresh_warehouse" in names
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in lines] == job_names()
+    assert any(line.startswith("refresh_warehouse") and "publish" in line for line in lines)
 
 
 def test_writes_the_result(spark, small_dir, scratch):
