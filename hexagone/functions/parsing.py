@@ -41,10 +41,14 @@ def is_decimal_text(col):
 def parse_int(col):
     """Text to integer, decimals rounding half away from zero; else NULL.
 
-    ``' 3'`` gives 3, ``'2.5'`` gives 3, ``'-2.5'`` gives -3, ``'abc'`` and
-    ``''`` give NULL.  Goes through an exact decimal so no float error creeps in.
+    Readable text is, once trimmed, an optional minus sign, digits and
+    optional decimals (the same rule the stay quarantine applies): ``' 3'``
+    gives 3, ``'2.5'`` gives 3, ``'-2.5'`` gives -3; ``'abc'``, ``''``,
+    ``'1e2'`` and ``'+3'`` give NULL.  Goes through an exact decimal so no
+    float error creeps in.
     """
-    return F.trim(_col(col)).try_cast("decimal(38,0)").try_cast("int")
+    text = F.trim(_col(col))
+    return F.when(is_decimal_text(col), text.try_cast("decimal(38,0)").try_cast("int"))
 
 
 def parse_double(col):

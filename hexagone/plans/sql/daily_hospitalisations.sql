@@ -11,7 +11,7 @@ dim_patient AS (
 ),
 h_events AS (
   SELECT p.id_patient, s.Code_diagnostic AS code_diag, s.d, p.code_postal AS code_lieu, a.Id_mut AS id_mutuelle,
-         try_cast(try_cast(trim(s.Jour_Hospitalisation) AS DECIMAL(38,0)) AS INTEGER) AS duree, 1 AS nombre_hospitalisation
+         CASE WHEN regexp_full_match(trim(s.Jour_Hospitalisation), '-?[0-9]+(\.[0-9]+)?') THEN try_cast(try_cast(trim(s.Jour_Hospitalisation) AS DECIMAL(38,0)) AS INTEGER) END AS duree, 1 AS nombre_hospitalisation
   FROM stays s
   LEFT JOIN dim_patient p ON s.Id_patient = p.id_patient
   LEFT JOIN (SELECT DISTINCT Id_patient, Id_mut FROM adher) a ON a.Id_patient = p.id_patient

@@ -130,3 +130,7 @@ def test_every_alphabet_maps_one_to_one(alphabet):
     chars = ALPHABETS[alphabet]
     assert len(fullwidth(chars)) == len(chars)
     assert all(ord(f) - ord(a) == 0xFEE0 for f, a in zip(fullwidth(chars), chars))
+
+
+def test_parse_int_accepts_only_plain_decimal_text(spark):
+    assert one_column(spark, ["1e2", "+3", " 7.49 ", "-0.5"], parse_int) == [None, None, 7, -1]
