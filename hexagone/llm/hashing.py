@@ -111,12 +111,19 @@ def window_hashes(words: np.ndarray, width: int, base: int = WINDOW_BASES[0]) ->
     return mix((sums[width:] - sums[:-width]) * inverses[: len(words) - width + 1])
 
 
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the words from each start to before its end, as a window of that width would have."""
+    powers, inverses = _power_pair(WINDOW_BASES[0], len(words) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers[: len(words)])])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
 def row_of_words(first_words: np.ndarray) -> np.ndarray:
     """The row that each word belongs to."""
     return np.repeat(np.arange(len(first_words) - 1), np.diff(first_words))
 
 
-def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with at most ``most_bytes`` of text, or one longer row."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
@@ -125,6 +132,7 @@ def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 4 << 20) -> Itera
         upto = max(at + 1, int(np.searchsorted(sizes, before + most_bytes, side="right")))
         yield batch.slice(at, upto - at)
         at = upto
+    pa.default_memory_pool().release_unused()
 
 
 def hashes_without_each(words: np.ndarray) -> np.ndarray:

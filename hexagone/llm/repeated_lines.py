@@ -18,10 +18,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import BooleanType, StringType
+from pyspark.sql.types import BooleanType
 
 from hexagone.sources.storage import shared_root
-from hexagone.llm.hashing import hashes_without_each, mix, slices, text_bytes, window_hashes, word_bounds, word_hashes
+from hexagone.llm.hashing import (
+    hashes_without_each, mix, run_hashes, slices, text_bytes, window_hashes, word_bounds, word_hashes,
+)
 
 FEWEST_WORDS = 5
 """Words from which a line may differ by one word; shorter lines must be equal."""
@@ -39,41 +41,40 @@ def _salted(hashes: np.ndarray, *salts: np.ndarray | int) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-def _rows_of_lines(part: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per row: its word hashes and the first word of each line, with one bound more at the end."""
-    words, firsts = word_hashes(part["text"])
+def _split_lines(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """All word hashes of a batch, and per line: its row, its number there, its first word and the word after it."""
+    words, _ = word_hashes(part["text"])
     data, rows = text_bytes(part["text"])
-    starts, _ = word_bounds(data, rows)
+    first_bytes, _ = word_bounds(data, rows)
     breaks = np.flatnonzero(data == 10)
-    for i in range(part.num_rows):
-        own = breaks[np.searchsorted(breaks, rows[i]) : np.searchsorted(breaks, rows[i + 1])]
-        inner = np.searchsorted(starts, own) - firsts[i]
-        yield i, words[firsts[i] : firsts[i + 1]], np.concatenate([[0], inner, [firsts[i + 1] - firsts[i]]])
+    row = np.concatenate([np.arange(part.num_rows), np.searchsorted(rows, breaks, side="right") - 1])
+    begin = np.concatenate([rows[:-1], breaks + 1])
+    order = np.lexsort((begin, row))
+    row, begin = row[order], begin[order]
+    number = np.arange(len(row)) - np.searchsorted(row, row)
+    bounds = np.searchsorted(first_bytes, np.append(begin, len(data)))
+    return words, row, number, bounds[:-1], bounds[1:]
 
 
 def _lines(documents: DataFrame, halves: bool) -> DataFrame:
     """(place, line, halves) of every line with words; ``halves`` are hashes of its first and last words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
-                rows, numbers, hashes, keys = [], [], [], []
-                for i, words, bounds in _rows_of_lines(part):
-                    for n in np.flatnonzero(np.diff(bounds)).tolist():
-                        line = words[bounds[n] : bounds[n + 1]]
-                        size = len(line)
-                        rows.append(i)
-                        numbers.append(n)
-                        hashes.append(window_hashes(line, size)[0])
-                        own = []
-                        if halves and size >= FEWEST_WORDS:
-                            for half in {size // 2, (size - 1) // 2}:
-                                ends = window_hashes(np.concatenate([line[:half], line[-half:]]), half)[[0, half]]
-                                own += [_salted(ends[:1], half, 1)[0], _salted(ends[1:], half, 2)[0]]
-                        keys.append(own)
-                at = pa.array(rows, pa.int64())
+            for part in slices(batch, "text"):
+                words, *lines = _split_lines(part)
+                row, number, start, end = (x[lines[3] > lines[2]] for x in lines)
+                size = end - start
+                near = (size >= FEWEST_WORDS) & halves
+                keys = []
+                for half in (size[near] // 2, (size[near] - 1) // 2):
+                    keys.append(_salted(run_hashes(words, start[near], start[near] + half), half, 1))
+                    keys.append(_salted(run_hashes(words, end[near] - half, end[near]), half, 2))
+                offsets = np.concatenate([[0], np.cumsum(near * len(keys))]).astype(np.int32)
+                at = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].take(at), part["version"].take(at), pa.array(numbers, pa.int32()),
-                     pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(keys, pa.list_(pa.int64()))],
+                    [part["doc_id"].take(at), part["version"].take(at), pa.array(number.astype(np.int32)),
+                     pa.array(run_hashes(words, start, end).view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.stack(keys, 1).ravel()))],
                     [*PLACE, "line", "halves"])
 
     return documents.mapInArrow(run, f"{PLACE_DDL}, line long, halves array<long>")
@@ -83,23 +84,29 @@ def _variants(documents: DataFrame) -> DataFrame:
     """(place, kind, key, words) of the lines numbered in ``open``; the whole line also carries its words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
-                for i, words, bounds in _rows_of_lines(part):
-                    lines = part["text"][i].as_py().split("\n")
-                    for n in part["open"][i].as_py():
-                        line = words[bounds[n] : bounds[n + 1]]
+            for part in slices(batch, "text"):
+                words, row, _, start, end = _split_lines(part)
+                first_line = np.searchsorted(row, np.arange(part.num_rows))
+                keys, kinds, rows, numbers, texts = [], [], [], [], []
+                for i, (text, opened) in enumerate(zip(part["text"].to_pylist(), part["open"].to_pylist())):
+                    lines = text.split("\n")
+                    for n in opened:
+                        line = words[start[first_line[i] + n] : end[first_line[i] + n]]
                         size = len(line)
-                        doubled = np.concatenate([line, line])
-                        rest = window_hashes(doubled, size - 1)[1 : size + 1]  # the words after the one left out, then those before
-                        before = np.arange(size)
-                        keys = np.concatenate([window_hashes(line, size).view(np.int64), hashes_without_each(line).view(np.int64),
-                                               _salted(rest, before + 1, size)])
-                        kinds = np.repeat([LINE, SHORTER, CHANGED], [1, size, size]).astype(np.int32)
-                        place = [pa.array([part[c][i].as_py()] * len(keys), pa.int64()) for c in PLACE[:2]]
-                        yield pa.RecordBatch.from_arrays(
-                            [*place, pa.array([n] * len(keys), pa.int32()), pa.array(kinds), pa.array(keys),
-                             pa.array([lines[n]] + [None] * (len(keys) - 1), pa.string())],
-                            [*PLACE, "kind", "key", "words"])
+                        # From the word after the one left out, round to the one before it.
+                        around = window_hashes(np.concatenate([line, line]), size - 1)[1 : size + 1]
+                        keys += [window_hashes(line, size).view(np.int64), hashes_without_each(line).view(np.int64),
+                                 _salted(around, np.arange(1, size + 1), size)]
+                        kinds.append(np.repeat([LINE, SHORTER, CHANGED], [1, size, size]))
+                        rows.append(np.full(2 * size + 1, i))
+                        numbers.append(np.full(2 * size + 1, n))
+                        texts += [lines[n], *[None] * (2 * size)]
+                if texts:
+                    at = pa.array(np.concatenate(rows))
+                    yield pa.RecordBatch.from_arrays(
+                        [part["doc_id"].take(at), part["version"].take(at),
+                         pa.array(np.concatenate(numbers).astype(np.int32)), pa.array(np.concatenate(kinds).astype(np.int32)),
+                         pa.array(np.concatenate(keys)), pa.array(texts, pa.string())], [*PLACE, "kind", "key", "words"])
 
     return documents.mapInArrow(run, f"{PLACE_DDL}, kind int, key long, words string")
 
@@ -117,17 +124,6 @@ def _verified(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([within_one_edit(x.encode().split(), y.encode().split()) for x, y in zip(a, b)], dtype=bool)
 
 
-@F.pandas_udf(StringType())
-def _without_lines(text: pd.Series, removed: pd.Series) -> pd.Series:
-    def cut(value: str | None, numbers: np.ndarray | None) -> str | None:
-        if value is None or numbers is None:
-            return value
-        gone = set(numbers)
-        return "\n".join(x for n, x in enumerate(value.split("\n")) if n not in gone)
-
-    return pd.Series([cut(*x) for x in zip(text, removed)], dtype=object)
-
-
 def _near_repeats(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """(line): the distinct lines that an earlier one equals but for one word."""
     halves = distinct.select("line", "first", F.explode("halves").alias("half"))
@@ -175,8 +171,12 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
         F.collect_set("place.line_no").alias("_removed"))
     joined = documents.select(*(F.col(f"`{c}`") for c in kept)).join(
         removed, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left")
-    return joined.withColumn("text", _without_lines(F.col("text").cast("string"), "_removed")).select(
-        *(F.col(f"`{c}`") for c in kept), F.coalesce(F.size("_removed"), F.lit(0)).cast("long").alias("n_removed"))
+    numbered = joined.withColumn("_lines", F.when(F.col("_removed").isNotNull(), F.split("text", "\n")))
+    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
+    cut = F.array_join(F.transform(left, lambda n: F.get("_lines", n)), "\n")
+    return numbered.withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(cut)).select(
+        *(F.col(f"`{c}`") for c in kept),
+        F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_removed")).cast("long").alias("n_removed"))
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
