@@ -32,7 +32,7 @@ LINE, SHORTER, CHANGED = 0, 1, 2
 """What a key stands for: a whole line, one without a word, and one with the word at a given place open."""
 
 PLACE = ["doc_id", "version", "line_no"]
-PLACE_DDL = "doc_id long, version long, line_no int"
+PLACE_DDL = "doc_id long, version int, line_no int"
 
 
 def _salted(hashes: np.ndarray, *salts: np.ndarray | int) -> np.ndarray:
@@ -80,15 +80,20 @@ def _lines(documents: DataFrame, halves: bool) -> DataFrame:
     return documents.mapInArrow(run, f"{PLACE_DDL}, line long, halves array<long>")
 
 
-def _variants(documents: DataFrame) -> DataFrame:
-    """(place, kind, key, words) of the lines numbered in ``open``; the whole line also carries its words."""
+def _variants(rows: DataFrame) -> DataFrame:
+    """(place, kind, key, words) of the lines numbered in ``_open``; the whole line also carries its words.
+
+    Takes all columns, used or not: so the rows are dealt out as for the final cut, and only once for both.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words, row, _, start, end = _split_lines(part)
                 first_line = np.searchsorted(row, np.arange(part.num_rows))
                 keys, kinds, rows, numbers, texts = [], [], [], [], []
-                for i, (text, opened) in enumerate(zip(part["text"].to_pylist(), part["open"].to_pylist())):
+                for i, (text, opened) in enumerate(zip(part["text"].to_pylist(), part["_open"].to_pylist())):
+                    if opened is None:
+                        continue
                     lines = text.split("\n")
                     for n in opened:
                         line = words[start[first_line[i] + n] : end[first_line[i] + n]]
@@ -104,11 +109,11 @@ def _variants(documents: DataFrame) -> DataFrame:
                 if texts:
                     at = pa.array(np.concatenate(rows))
                     yield pa.RecordBatch.from_arrays(
-                        [part["doc_id"].take(at), part["version"].take(at),
+                        [part["doc_id"].cast(pa.int64()).take(at), part["_version"].take(at),
                          pa.array(np.concatenate(numbers).astype(np.int32)), pa.array(np.concatenate(kinds).astype(np.int32)),
                          pa.array(np.concatenate(keys)), pa.array(texts, pa.string())], [*PLACE, "kind", "key", "words"])
 
-    return documents.mapInArrow(run, f"{PLACE_DDL}, kind int, key long, words string")
+    return rows.mapInArrow(run, f"{PLACE_DDL}, kind int, key long, words string")
 
 
 def within_one_edit(a: list[str], b: list[str]) -> bool:
@@ -124,14 +129,21 @@ def _verified(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([within_one_edit(x.encode().split(), y.encode().split()) for x, y in zip(a, b)], dtype=bool)
 
 
-def _near_repeats(texts: DataFrame, distinct: DataFrame) -> DataFrame:
+def _with_lines(rows: DataFrame, lines: DataFrame, name: str) -> DataFrame:
+    """The rows with the numbers of those of their ``lines`` (place), or NULL."""
+    numbers = lines.groupBy(F.col("place.doc_id").alias("_id"), F.col("place.version").alias("_of")).agg(
+        F.collect_set("place.line_no").alias(name))
+    return rows.join(numbers, (F.col("doc_id") == F.col("_id")) & (F.col("_version") == F.col("_of")), "left")
+
+
+def _near_repeats(rows: DataFrame, texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """(line): the distinct lines that an earlier one equals but for one word."""
-    halves = distinct.select("line", "first", F.explode("halves").alias("half"))
+    halves = _lines(texts, halves=True).select("line", F.explode(F.array_distinct("halves")).alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where(
         "low < high").select(F.bitwise_not("half").alias("key"))
-    opened = halves.withColumn("key", F.bitwise_not("half")).join(shared, "key", "left_semi").groupBy(
-        "first.doc_id", "first.version").agg(F.collect_set("first.line_no").alias("open"))
-    variants = _variants(texts.join(opened, ["doc_id", "version"])).withColumn("place", F.struct(*PLACE)).checkpoint()
+    opened = halves.select("line", F.bitwise_not("half").alias("key")).join(shared, "key", "left_semi").select(
+        "line").distinct().join(distinct, "line").select(F.col("first").alias("place"))
+    variants = _variants(_with_lines(rows, opened, "_open")).withColumn("place", F.struct(*PLACE))
 
     earliest = [F.min(F.when(F.col("kind") == kind, F.col("place"))).alias(f"earliest_{kind}")
                 for kind in (LINE, SHORTER, CHANGED)]
@@ -159,18 +171,16 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """
     shared_root(documents.sparkSession)
     kept = [c for c in documents.columns if c != "n_removed"]
-    texts = documents.where("doc_id is not null").select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), F.col("text").cast("string"))
-    distinct = _lines(texts, halves=True).groupBy("line").agg(
-        F.min(F.struct(*PLACE)).alias("first"), F.first("halves").alias("halves"), F.count("*").alias("n")).checkpoint()
-    repeats = distinct.join(_near_repeats(texts, distinct), "line", "left").where("n > 1 or near").select(
+    rows = documents.select(*(F.col(f"`{c}`") for c in kept), F.hash("text").alias("_version"))
+    texts = rows.where("doc_id is not null").select(
+        F.col("doc_id").cast("long"), F.col("_version").alias("version"), F.col("text").cast("string"))
+    places = _lines(texts, halves=False).select("line", F.struct(*PLACE).alias("place"))
+    distinct = places.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n")).checkpoint()
+    repeats = distinct.join(_near_repeats(rows, texts, distinct), "line", "left").where("n > 1 or near").select(
         F.bitwise_not("line").alias("key"), "first", F.coalesce("near", F.lit(False)).alias("near"))
-    removed = _lines(texts, halves=False).select(F.struct(*PLACE).alias("place"), F.bitwise_not("line").alias("key")).join(
-        repeats, "key").where("near or place > first").groupBy(
-        F.col("place.doc_id").alias("_id"), F.col("place.version").alias("_version")).agg(
-        F.collect_set("place.line_no").alias("_removed"))
-    joined = documents.select(*(F.col(f"`{c}`") for c in kept)).join(
-        removed, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left")
+    removed = places.select("place", F.bitwise_not("line").alias("key")).join(repeats, "key").where(
+        "near or place > first")
+    joined = _with_lines(rows, removed, "_removed")
     numbered = joined.withColumn("_lines", F.when(F.col("_removed").isNotNull(), F.split("text", "\n")))
     left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
     cut = F.array_join(F.transform(left, lambda n: F.get("_lines", n)), "\n")
