@@ -26,7 +26,8 @@ def _vocabulary(name: str) -> str:
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: counts of e-mail and IP addresses, cards and phones, their digest, and all spans found."""
     found = personal_data.find_personal_data(_documents(spark, source_dir))
-    counts = [F.size(F.filter("base", lambda s, k=F.lit(kind): s["kind"] == k)).cast("long").alias(f"n_{kind}")
+    kinds = F.col("base")["kind"]
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
               for kind in personal_data.BASE_KINDS]
     every = F.sort_array(F.concat("base", "added"))
     return found.select("doc_id", *counts, F.sha2(personal_data.span_text(F.col("base")), 256).alias("base_sha256"),

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BooleanType
 
@@ -88,12 +89,11 @@ def _variants(rows: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
+                part = part.filter(pc.is_valid(part["_open"]))
                 words, row, _, start, end = _split_lines(part)
                 first_line = np.searchsorted(row, np.arange(part.num_rows))
                 keys, kinds, rows, numbers, texts = [], [], [], [], []
                 for i, (text, opened) in enumerate(zip(part["text"].to_pylist(), part["_open"].to_pylist())):
-                    if opened is None:
-                        continue
                     lines = text.split("\n")
                     for n in opened:
                         line = words[start[first_line[i] + n] : end[first_line[i] + n]]
