@@ -17,6 +17,7 @@ from hexagone.functions.measures import (
     age_band_rank,
     in_region,
     mean_rounded,
+    quotient_rounded,
     postal_region,
     ratio_rounded,
 )
@@ -36,7 +37,7 @@ __all__ = [
     "AGE_BANDS", "ALPHABETS", "CALENDAR_DAYS", "CALENDAR_START", "MONTHS_FR", "WEEKDAYS_FR",
     "age_band", "age_band_rank", "calendar_date", "calendar_id", "clock_minutes", "code_prefix",
     "completed_years", "duration_minutes", "fold_fullwidth", "fullwidth", "in_region",
-    "is_decimal_text", "mean_rounded", "month_name_fr", "normalize_name", "parse_double",
+    "is_decimal_text", "mean_rounded", "quotient_rounded", "month_name_fr", "normalize_name", "parse_double",
     "parse_int", "parse_iso_date", "postal_region", "ratio_rounded", "repair_year_date",
     "weekday_name_fr", "weekday_sunday_zero",
 ]

@@ -67,13 +67,23 @@ def ratio_rounded(numerator, denominator, scale=100, digits=2):
     return F.when(d > 0, (quotient / F.lit(unit)).cast("double"))
 
 
-def mean_rounded(col, digits=2):
-    """Mean of non-NULL values rounded half away from zero, as a double.
+def quotient_rounded(total, count, digits=2):
+    """A decimal total over a count, rounded once, half away from zero, as a double.
 
-    The mean is taken on an exact decimal so the rounding sees the true value
-    and not a float approximation of it.
+    Dividing first would already round the quotient to a few places, and
+    72.494999998 would end as 72.50.  NULL when the count is 0 or NULL.
     """
-    return F.round(F.avg(_col(col).cast("decimal(24,8)")), digits).cast("double")
+    t, n = _col(total).try_cast("decimal(34,8)"), _col(count).cast("decimal(18,0)")
+    a = (F.abs(t) * F.lit(2 * 10 ** digits) + n).try_cast("decimal(38,8)")
+    b = n * F.lit(2)
+    whole = (a - a % b) / b
+    return F.when(n > 0, F.signum(t.cast("double")) * (whole / F.lit(10 ** digits)).cast("double"))
+
+
+def mean_rounded(col, digits=2):
+    """Mean of non-NULL values, rounded once from their exact sum, as a double."""
+    value = _col(col).try_cast("decimal(24,8)")
+    return quotient_rounded(F.sum(value), F.count(value), digits)
 
 
 

@@ -52,13 +52,13 @@ def parse_int(col):
 
 
 def parse_double(col):
-    """Text to double; a decimal comma or any unreadable text gives NULL."""
-    return _col(col).try_cast("double")
+    """Plain decimal text to double; a decimal comma, ``1e2``, ``NaN`` or any other text gives NULL."""
+    return F.when(is_decimal_text(col), F.trim(_col(col)).try_cast("double"))
 
 
 def clock_minutes(col):
-    """Minutes since midnight of ``HH:mm[:ss]`` text, seconds ignored."""
-    c = _col(col)
+    """Minutes since midnight of ``HH:mm[:ss]`` text or of a timestamp, seconds ignored."""
+    c = F.regexp_replace(_col(col).cast("string"), r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]", "")
     hours = F.nullif(F.regexp_extract(c, r"^\s*([0-9]{1,2}):([0-9]{1,2})", 1), F.lit(""))
     minutes = F.nullif(F.regexp_extract(c, r"^\s*([0-9]{1,2}):([0-9]{1,2})", 2), F.lit(""))
     return hours.try_cast("int") * 60 + minutes.try_cast("int")

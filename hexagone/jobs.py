@@ -351,6 +351,17 @@ def stays_by_insurer(spark, source_dir) -> DataFrame:
     return analytics.stays_by_insurer(w.sources.hospitalisation, w.patients(), w.sources.adher)
 
 
+def readmissions_within_30_days(spark, source_dir) -> DataFrame:
+    """Stays per diagnosis category that begin within 30 days after an earlier stay ends."""
+    return analytics.readmissions(SourceTables(spark, source_dir).hospitalisation)
+
+
+def stays_by_facility_and_month(spark, source_dir) -> DataFrame:
+    """Stays and their mean length per facility site and month of admission, 2019-2020."""
+    return analytics.stays_by_site_and_month(SourceTables(spark, source_dir).hospitalisation,
+                                             facility_dimension(spark, source_dir))
+
+
 def death_linkage_by_year(spark, source_dir) -> DataFrame:
     """Register deaths per year and how many link to a patient."""
     w = warehouse(spark, source_dir)
@@ -425,26 +436,33 @@ def quarantine_unreadable_stays(spark, source_dir) -> DataFrame:
 
 
 # incremental loads and streams -------------------------------------------------------------------
+def _arriving(source_dir, name) -> str:
+    """A stream's path to one table, a single file or a folder of part files.
+
+    A stream can't read a plain file path; as a pattern it stands for either.
+    """
+    return f"{source_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def upsert_consultations(spark, source_dir) -> DataFrame:
     """Merge consultation extracts into a current table, latest version per number."""
     lake = Lake(spark, new_run_folder(spark, "current"))
-    return upserts.upsert(spark, source_dir, lake, "consultation", "Num_consultation", "Date_maj",
-                          file_glob="consultation.parquet")
+    return upserts.upsert(spark, _arriving(source_dir, "consultation"), lake, "consultation", "Num_consultation", "Date_maj")
 
 
 def upsert_patients(spark, source_dir) -> DataFrame:
     """Merge patient extracts into a current table, latest version per id."""
     lake = Lake(spark, new_run_folder(spark, "current"))
-    return upserts.upsert(spark, source_dir, lake, "patient", "Id_patient", "Date_maj", file_glob="patient.parquet")
+    return upserts.upsert(spark, _arriving(source_dir, "patient"), lake, "patient", "Id_patient", "Date_maj")
 
 
 def streaming_daily_consultations(spark, source_dir) -> DataFrame:
     """Running consultations per day and category from the consultation stream."""
     lake = Lake(spark, new_run_folder(spark, "stream"))
-    return stream_consultations.daily_consultations(spark, source_dir, lake, file_glob="consultation.parquet")
+    return stream_consultations.daily_consultations(spark, _arriving(source_dir, "consultation"), lake)
 
 
 def streaming_stay_admissions(spark, source_dir) -> DataFrame:
     """Running admissions per day from the stay stream, each stay counted once."""
     lake = Lake(spark, new_run_folder(spark, "stream"))
-    return stream_stays.stay_admissions(spark, source_dir, lake, file_glob="hospitalisation.parquet")
+    return stream_stays.stay_admissions(spark, _arriving(source_dir, "hospitalisation"), lake)

@@ -230,3 +230,51 @@ def quarantine_stays(hospitalisation: DataFrame, lake) -> StaySplit:
     spark = hospitalisation.sparkSession
     return StaySplit(spark.read.parquet(paths["hospitalisation_quarantine"]),
                      spark.read.parquet(paths["hospitalisation_readable"]))
+
+
+def passing_stays(hospitalisation: DataFrame) -> DataFrame:
+    """One row per stay whose date and length can be read, with ``_date`` and ``_days``."""
+    passing = quarantine_reasons(hospitalisation).where(F.col("reason").isNull())
+    return passing.select(
+        "Id_hospitalisation", "Id_patient", "Code_diagnostic", "etablissement_id",
+        parse_iso_date("date_entree").alias("_date"), parse_int("Jour_Hospitalisation").alias("_days"),
+    ).dropDuplicates(["Id_hospitalisation"])
+
+
+def readmissions(hospitalisation: DataFrame, days: int = 30) -> DataFrame:
+    """Per diagnosis category: stays, and those that begin up to ``days`` after an earlier stay's end.
+
+    A patient's admissions and ends are put in one order of time, so the latest
+    end before each admission is a running maximum and no stay is joined with
+    another.  A stay that begins and ends on one day comes after that day's
+    admissions: it readmits later ones only.
+    """
+    stays = passing_stays(hospitalisation).withColumn("_category", F.substring("Code_diagnostic", 1, 3))
+    known = stays.where(F.col("Id_patient").isNotNull())
+    nothing = F.lit(None).cast("date")
+    begins = known.select("Id_patient", "_category", F.col("_date").alias("_at"), F.lit(1).alias("_place"),
+                          nothing.alias("_end"))
+    end = F.date_add("_date", F.col("_days"))
+    ends = known.where(F.col("_days") >= 0).select(
+        "Id_patient", F.lit(None).cast("string").alias("_category"), end.alias("_at"),
+        F.when(F.col("_days") > 0, 0).otherwise(2).alias("_place"), end.alias("_end"))
+    before = Window.partitionBy("Id_patient").orderBy("_at", "_place").rowsBetween(Window.unboundedPreceding, 0)
+    timeline = begins.unionByName(ends).withColumn("_last_end", F.max("_end").over(before)).where("_place = 1")
+    again = F.coalesce(F.datediff("_at", "_last_end") <= days, F.lit(False)).cast("int")
+    unknown = stays.where(F.col("Id_patient").isNull()).select("_category", F.lit(0).alias("_again"))
+    return timeline.select("_category", again.alias("_again")).unionByName(unknown).groupBy(
+        F.col("_category").alias("categorie_diagnostic")).agg(
+        F.count(F.lit(1)).alias("sejours"), F.sum("_again").cast("long").alias("readmissions")).withColumn(
+        "taux_readmission", ratio_rounded("readmissions", "sejours"))
+
+
+def stays_by_site_and_month(hospitalisation: DataFrame, dim_facility: DataFrame, period=DEFAULT_PERIOD) -> DataFrame:
+    """Stays and mean length per facility site and month of admission; counted before the sites are joined."""
+    months = passing_stays(hospitalisation).where(
+        F.col("_date").between(*(F.lit(day).cast("date") for day in period)) & F.col("etablissement_id").isNotNull()
+    ).groupBy(F.col("etablissement_id").alias("identifiant_organisation"), F.year("_date").alias("annee"),
+              F.month("_date").alias("mois")).agg(
+        F.count(F.lit(1)).alias("sejours"), F.avg("_days").cast("double").alias("duree_moyenne"))
+    sites = dim_facility.select("identifiant_organisation", "raison_sociale")
+    return months.join(sites, "identifiant_organisation").select(
+        "identifiant_organisation", "raison_sociale", "annee", "mois", "sejours", "duree_moyenne")

@@ -15,6 +15,7 @@ from hexagone.functions import (
     age_band_rank,
     completed_years,
     mean_rounded,
+    quotient_rounded,
     parse_iso_date,
     postal_region,
     ratio_rounded,
@@ -284,13 +285,13 @@ def _survey_per_entity(survey_clean) -> DataFrame:
     """Per legal entity: survey rows, sum and count of non-NULL overall scores."""
     return survey_clean.distinct().groupBy("finess").agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.sum(F.col("score_all_rea_ajust").cast("decimal(24,8)")).alias("_score_sum"),
+        F.sum(F.col("score_all_rea_ajust").try_cast("decimal(24,8)")).alias("_score_sum"),
         F.count("score_all_rea_ajust").alias("_scored"),
     )
 
 
 def _weighted_mean(total, count):
-    return F.round(total / count, 2).cast("double")
+    return quotient_rounded(total, count)
 
 
 def facility_performance(hospitalisation, dim_facility, survey_clean, registry,

@@ -20,6 +20,7 @@ from hexagone.functions import (
     calendar_date,
     code_prefix,
     in_region,
+    mean_rounded,
     postal_region,
 )
 from hexagone.functions.calendar import as_date
@@ -194,7 +195,7 @@ def satisfaction_stats(w) -> DataFrame:
     score = F.col("score_satisfaction")
     return s.agg(
         F.count(F.lit(1)).cast("long").alias("nombre_reponses"),
-        F.round(F.avg(score), 2).cast("double").alias("score_moyen"),
+        mean_rounded(score).alias("score_moyen"),
         F.round(F.min(score), 2).cast("double").alias("score_min"),
         F.round(F.max(score), 2).cast("double").alias("score_max"),
         F.round(F.stddev_samp(score.cast("double")), 2).cast("double").alias("score_ecart_type"),

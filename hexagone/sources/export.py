@@ -1,7 +1,5 @@
 """Export and description of tables."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,23 +32,17 @@ def profile_tables(spark: SparkSession, read_table, names) -> DataFrame:
     """Per table: row count, column count, first three column names, or the error.
 
     A table that cannot be read still gives a row, with its error message;
-    the others are profiled.  Each count is a separate aggregation whose
-    result is one row, so nothing but counts reaches the driver.
+    the others are profiled.  Tables are counted one by one, so a damaged data
+    file is that table's error alone; nothing but counts reaches the driver.
     """
     schema = "table_name string, row_count bigint, column_count int, first_columns string, error string"
-    parts = []
+    rows = []
     for name in names:
         try:
             df = read_table(name)
             cols = df.columns
-            part = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("table_name"), "row_count",
-                F.lit(len(cols)).cast("int").alias("column_count"),
-                F.lit(", ".join(cols[:3])).alias("first_columns"),
-                F.lit(None).cast("string").alias("error"),
-            )
+            row = (name, df.count(), len(cols), ", ".join(cols[:3]), None)
         except Exception as exc:
-            message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            part = spark.createDataFrame([(name, None, None, None, message)], schema)
-        parts.append(part)
-    return reduce(DataFrame.unionByName, parts)
+            row = (name, None, None, None, str(exc).strip() or type(exc).__name__)
+        rows.append(row)
+    return spark.createDataFrame(rows, schema)

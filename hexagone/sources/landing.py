@@ -12,10 +12,11 @@ from hexagone.sources.lake import Lake
 
 @dataclass
 class LoadReport:
-    """Per-table outcome of a load, plus a few sample rows for the log."""
+    """Per-table outcome of a load, a few sample rows for the log, and why tables failed."""
 
     rows: list = field(default_factory=list)
     samples: dict = field(default_factory=dict)
+    errors: dict = field(default_factory=dict)
 
     def to_frame(self, spark: SparkSession, schema: str) -> DataFrame:
         return spark.createDataFrame(self.rows, schema)
@@ -42,7 +43,8 @@ def snapshot_tables(spark: SparkSession, read_table, tables, lake: Lake, sample_
     for name in tables:
         try:
             path, n = _copy(lake, name, read_table(name), run)
-        except Exception:
+        except Exception as exc:
+            report.errors[name.lower()] = str(exc).strip() or type(exc).__name__
             report.rows.append((name.lower(), "failed", None))
             continue
         published[name.lower()] = path

@@ -2,7 +2,7 @@
 
 Each micro-batch is merged with the stored current table (latest version per
 key wins) and written as a new version, published through the lake's pointer
-rows under a run name that starts with the batch id.  Merging is idempotent:
+rows under a run name that ends with the stream's and the batch's id.  Merging is idempotent:
 a batch replayed after a stop either finds its version already published and
 is skipped, or recomputes the same result.  Arrival order and batch split do
 not matter because the greatest version always wins.
@@ -21,13 +21,24 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, version:
     return latest_version(rows, key, version)
 
 
+def _batch_name(lake: Lake, batch_id: int) -> str:
+    """A batch's name: its number within its stream.
+
+    Spark keeps a stream's id in its checkpoint, so a replayed batch has its old
+    name, and a stream started anew in the same lake has names of its own.
+    """
+    stream = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+    return f"{stream}-{batch_id:012d}"
+
+
 def _batch_run(batch_id: int, lake: Lake) -> str:
-    return f"{batch_id:012d}-{lake.new_run()}"
+    """The time comes first, as the greatest run name is the current version whoever wrote it."""
+    return f"{lake.new_run()}-{_batch_name(lake, batch_id)}"
 
 
 def _already_published(lake: Lake, table: str, batch_id: int) -> bool:
-    """Whether a version of ``table`` was published for this batch id."""
-    mine = lake.pointers().where((F.col("table_name") == table) & F.col("run").startswith(f"{batch_id:012d}-"))
+    """Whether a version of ``table`` was published for this batch of this stream."""
+    mine = lake.pointers().where((F.col("table_name") == table) & F.col("run").endswith(f"-{_batch_name(lake, batch_id)}"))
     return bool(mine.limit(1).count())
 
 
