@@ -4,10 +4,11 @@ Two lines are within one edit if leaving out at most one word from each makes th
 equal.  So each line emits all such variants as hashed keys, lines with equal keys
 are joined, the edit distance of the texts is verified, and the earliest line stays.
 
-Equal lines are first reduced to their earliest.  One edit leaves the first or the
-last half of a line whole, so only lines that share a half with another line emit
-variants.  Keys are met by aggregation: each line learns of the earliest other line
-under a key, never of all of them.
+Equal lines are first reduced to their earliest.  One edit leaves about the first or
+the last half of a line whole, so only lines that share an end with another line emit
+variants, and only those with a word open outside that end.  Keys are met by
+aggregation: each line learns of the earliest other line under a key, never of all of
+them.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import BooleanType
 
 from hexagone.sources.storage import shared_root
@@ -32,6 +33,9 @@ FEWEST_WORDS = 5
 LINE, SHORTER, CHANGED = 0, 1, 2
 """What a key stands for: a whole line, one without a word, and one with the word at a given place open."""
 
+FIRST_END, LAST_END = 1, 2
+"""Which of a line's ends another line shares, as bits."""
+
 PLACE = ["doc_id", "version", "line_no"]
 PLACE_DDL = "doc_id long, version int, line_no int"
 
@@ -57,32 +61,42 @@ def _split_lines(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     return words, row, number, bounds[:-1], bounds[1:]
 
 
-def _lines(documents: DataFrame, halves: bool) -> DataFrame:
-    """(place, line, halves) of every line with words; ``halves`` are hashes of its first and last words."""
+def _end_widths(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words in the ends that lines of these sizes share with lines of as many words, and of one word fewer.
+
+    Just under half a line.  Wide ends grow in steps of four words, so that most lines have one width for both.
+    """
+    halves = [(np.maximum(n, FEWEST_WORDS) - 1) // 2 for n in (sizes, sizes - 1)]
+    same, fewer = (np.where(half < 8, half, half - half % 4) for half in halves)
+    return same, fewer
+
+
+def _lines(documents: DataFrame, ends: bool) -> DataFrame:
+    """(place, line, ends) of every line with words; ``ends`` are hashes of its first words (even) and last (odd)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words, *lines = _split_lines(part)
                 row, number, start, end = (x[lines[3] > lines[2]] for x in lines)
                 size = end - start
-                near = (size >= FEWEST_WORDS) & halves
+                near = (size >= FEWEST_WORDS) & ends
                 keys = []
-                for half in (size[near] // 2, (size[near] - 1) // 2):
-                    keys.append(_salted(run_hashes(words, start[near], start[near] + half), half, 1))
-                    keys.append(_salted(run_hashes(words, end[near] - half, end[near]), half, 2))
+                for width in _end_widths(size[near]):
+                    keys.append(_salted(run_hashes(words, start[near], start[near] + width), width) & -2)
+                    keys.append(_salted(run_hashes(words, end[near] - width, end[near]), width) | 1)
                 offsets = np.concatenate([[0], np.cumsum(near * len(keys))]).astype(np.int32)
                 at = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].take(at), part["version"].take(at), pa.array(number.astype(np.int32)),
                      pa.array(run_hashes(words, start, end).view(np.int64)),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.stack(keys, 1).ravel()))],
-                    [*PLACE, "line", "halves"])
+                    [*PLACE, "line", "ends"])
 
-    return documents.mapInArrow(run, f"{PLACE_DDL}, line long, halves array<long>")
+    return documents.mapInArrow(run, f"{PLACE_DDL}, line long, ends array<long>")
 
 
-def _variants(rows: DataFrame) -> DataFrame:
-    """(place, kind, key, words) of the lines numbered in ``_open``; the whole line also carries its words.
+def _opened(rows: DataFrame, variants: bool) -> DataFrame:
+    """(place, kind, key, words) of the lines listed in ``_open``: each whole, or with its variants but no words.
 
     Takes all columns, used or not: so the rows are dealt out as for the final cut, and only once for both.
     """
@@ -90,30 +104,36 @@ def _variants(rows: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 part = part.filter(pc.is_valid(part["_open"]))
-                words, row, _, start, end = _split_lines(part)
-                first_line = np.searchsorted(row, np.arange(part.num_rows))
-                keys, kinds, rows, numbers, texts = [], [], [], [], []
-                for i, (text, opened) in enumerate(zip(part["text"].to_pylist(), part["_open"].to_pylist())):
+                opened = []
+                for i, (text, found) in enumerate(zip(part["text"].to_pylist(), part["_open"].to_pylist())):
                     lines = text.split("\n")
-                    for n in opened:
-                        line = words[start[first_line[i] + n] : end[first_line[i] + n]]
-                        size = len(line)
-                        # From the word after the one left out, round to the one before it.
-                        around = window_hashes(np.concatenate([line, line]), size - 1)[1 : size + 1]
-                        keys += [window_hashes(line, size).view(np.int64), hashes_without_each(line).view(np.int64),
-                                 _salted(around, np.arange(1, size + 1), size)]
-                        kinds.append(np.repeat([LINE, SHORTER, CHANGED], [1, size, size]))
-                        rows.append(np.full(2 * size + 1, i))
-                        numbers.append(np.full(2 * size + 1, n))
-                        texts += [lines[n], *[None] * (2 * size)]
-                if texts:
-                    at = pa.array(np.concatenate(rows))
-                    yield pa.RecordBatch.from_arrays(
-                        [part["doc_id"].cast(pa.int64()).take(at), part["_version"].take(at),
-                         pa.array(np.concatenate(numbers).astype(np.int32)), pa.array(np.concatenate(kinds).astype(np.int32)),
-                         pa.array(np.concatenate(keys)), pa.array(texts, pa.string())], [*PLACE, "kind", "key", "words"])
-
-    return rows.mapInArrow(run, f"{PLACE_DDL}, kind int, key long, words string")
+                    opened += [(i, x["line_no"], x["shared"], lines[x["line_no"]]) for x in found]
+                if not opened:
+                    continue
+                row, number, shared, texts = zip(*opened)
+                words, firsts = word_hashes(pa.array(texts, pa.large_string()))
+                keys = [run_hashes(words, firsts[:-1], firsts[1:]).view(np.int64)]
+                kinds, which = [np.full(len(texts), LINE)], [np.arange(len(texts))]
+                for i in range(len(texts) if variants else 0):
+                    line = words[firsts[i] : firsts[i + 1]]
+                    size, at = len(line), np.arange(len(line))
+                    width = _end_widths(np.array([size]))[1][0]
+                    at = at[((at >= width) & bool(shared[i] & FIRST_END)) | ((at < size - width) & bool(shared[i] & LAST_END))]
+                    # From the word after the one left out, round to the one before it.
+                    around = window_hashes(np.concatenate([line, line]), size - 1)[1 : size + 1]
+                    keys += [hashes_without_each(line).view(np.int64)[at], _salted(around[at], at + 1, size)]
+                    kinds.append(np.repeat([SHORTER, CHANGED], len(at)))
+                    which.append(np.full(2 * len(at), i))
+                which = np.concatenate(which)
+                at = pa.array(np.array(row)[which])
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"].cast(pa.int64()).take(at), part["_version"].take(at),
+                     pa.array(np.array(number, np.int32)[which]), pa.array(np.concatenate(kinds).astype(np.int32)),
+                     pa.array(np.concatenate(keys)),
+                     pa.nulls(len(which), pa.string()) if variants else pa.array(texts, pa.string())],
+                    [*PLACE, "kind", "key", "words"])
+
+    return rows.mapInArrow(run, f"{PLACE_DDL}, kind int, key long, words string").withColumn("place", F.struct(*PLACE))
 
 
 def within_one_edit(a: list[str], b: list[str]) -> bool:
@@ -129,35 +149,36 @@ def _verified(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([within_one_edit(x.encode().split(), y.encode().split()) for x, y in zip(a, b)], dtype=bool)
 
 
-def _with_lines(rows: DataFrame, lines: DataFrame, name: str) -> DataFrame:
-    """The rows with the numbers of those of their ``lines`` (place), or NULL."""
+def _with_lines(rows: DataFrame, lines: DataFrame, value: str | Column, name: str) -> DataFrame:
+    """The rows with the ``value`` of each of their ``lines`` (place), or NULL."""
     numbers = lines.groupBy(F.col("place.doc_id").alias("_id"), F.col("place.version").alias("_of")).agg(
-        F.collect_set("place.line_no").alias(name))
+        F.collect_set(value).alias(name))
     return rows.join(numbers, (F.col("doc_id") == F.col("_id")) & (F.col("_version") == F.col("_of")), "left")
 
 
 def _near_repeats(rows: DataFrame, texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """(line): the distinct lines that an earlier one equals but for one word."""
-    halves = _lines(texts, halves=True).select("line", F.explode(F.array_distinct("halves")).alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where(
-        "low < high").select(F.bitwise_not("half").alias("key"))
-    opened = halves.select("line", F.bitwise_not("half").alias("key")).join(shared, "key", "left_semi").select(
-        "line").distinct().join(distinct, "line").select(F.col("first").alias("place"))
-    variants = _variants(_with_lines(rows, opened, "_open")).withColumn("place", F.struct(*PLACE))
-
-    earliest = [F.min(F.when(F.col("kind") == kind, F.col("place"))).alias(f"earliest_{kind}")
-                for kind in (LINE, SHORTER, CHANGED)]
-    met = variants.groupBy("key").agg(F.count("*").alias("n"), *earliest).where("n > 1").withColumn(
+    ends = _lines(texts, ends=True).select("line", F.explode(F.array_distinct("ends")).alias("end"))
+    met = ends.groupBy("end").agg(F.min("line").alias("low"), F.max("line").alias("high")).where(
+        "low < high").select(F.bitwise_not("end").alias("key"))
+    side = F.when(F.col("key").bitwiseAND(1) == 1, FIRST_END).otherwise(LAST_END)
+    opened = ends.select("line", F.bitwise_not("end").alias("key")).join(met, "key", "left_semi").groupBy("line").agg(
+        F.bit_or(side).alias("shared")).join(distinct, "line").select(F.col("first").alias("place"), "shared")
+    rows = _with_lines(rows, opened, F.struct("place.line_no", "shared"), "_open")
+    variants = _opened(rows, variants=True)
+
+    whole = F.col("kind") == LINE
+    met = variants.groupBy("key").agg(
+        F.count("*").alias("n"), F.min(F.when(whole, F.col("place"))).alias("whole"),
+        F.min(F.when(~whole, F.col("place"))).alias("open")).where("n > 1").withColumn(
         "other_key", F.bitwise_not("key")).drop("key", "n")
-    partner = (F.when(F.col("kind") == LINE, F.col(f"earliest_{SHORTER}"))
-               .when(F.col("kind") == SHORTER, F.col(f"earliest_{LINE}")).otherwise(F.col(f"earliest_{CHANGED}")))
+    partner = F.when(F.col("kind") == SHORTER, F.col("whole")).otherwise(F.col("open"))
     pairs = variants.select("place", "kind", F.bitwise_not("key").alias("other_key")).join(met, "other_key").select(
         "place", partner.alias("earlier")).where("earlier < place").distinct()
-    lines = variants.where(F.col("kind") == LINE).select("place", "words").distinct()
+    lines = _opened(rows, variants=False).select("place", F.col("key").alias("line"), "words").distinct()
     compared = pairs.join(lines, "place").join(
         lines.select(F.col("place").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
-    near = compared.where(_verified("words", "earlier_words")).select("place").distinct()
-    return distinct.select("line", F.col("first").alias("place")).join(near, "place").select("line", F.lit(True).alias("near"))
+    return compared.where(_verified("words", "earlier_words")).select("line", F.lit(True).alias("near")).distinct()
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -174,13 +195,13 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     rows = documents.select(*(F.col(f"`{c}`") for c in kept), F.hash("text").alias("_version"))
     texts = rows.where("doc_id is not null").select(
         F.col("doc_id").cast("long"), F.col("_version").alias("version"), F.col("text").cast("string"))
-    places = _lines(texts, halves=False).select("line", F.struct(*PLACE).alias("place"))
+    places = _lines(texts, ends=False).select("line", F.struct(*PLACE).alias("place"))
     distinct = places.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n")).checkpoint()
     repeats = distinct.join(_near_repeats(rows, texts, distinct), "line", "left").where("n > 1 or near").select(
         F.bitwise_not("line").alias("key"), "first", F.coalesce("near", F.lit(False)).alias("near"))
     removed = places.select("place", F.bitwise_not("line").alias("key")).join(repeats, "key").where(
         "near or place > first")
-    joined = _with_lines(rows, removed, "_removed")
+    joined = _with_lines(rows, removed, "place.line_no", "_removed")
     numbered = joined.withColumn("_lines", F.when(F.col("_removed").isNotNull(), F.split("text", "\n")))
     left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
     cut = F.array_join(F.transform(left, lambda n: F.get("_lines", n)), "\n")
