@@ -114,15 +114,18 @@ def readable_stays(hospitalisation: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(rows: DataFrame, order, event_type: str, numbered: bool, ordered: bool) -> DataFrame:
+def _numbered(rows: DataFrame, order, event_type: str, numbered: bool) -> DataFrame:
     """Rows with gapless ids in ``_id``, or a NULL ``_id`` when ids are not needed.
 
+    Ids follow ``order``, a total order, so a rerun gives the same ids however
+    the rows are partitioned.
+
     Reports never read the event id, so the lazily built fact they use skips
     the numbering; the stored fact and the event builds always number.
     """
     if not numbered:
         return rows.select("*", F.lit(None).cast("long").alias("_id"))
-    return gapless_ids(rows, order, ID_BASE[event_type], "_id", ordered=ordered)
+    return gapless_ids(rows, order, ID_BASE[event_type], "_id")
 
 
 def hospitalisation_events(hospitalisation: DataFrame, patients: DataFrame, adher: DataFrame,
@@ -131,8 +134,8 @@ def hospitalisation_events(hospitalisation: DataFrame, patients: DataFrame, adhe
 
     A stay whose patient is unknown or has no insurer gives one row with a
     NULL insurer.  Length of stay is the trimmed text read as an integer.
-    Ids are gapless from 2,000,000,001; their order carries no meaning
-    (within each partition they follow stay id, then insurer).
+    Ids are gapless from 2,000,000,001 and follow stay id, then insurer, the
+    remaining columns breaking ties.
     """
     stays = readable_stays(hospitalisation)
     known = patients.select(F.col("id_patient").alias("Id_patient"), "code_postal",
@@ -143,7 +146,8 @@ def hospitalisation_events(hospitalisation: DataFrame, patients: DataFrame, adhe
         "Id_hospitalisation", "_known", "Code_diagnostic", "_date", "code_postal", "_mut",
         parse_int("Jour_Hospitalisation").alias("_days"),
     )
-    rows = _numbered(rows, ["Id_hospitalisation", "_mut"], HOSPITALISATION, numbered, ordered=False)
+    order = ["Id_hospitalisation", "_mut", "_date", "Code_diagnostic", "_known", "code_postal", "_days"]
+    rows = _numbered(rows, order, HOSPITALISATION, numbered)
     return conform(
         rows, HOSPITALISATION,
         id_evenement="_id",
@@ -208,7 +212,7 @@ def death_events(deces: DataFrame, patients: DataFrame, locations: DataFrame,
     codes = locations.select(F.col("code_lieu").alias("code_lieu_deces"), F.col("code_lieu").alias("_place"))
     placed = linked.join(codes, "code_lieu_deces", "left")
     order = ["_date", "nom", "prenom", "date_naissance", "date_deces", "code_lieu_deces", "sexe", "id_patient"]
-    rows = _numbered(placed, order, DECES, numbered, ordered=True)
+    rows = _numbered(placed, order, DECES, numbered)
     return conform(
         rows, DECES,
         id_evenement="_id",
@@ -223,10 +227,11 @@ def satisfaction_events(survey_clean: DataFrame, numbered: bool = True) -> DataF
     """One event per distinct cleaned survey row with an overall score.
 
     The score is rounded half away from zero to 2 decimals; the event has no
-    date, place or other key.  Ids are gapless from 4,000,000,001.
+    date, place or other key.  Ids are gapless from 4,000,000,001 and follow
+    the survey's columns from first to last.
     """
     rows = survey_clean.distinct().where(F.col("score_all_rea_ajust").isNotNull())
-    rows = _numbered(rows, rows.columns, SATISFACTION, numbered, ordered=False)
+    rows = _numbered(rows, rows.columns, SATISFACTION, numbered)
     return conform(
         rows, SATISFACTION,
         id_evenement="_id",

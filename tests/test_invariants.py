@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from hexagone import jobs
@@ -35,18 +36,21 @@ def test_event_ids_are_unique_and_gapless(spark, odd_dir):
             assert (stats.lo, stats.hi) == (ID_BASE[kind] + 1, ID_BASE[kind] + stats.n)
 
 
-def test_death_ids_do_not_depend_on_partitioning(spark, small_dir):
-    def ids(partitions):
-        previous = spark.conf.get("spark.sql.shuffle.partitions")
-        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+@pytest.mark.parametrize("kind", [HOSPITALISATION, DECES, SATISFACTION])
+def test_event_ids_do_not_depend_on_partitioning(spark, small_dir, kind):
+    def events(partitions):
+        settings = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"}
+        previous = {name: spark.conf.get(name) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         try:
-            rows = jobs.warehouse(spark, small_dir).events(DECES).select(
-                "id_evenement", "id_temps", "id_patient", "code_lieu").collect()
+            rows = jobs.warehouse(spark, small_dir).events(kind).collect()
         finally:
-            spark.conf.set("spark.sql.shuffle.partitions", previous)
-        return sorted(map(tuple, rows), key=str)
+            for name, value in previous.items():
+                spark.conf.set(name, value)
+        return sorted(rows, key=lambda row: row.id_evenement)
 
-    assert ids(3) == ids(11)
+    assert events(3) == events(11)
 
 
 def test_reports_on_the_stored_star_equal_the_lazy_ones(spark, small_dir, scratch):
