@@ -155,15 +155,18 @@ def death_linkage_by_year(deces, patients) -> DataFrame:
 
 
 def patient_version_conflicts(patient: DataFrame) -> DataFrame:
-    """Patient ids held in more than one snapshot row, with what differs."""
-    everything = F.struct(*[F.col(c) for c in patient.columns])
-    out = patient.groupBy(F.col("Id_patient").alias("id_patient")).agg(
-        F.count(F.lit(1)).alias("lignes"),
-        F.count_distinct(everything).alias("versions"),
+    """Patient ids held in more than one snapshot row, with what differs.
+
+    Equal rows are counted first, so only the town is left to count as distinct.
+    """
+    versions = patient.groupBy(*patient.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    out = versions.groupBy(F.col("Id_patient").alias("id_patient")).agg(
+        F.sum("_rows").alias("lignes"),
+        F.count(F.lit(1)).alias("versions"),
         F.count_distinct("Ville").alias("villes"),
         F.max("Date_maj").alias("derniere_maj"),
     )
-    return out.where(F.col("lignes") > 1).orderBy("id_patient")
+    return out.where(F.col("lignes") > 1)
 
 
 def late_consultation_corrections(consultations: DataFrame, delay_days: int = 30) -> DataFrame:

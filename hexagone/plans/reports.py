@@ -212,7 +212,7 @@ def death_intensity(w, year: int = DEFAULT_DEATH_YEAR) -> DataFrame:
     spark = w.spark
     regions = spark.createDataFrame([(r,) for r in REGIONS], "region string")
     counts = deaths_by_region(w, year)
-    joined = F.broadcast(regions).join(counts, "region", "left")
+    joined = regions.join(counts, "region", "left")
     everything = Window.partitionBy()
     lo = F.min("nombre_deces").over(everything)
     hi = F.max("nombre_deces").over(everything)
