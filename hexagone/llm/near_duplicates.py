@@ -8,7 +8,9 @@
    many documents hold thus build no long lists.
 3. Each list is tied to its smallest node, the pivot, not paired within itself.
    The smallest values of both sketches together estimate the similarity, and
-   pairs clearly below are dropped; the full sets decide the rest.
+   pairs clearly below are dropped; the full sets decide the rest.  Members that
+   a pivot drops get further pivots, each the smallest left in the list, until
+   none has another member to meet.
 4. Members that fail to reach a common pivot may still reach each other.  Their
    sets are known by their differences to the pivot's, so members are compared in
    bounded blocks, and only links that join separate groups are kept.
@@ -33,6 +35,13 @@ LEAST_ESTIMATE = 0.3
 """Estimated similarity to a pivot below which a member is dropped; far enough below any threshold in use
 that two similar nodes never lose each other by an unlucky sketch."""
 
+SETTLED = 0.75
+"""Estimated similarity to a pivot from which a member is done with the list: by the triangle inequality, whatever
+is similar to that member is then well above ``LEAST_ESTIMATE`` to the pivot too, and meets it there."""
+
+ALIKE = 0.5
+"""Estimated similarity from which a member that its pivot keeps stays in the list for one that the pivot drops."""
+
 BLOCK = 1024
 
 
@@ -69,7 +78,7 @@ def _sketches(documents: DataFrame, shingle: int) -> DataFrame:
 
 
 def _propose(nodes: DataFrame) -> DataFrame:
-    """(pivot, node): each node with the smallest node of every inverted list that it is in."""
+    """(value, pivot, node): each node with the smallest node of every inverted list that it is in."""
     # Hash joins on the complement of a value deal both sides anew, so Spark can split a frequent value.
     values = nodes.select("node", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select(
@@ -83,17 +92,85 @@ def _propose(nodes: DataFrame) -> DataFrame:
     pivots = lists.groupBy("value").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where(
         "pivot < last").select(F.bitwise_not("value").alias("key"), "pivot")
     return lists.select("node", F.bitwise_not("value").alias("key")).join(pivots, "key").where(
-        "node != pivot").select("pivot", "node").distinct()
+        "node != pivot").select(F.bitwise_not("key").alias("value"), "pivot", "node")
 
 
 def _estimate(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Keep the pairs whose united sketches look similar enough to be worth comparing."""
+    """The pairs whose united sketches look similar enough to be worth comparing, and how similar."""
     sketches = nodes.select("node", "sketch")
     both = pairs.join(sketches, "node").join(
         sketches.select(F.col("node").alias("pivot"), F.col("sketch").alias("other")), "pivot")
     union = F.slice(F.array_sort(F.array_union("sketch", "other")), 1, SKETCH)
     shared = F.array_intersect(F.array_intersect("sketch", "other"), union)
-    return both.where(F.size(shared) >= LEAST_ESTIMATE * F.size(union)).select("pivot", "node")
+    return both.select("pivot", "node", (F.size(shared) / F.size(union)).alias("estimate")).where(
+        F.col("estimate") >= LEAST_ESTIMATE)
+
+
+def further_pivots(members: pa.Table) -> pa.Table:
+    """(pivot, node) among a list's members (node, sketch, dropped): the smallest member left is the next pivot.
+
+    Members not ``dropped`` have met each other at an earlier pivot.
+    """
+    names = np.array(members["node"].to_pylist(), object)
+    order = np.argsort(names)
+    names, none = names[order], np.iinfo(np.int64).max
+    sketches = np.full((len(names), SKETCH), none)
+    for row, at in enumerate(order.tolist()):
+        values = members["sketch"][at].values.to_numpy()
+        sketches[row, : len(values)] = values
+    # Up to its largest value a full sketch holds all of its set's hashes; a shorter one is the whole set.
+    reach = np.minimum(sketches[:, -1], none - 1)
+
+    def estimate(one: int, many: np.ndarray) -> np.ndarray:
+        own, others = sketches[one], sketches[many]
+        upto = np.minimum(reach[many], reach[one])
+        within = others <= upto[:, None]
+        shared = (within & (own[np.minimum(np.searchsorted(own, others), SKETCH - 1)] == others)).sum(axis=1)
+        return shared / (within.sum(axis=1) + np.searchsorted(own, upto, side="right") - shared)
+
+    def still_open(met: np.ndarray, dropped: np.ndarray) -> np.ndarray:
+        """The dropped members, and those of ``met`` that are like one of them."""
+        if len(met) <= len(dropped):
+            like = np.array([(estimate(x, dropped) >= ALIKE).any() for x in met], bool)
+        else:
+            like = np.zeros(len(met), bool)
+            for x in dropped:
+                like |= estimate(x, met) >= ALIKE
+        return np.sort(np.concatenate([dropped, met[like]]))
+
+    dropped = members["dropped"].to_numpy()[order]
+    left, pivots, nodes = still_open(np.flatnonzero(~dropped), np.flatnonzero(dropped)), [], []
+    while len(left) > 1:
+        pivot, left = left[0], left[1:]
+        close = estimate(pivot, left)
+        near = left[close >= LEAST_ESTIMATE]
+        pivots += [names[pivot]] * len(near)
+        nodes += names[near].tolist()
+        left = still_open(left[(close >= LEAST_ESTIMATE) & (close < SETTLED)], left[close < LEAST_ESTIMATE])
+    return pa.table({"pivot": pa.array(pivots, pa.binary()), "node": pa.array(nodes, pa.binary())})
+
+
+def _propose_rest(listed: DataFrame, estimated: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(pivot, node) among the members of each list of which the first pivot dropped some."""
+    rest = listed.join(estimated, ["pivot", "node"], "left").where(
+        F.coalesce(F.col("estimate") < SETTLED, F.lit(True))).select(
+        "value", "node", F.col("estimate").isNull().alias("dropped"))
+    # Lists of the same members are searched once.
+    lists = rest.groupBy("value").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("node", "dropped")).alias("members"),
+        F.max("dropped").alias("open")).where("n > 1 and open").groupBy("n", "members").agg(F.min("value").alias("value"))
+    open_lists = lists.select("value", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    members = _in_blocks(rest.join(open_lists, "value")).join(nodes.select("node", "sketch"), "node")
+    return members.select("value", "low", "high", "node", "sketch", "dropped").groupBy(
+        "value", "low", "high").applyInArrow(further_pivots, "pivot binary, node binary")
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Each member once for every pair (low, high) of ``blocks`` blocks that holds its own."""
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    return members.withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
+        {"low": F.least("own", "other"), "high": F.greatest("own", "other")})
 
 
 def _full_sets(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, shingle: int) -> DataFrame:
@@ -182,11 +259,7 @@ def _link_rest(compared: DataFrame, similarity: int) -> DataFrame:
     open_pivots = compared.groupBy("pivot").agg(
         F.count("*").alias("members"), F.sum((~F.col("linked")).cast("int")).alias("rest")).where(
         "rest > 0 and members > 1").select("pivot", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    blocks = compared.join(open_pivots, "pivot").withColumn("own", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
-        {"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    return blocks.groupBy("pivot", "low", "high").applyInArrow(run, "a binary, b binary")
+    return _in_blocks(compared.join(open_pivots, "pivot")).groupBy("pivot", "low", "high").applyInArrow(run, "a binary, b binary")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -220,7 +293,9 @@ def group_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, similari
     sketched = _sketches(texts, shingle).checkpoint()
     nodes = sketched.where("node is not null and doc_id is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")).checkpoint()
-    pairs = _estimate(_propose(nodes), nodes).checkpoint()
+    listed = _propose(nodes).checkpoint()
+    estimated = _estimate(listed.select("pivot", "node").distinct(), nodes).checkpoint()
+    pairs = estimated.select("pivot", "node").union(_propose_rest(listed, estimated, nodes)).distinct().checkpoint()
     compared = _compare(pairs, _full_sets(texts, nodes, pairs, shingle), similarity).checkpoint()
     direct = compared.where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
     labels = connected_components(direct.union(_link_rest(compared, similarity)))

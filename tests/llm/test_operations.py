@@ -104,6 +104,16 @@ def test_near_duplicates_against_brute_force(documents, texts, empty):
     assert near_duplicates.group_near_duplicates(empty).count() == 0
 
 
+def test_near_copies_made_of_common_passages_are_linked(spark):
+    pick = random.Random(5)
+    passages = [prose(1000 + i, 60, i + 1) for i in range(60)]
+    rows = [[w for p in pick.sample(passages, pick.randint(3, 8)) for w in p] for _ in range(600)]
+    copies = [[*r[:90], "changed", *r[91:]] for r in rows[:60]]
+    table = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows + copies)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(table, 3, 85).collect()}
+    assert [i for i in range(60) if found[i] != found[600 + i]] == []
+
+
 def test_members_that_miss_the_pivot_are_linked_to_each_other():
     pivot = set(range(100))
     members = [pivot - set(range(10)), pivot - set(range(12)) | {200}, pivot - set(range(50, 60)) | {201}]
