@@ -231,3 +231,25 @@ def test_license_notices(spark, empty):
     found = licenses.scan_licenses(rows).collect()
     assert [(r.doc_id, r.license, r.start, r.end) for r in sorted(found)] == [(1, "MIT", 4, 35), (2, "CC-BY-NC-4.0", 0, 28)]
     assert licenses.scan_licenses(empty).count() == 0
+
+
+@pytest.mark.parametrize("text, license", [
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+     "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+     "later version.", "GPL-3.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+    ("This work is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+    ("This work is licensed under the GNU Affero General Public License, version 1.", None),
+    ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"), ("Licensed under CC BY-SA 3.0.", None),
+    (licenses.NOTICES["BSD-2-Clause"][1].replace("1.", "*").replace("2.", "*"), "BSD-2-Clause"),
+    (licenses.NOTICES["BSD-3-Clause"][2].replace("1.", "*").replace("2.", "*"), "BSD-3-Clause")])
+def test_licences_with_similar_wording(spark, text, license):
+    rows = spark.createDataFrame([(1, f"Some words before. {text} And some after.")], "doc_id long, text string")
+    assert [r.license for r in licenses.scan_licenses(rows).collect()] == [license] * (license is not None)
+
+
+def test_every_notice_is_found_as_its_own_licence(spark):
+    notices = [(name, text) for name, texts in licenses.NOTICES.items() for text in texts]
+    rows = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(notices)], "doc_id long, text string")
+    found = {r.doc_id: r.license for r in licenses.scan_licenses(rows).collect()}
+    assert found == {i: name for i, (name, _) in enumerate(notices)}
