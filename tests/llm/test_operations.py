@@ -198,6 +198,19 @@ def test_personal_data_positions(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_ordinary_numbers_are_no_personal_data(spark):
+    # Addresses, phone numbers and tokens are made up for the test.
+    pick = random.Random(3)
+    token = lambda: "".join(pick.choice("abcdefXYZ0123456789") for _ in range(24))
+    people = [f"call +1 (555) 01{i % 10}-{1000 + i} or write to anna{i}@example.org token = {token()} "
+              f"unquestionablywordlike{'abcdefghij'[i % 10]}" for i in range(400)]
+    ordinary = "In 2019-2020 and on 2024-01-15 10:30 see annual-report-2024-final and 978-3-16-148410-0 now."
+    rows = spark.createDataFrame([*enumerate(people), (1000, ordinary)], "doc_id long, text string")
+    found = {r.doc_id: r.added for r in personal_data.find_personal_data(rows).collect()}
+    assert [ordinary[s.start : s.end] for s in found[1000]] == []
+    assert sum(any(s.kind == "secret" for s in found[i]) for i in range(400)) > 390
+
+
 def test_shard_table_is_even_and_stable(documents, empty):
     shards = [f"s{i}" for i in range(10)]
     table = sharding.fill_table(shards, 1009)
