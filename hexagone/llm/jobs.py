@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hexagone.llm import decontamination, licenses, near_duplicates, packing, personal_data, quality, repeated_lines
-from hexagone.llm import repeated_passages, sharding, token_counts
+from hexagone.llm import decontamination, divergence, licenses, near_duplicates, packing, page_text, personal_data, quality
+from hexagone.llm import repeated_lines, repeated_passages, resampling, sharding, token_counts
 from hexagone.sources.storage import new_run_folder
 from hexagone.sources.tables import SourceTables
 
@@ -85,3 +85,18 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents with only the earliest of equal and nearly equal lines."""
     return repeated_lines.remove_repeated_lines(_documents(spark, source_dir))
+
+
+def source_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per language and source: how far the other sources' words differ, and the words it favours most."""
+    return divergence.audit_sources(_documents(spark, source_dir))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_text(SourceTables(spark, source_dir).table("pages"))
+
+
+def documents_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and its rank if it is among the tenth drawn."""
+    return resampling.draw_like_target(_documents(spark, source_dir), SourceTables(spark, source_dir).table("benchmark"))
