@@ -11,6 +11,7 @@ off half-way is written anew.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -24,6 +25,9 @@ from hexagone.llm.hashing import slices
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 """How the byte-level vocabularies split a text before merging."""
 
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{500,}")
+"""White space too long for the split pattern, which would overflow its stack on it."""
+
 KEYS = ["source", "lang", "tokenizer"]
 ROWS_DDL = "doc_id long, source string, lang string, tokenizer string, docs long, tokens long"
 
@@ -36,6 +40,22 @@ def byte_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(Path(path).stem, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def text_tokens(encoding: tiktoken.Encoding, text: str) -> int:
+    """The number of tokens of a text.
+
+    The split pattern takes white space before a word as one piece, up to its last character,
+    which begins the word's piece.  Very long white space is cut out by that same
+    rule and goes past the pattern, so the count is that of the whole text.
+    """
+    n = at = 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        n += len(encoding.encode_ordinary(text[at : space.start()]))
+        n += len(encoding._encode_single_piece(text[space.start() : end]))
+        at = end
+    return n + len(encoding.encode_ordinary(text[at:]))
+
+
 def count_tokens(documents: DataFrame, vocabularies: dict[str, str]) -> DataFrame:
     """One row (docs = 1) per document and tokenizer; NULL text has no tokens.
 
@@ -47,8 +67,8 @@ def count_tokens(documents: DataFrame, vocabularies: dict[str, str]) -> DataFram
             for part in slices(batch, "text"):
                 texts = [x or "" for x in part["text"].to_pylist()]
                 for name, path in vocabularies.items():
-                    encode = byte_tokenizer(path).encode_ordinary
-                    n = [len(encode(x)) for x in texts]
+                    encoding = byte_tokenizer(path)
+                    n = [text_tokens(encoding, x) for x in texts]
                     yield pa.RecordBatch.from_arrays(
                         [part["doc_id"], part["source"], part["lang"], pa.array([name] * len(n), pa.string()),
                          pa.array([1] * len(n), pa.int64()), pa.array(n, pa.int64())],

@@ -36,6 +36,7 @@ def texts():
     base[26] = "\n".join([" ".join(prose(1, 9)), " ".join(prose(2, 9)), " ".join(prose(1, 9)), "x", "x"])
     base[27] = " ".join(prose(2, 9)[:4] + ["other"] + prose(2, 9)[5:])
     base[28] = " ".join(prose(28, 60_000))
+    base[29] = "Well! ! and!so !!on, <|endoftext|> x İstanbul ǅ \u0301a 日本 it's don't 42a"
     return base
 
 
@@ -230,12 +231,23 @@ def test_token_ledger(spark, documents, scratch):
     assert totals()[0] is None
     assert ledger.commit("first", documents) and not ledger.commit("first", documents)
     docs, tokens = totals()
-    assert docs == 30
+    assert docs == 31
     encode = token_counts.byte_tokenizer(path).encode_ordinary
     new = documents.where("doc_id = 1").withColumn("text", F.lit("one two"))
     assert ledger.commit("second", new, documents.where("doc_id = 2"))
     text = {r.doc_id: r.text for r in documents.where("doc_id in (1, 2)").collect()}
-    assert tuple(totals()) == (29, tokens - len(encode(text[1])) - len(encode(text[2])) + len(encode("one two")))
+    assert tuple(totals()) == (30, tokens - len(encode(text[1])) - len(encode(text[2])) + len(encode("one two")))
+
+
+def test_long_white_space_counts_as_short_does(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoding = token_counts.byte_tokenizer(path)
+    spaces = [" " * 7, " \n\t" * 3, "\u3000\xa0  ", "\r\n" * 4, " " * 6 + "\t"]
+    texts = [before + space + after for space in spaces for before in ("", "a", "1 .") for after in ("", "b", "2", "'s", "é")]
+    whole = [len(encoding.encode_ordinary(x)) for x in texts]
+    monkeypatch.setattr(token_counts, "LONG_SPACE", re.compile(token_counts.LONG_SPACE.pattern.replace("500", "3")))
+    assert [token_counts.text_tokens(encoding, x) for x in texts] == whole
+    assert token_counts.text_tokens(encoding, "a" + " " * 1_000_000 + "b") > 2
 
 
 def test_license_notices(spark, empty):
