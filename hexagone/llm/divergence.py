@@ -121,10 +121,18 @@ def term_totals(texts: DataFrame) -> DataFrame:
                     totals = _Totals()
         yield from totals.rows()
 
-    return texts.mapInArrow(total, _TOTALS_DDL).groupBy("lang", "source", "term").agg(
+    # Dealt by term, the totals of one term lie together for all later steps, whatever its sources.
+    return texts.mapInArrow(total, _TOTALS_DDL).repartition("lang", "term").groupBy("lang", "source", "term").agg(
         F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
+def kept_terms(totals: DataFrame, fewest_documents: int) -> DataFrame:
+    """(lang, source, term, n, lang_n) of the terms that enough of a language's documents hold."""
+    term = Window.partitionBy("lang", "term")
+    return totals.select("lang", "source", "term", "n", F.sum("n").over(term).alias("lang_n"),
+                         F.sum("docs").over(term).alias("docs")).where(F.col("docs") >= fewest_documents).drop("docs")
+
+
 def _share(n: str, total: str) -> Column:
     """A term's smoothed share in whole billionths, one at least; NULL where the language keeps no terms."""
     return F.expr(f"if(kept_terms = 0, null, 1 + (cast({SHARE_UNIT} as decimal(10, 0)) * cast({n} + {SMOOTHING} as "
@@ -170,10 +178,7 @@ def audit_sources(documents: DataFrame, fewest_documents: int = FEWEST_DOCUMENTS
     pairs; without documents the result is empty.
     """
     rows = documents.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    totals = _stored(term_totals(distinct_texts(rows)))
-    kept = totals.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(
-        F.col("docs") >= fewest_documents).drop("docs")
-    counts = _stored(totals.join(kept, ["lang", "term"]).drop("docs"))
+    counts = _stored(kept_terms(term_totals(distinct_texts(rows)), fewest_documents))
 
     terms = counts.select("lang", "term", "lang_n").distinct()
     langs = terms.groupBy("lang").agg(F.count("*").alias("kept_terms"), F.sum("lang_n").alias("lang_total"))
