@@ -2,8 +2,9 @@
 
 The job reads the source tables under SOURCE_DIR.  With ``--output`` the result
 is written there as Parquet (the folder must not exist yet); otherwise the
-first rows are printed.  Session settings come from the environment or
-``spark-submit``; nothing is changed here.
+first rows are printed.  Dashboard reports take ``--period``, ``--region`` and ``--year``,
+and with ``--star FOLDER`` read the star stored there, which the first run builds.
+Session settings come from the environment or ``spark-submit``; nothing is changed here.
 """
 
 import argparse
@@ -28,6 +29,10 @@ def main(argv=None):
     parser.add_argument("source_dir", nargs="?", help="folder holding <table>.parquet for each source table")
     parser.add_argument("--output", help="write the result here as Parquet instead of printing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
+    parser.add_argument("--star", help="folder of the stored star that dashboard reports read and a refresh publishes to")
+    parser.add_argument("--period", nargs=2, metavar=("FROM", "TO"), help="first and last day of a report, as yyyy-mm-dd")
+    parser.add_argument("--region", help="region of a report")
+    parser.add_argument("--year", type=int, help="year of a death report")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -37,8 +42,13 @@ def main(argv=None):
         return 0
     if args.query not in job_names() or not args.source_dir:
         parser.error(f"give a job name (one of --list) and a source folder, not {args.query!r}")
+    job = getattr(jobs, args.query)
+    chosen = {name: getattr(args, name) for name in ("star", "period", "region", "year") if getattr(args, name) is not None}
+    unknown = chosen.keys() - inspect.signature(job).parameters.keys()
+    if unknown:
+        parser.error(f"{args.query} takes no --{' or --'.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"hexagone {args.query}").getOrCreate()
-    result = getattr(jobs, args.query)(spark, args.source_dir)
+    result = job(spark, args.source_dir, **chosen)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -9,15 +9,17 @@ plan functions take those as arguments.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hexagone.plans import analytics, catalog, quality, refresh, reports
+from hexagone.geography import ALL_REGIONS
+from hexagone.plans import analytics, catalog, cleaning, cube, dashboard, dimensions, history, incremental, insurers
+from hexagone.plans import prescriptions, quality, refresh, reports, stays
 from hexagone.plans.cleaning import clean_staff_registry as _clean_registry
 from hexagone.plans.cleaning import clean_survey as _clean_survey
 from hexagone.plans.events import CONSULTATION, DECES, HOSPITALISATION, SATISFACTION, link_deaths
-from hexagone.plans.reports import ILE_DE_FRANCE
-from hexagone.plans.refresh import staged_tables
-from hexagone.plans.warehouse import DIMENSIONS, Warehouse
-from hexagone.sources import export, landing
+from hexagone.plans.reports import DEFAULT_DEATH_YEAR, DEFAULT_PERIOD, ILE_DE_FRANCE
+from hexagone.plans.warehouse import DIMENSIONS, FACT, StoredWarehouse, Warehouse
+from hexagone.sources import export, landing, undeclared
 from hexagone.sources.lake import Lake
 from hexagone.sources.storage import new_run_folder
 from hexagone.streaming import consultations as stream_consultations
@@ -30,6 +32,20 @@ def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse(SourceTables(spark, source_dir))
 
 
+def _star(spark: SparkSession, source_dir: str, folder: str | None) -> Warehouse | StoredWarehouse:
+    """The star that dashboard reports read: the one stored in ``folder``, or, without a folder, the sources' own.
+
+    A folder that holds no star yet gets one first.
+    """
+    if folder is None:
+        return warehouse(spark, source_dir)
+    lake = Lake(spark, folder)
+    paths = lake.current_paths()
+    if paths.keys() >= {FACT, *DIMENSIONS}:
+        return StoredWarehouse(spark, paths)
+    return refresh.store_star(warehouse(spark, source_dir), lake)
+
+
 # dimensions and events ---------------------------------------------------------------------------
 def patient_dimension(spark, source_dir) -> DataFrame:
     """Patient dimension: the current row of each patient id, birth date parsed."""
@@ -82,6 +98,23 @@ def health_event_fact(spark, source_dir) -> DataFrame:
     return refresh.store_fact(warehouse(spark, source_dir), lake)
 
 
+def insurer_dimension(spark, source_dir) -> DataFrame:
+    """Insurer dimension: the register's distinct rows with an id."""
+    return dimensions.dim_insurer(SourceTables(spark, source_dir).mutuelle)
+
+
+def refresh_insurer_register(spark, source_dir) -> DataFrame:
+    """Rebuild and publish the insurer dimension unless it is in conflict; rows and events per insurer."""
+    lake = Lake(spark, new_run_folder(spark, "insurers"))
+    return insurers.refresh_insurers(SourceTables(spark, source_dir).mutuelle,
+                                     warehouse(spark, source_dir).fact_without_ids, lake)
+
+
+def patient_history(spark, source_dir) -> DataFrame:
+    """Every version of each patient with the time during which it was valid."""
+    return history.patient_history(SourceTables(spark, source_dir).patient)
+
+
 def link_deaths_to_patients(spark, source_dir) -> DataFrame:
     """Death-register lines paired with patients of the same normalized identity."""
     w = warehouse(spark, source_dir)
@@ -94,40 +127,50 @@ def clean_survey(spark, source_dir) -> DataFrame:
     return _clean_survey(SourceTables(spark, source_dir).recueil)
 
 
+def clean_lexicon(spark, source_dir) -> DataFrame:
+    """The survey's data dictionary with full-width characters folded."""
+    return cleaning.clean_lexicon(SourceTables(spark, source_dir).lexique)
+
+
+def labelled_survey_scores(spark, source_dir) -> DataFrame:
+    """One row per survey line and criterion, labelled from the data dictionary."""
+    return cleaning.labelled_scores(clean_survey(spark, source_dir), clean_lexicon(spark, source_dir))
+
+
 def clean_staff_registry(spark, source_dir) -> DataFrame:
     """Public staff registry folded to ASCII so its ids and names join."""
     return _clean_registry(SourceTables(spark, source_dir).professionnel_sante)
 
 
 # dashboard reports -------------------------------------------------------------------------------
-def total_hospitalisations(spark, source_dir) -> DataFrame:
+def total_hospitalisations(spark, source_dir, star=None, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
     """Headline: stays in 2019-2020, all regions."""
-    return reports.total_hospitalisations(warehouse(spark, source_dir))
+    return reports.total_hospitalisations(_star(spark, source_dir, star), period, region)
 
 
-def total_deaths(spark, source_dir) -> DataFrame:
+def total_deaths(spark, source_dir, star=None, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
     """Headline: deaths in 2019-2020, all regions."""
-    return reports.total_deaths(warehouse(spark, source_dir))
+    return reports.total_deaths(_star(spark, source_dir, star), period, region)
 
 
-def mean_satisfaction(spark, source_dir) -> DataFrame:
+def mean_satisfaction(spark, source_dir, star=None) -> DataFrame:
     """Plain mean of the satisfaction score over all survey events."""
-    return reports.mean_satisfaction(warehouse(spark, source_dir))
+    return reports.mean_satisfaction(_star(spark, source_dir, star))
 
 
-def facility_count(spark, source_dir) -> DataFrame:
+def facility_count(spark, source_dir, star=None) -> DataFrame:
     """Number of facility sites in the facility dimension."""
-    return reports.facility_count(warehouse(spark, source_dir))
+    return reports.facility_count(_star(spark, source_dir, star))
 
 
-def daily_hospitalisations(spark, source_dir) -> DataFrame:
+def daily_hospitalisations(spark, source_dir, star=None, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
     """Stays per calendar day in 2019-2020, in date order."""
-    return reports.daily_hospitalisations(warehouse(spark, source_dir))
+    return reports.daily_hospitalisations(_star(spark, source_dir, star), period, region)
 
 
-def hospitalisation_summary(spark, source_dir) -> DataFrame:
+def hospitalisation_summary(spark, source_dir, star=None, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
     """Stays, mean length of stay and distinct patients in 2019-2020."""
-    return reports.hospitalisation_summary(warehouse(spark, source_dir))
+    return reports.hospitalisation_summary(_star(spark, source_dir, star), period, region)
 
 
 def regional_hospitalisation_summary(spark, source_dir) -> DataFrame:
@@ -135,29 +178,29 @@ def regional_hospitalisation_summary(spark, source_dir) -> DataFrame:
     return reports.hospitalisation_summary(warehouse(spark, source_dir), region=ILE_DE_FRANCE)
 
 
-def hospitalisations_by_sex(spark, source_dir) -> DataFrame:
+def hospitalisations_by_sex(spark, source_dir, star=None, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
     """Stays of known patients per recorded sex, 2019-2020."""
-    return reports.hospitalisations_by_sex(warehouse(spark, source_dir))
+    return reports.hospitalisations_by_sex(_star(spark, source_dir, star), period, region)
 
 
-def hospitalisations_by_age(spark, source_dir) -> DataFrame:
+def hospitalisations_by_age(spark, source_dir, star=None, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
     """Stays of known patients per age band, 2019-2020, in band order."""
-    return reports.hospitalisations_by_age(warehouse(spark, source_dir))
+    return reports.hospitalisations_by_age(_star(spark, source_dir, star), period, region)
 
 
-def hospitalisations_by_category(spark, source_dir) -> DataFrame:
+def hospitalisations_by_category(spark, source_dir, star=None, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
     """Top 20 diagnosis categories of stays, 2019-2020, with distinct patients."""
-    return reports.hospitalisations_by_category(warehouse(spark, source_dir))
+    return reports.hospitalisations_by_category(_star(spark, source_dir, star), period, region)
 
 
-def consultations_by_category(spark, source_dir) -> DataFrame:
+def consultations_by_category(spark, source_dir, star=None, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
     """Top 15 diagnosis categories of consultations, 2019-2020, with distinct patients."""
-    return reports.consultations_by_category(warehouse(spark, source_dir))
+    return reports.consultations_by_category(_star(spark, source_dir, star), period, region)
 
 
-def consultations_by_insurer(spark, source_dir) -> DataFrame:
+def consultations_by_insurer(spark, source_dir, star=None, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
     """Consultations, patients, prescription lines and mean length per insurer, 2019-2020."""
-    return reports.consultations_by_insurer(warehouse(spark, source_dir))
+    return reports.consultations_by_insurer(_star(spark, source_dir, star), period, region)
 
 
 def consultations_by_specialty(spark, source_dir) -> DataFrame:
@@ -168,14 +211,14 @@ def consultations_by_specialty(spark, source_dir) -> DataFrame:
                                               w.sources.specialites)
 
 
-def deaths_by_region(spark, source_dir) -> DataFrame:
+def deaths_by_region(spark, source_dir, star=None, year=DEFAULT_DEATH_YEAR) -> DataFrame:
     """Deaths at known places per region in 2019."""
-    return reports.deaths_by_region(warehouse(spark, source_dir))
+    return reports.deaths_by_region(_star(spark, source_dir, star), year)
 
 
-def deaths_by_commune(spark, source_dir) -> DataFrame:
+def deaths_by_commune(spark, source_dir, star=None, region=ALL_REGIONS, year=DEFAULT_DEATH_YEAR) -> DataFrame:
     """Top 20 communes by deaths in 2019, namesakes merged."""
-    return reports.deaths_by_commune(warehouse(spark, source_dir))
+    return reports.deaths_by_commune(_star(spark, source_dir, star), region, year)
 
 
 def regional_deaths_by_commune(spark, source_dir) -> DataFrame:
@@ -183,24 +226,40 @@ def regional_deaths_by_commune(spark, source_dir) -> DataFrame:
     return reports.deaths_by_commune(warehouse(spark, source_dir), region=ILE_DE_FRANCE)
 
 
-def satisfaction_stats(spark, source_dir) -> DataFrame:
+def satisfaction_stats(spark, source_dir, star=None) -> DataFrame:
     """Count and rounded mean, minimum, maximum and deviation of survey scores."""
-    return reports.satisfaction_stats(warehouse(spark, source_dir))
+    return reports.satisfaction_stats(_star(spark, source_dir, star))
 
 
-def death_intensity(spark, source_dir) -> DataFrame:
+def death_intensity(spark, source_dir, star=None, year=DEFAULT_DEATH_YEAR) -> DataFrame:
     """The 13 regions shaded into classes 0-5 of their 2019 deaths."""
-    return reports.death_intensity(warehouse(spark, source_dir))
+    return reports.death_intensity(_star(spark, source_dir, star), year)
 
 
-def hospitalisation_sex_shares(spark, source_dir) -> DataFrame:
+def hospitalisation_sex_shares(spark, source_dir, star=None, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
     """Stays per sex with each sex's share of the rows shown."""
-    return reports.hospitalisation_sex_shares(warehouse(spark, source_dir))
+    return reports.hospitalisation_sex_shares(_star(spark, source_dir, star), period, region)
 
 
-def death_commune_shares(spark, source_dir) -> DataFrame:
+def death_commune_shares(spark, source_dir, star=None, year=DEFAULT_DEATH_YEAR) -> DataFrame:
     """Top 20 death communes of 2019 with their share of those twenty."""
-    return reports.death_commune_shares(warehouse(spark, source_dir))
+    return reports.death_commune_shares(_star(spark, source_dir, star), year)
+
+
+def filtered_dashboard_run(spark, source_dir, star=None, period=("2021-01-01", "2022-12-31"), region="Occitanie",
+                           year=2021) -> DataFrame:
+    """Every dashboard report for one period, region and year, read from the stored star."""
+    stored = _star(spark, source_dir, star or new_run_folder(spark, "star"))
+    return dashboard.dashboard_run(stored, period, region, int(year))
+
+
+def health_event_cube(spark, source_dir) -> DataFrame:
+    """Events, patients and days in hospital by year, region and category at every level of detail; stored."""
+    lake, w = Lake(spark, new_run_folder(spark, "cube")), warehouse(spark, source_dir)
+    run = lake.new_run()
+    rows = cube.health_event_cube(w.fact_without_ids, w.calendar_start)
+    lake.publish(run, {cube.CUBE_TABLE: lake.write_version(cube.CUBE_TABLE, rows, run)})
+    return lake.table(cube.CUBE_TABLE)
 
 
 # catalog reports ---------------------------------------------------------------------------------
@@ -362,6 +421,22 @@ def stays_by_facility_and_month(spark, source_dir) -> DataFrame:
                                              facility_dimension(spark, source_dir))
 
 
+def daily_bed_census(spark, source_dir) -> DataFrame:
+    """Occupied beds per facility site and day, 2019-2020."""
+    return stays.daily_bed_census(SourceTables(spark, source_dir).hospitalisation)
+
+
+def anonymous_stay_extract(spark, source_dir) -> DataFrame:
+    """Stays without identities, withheld where fewer than five patients share year, sex and age band."""
+    w = warehouse(spark, source_dir)
+    return stays.anonymous_stays(w.sources.hospitalisation, w.patients("sexe", "age"))
+
+
+def medicines_prescribed_together(spark, source_dir) -> DataFrame:
+    """Per pair of medicines: consultations that have both, and those that have each."""
+    return prescriptions.medicines_together(SourceTables(spark, source_dir).prescription)
+
+
 def death_linkage_by_year(spark, source_dir) -> DataFrame:
     """Register deaths per year and how many link to a patient."""
     w = warehouse(spark, source_dir)
@@ -381,7 +456,8 @@ def late_consultation_corrections(spark, source_dir) -> DataFrame:
 # integrity checks and refresh --------------------------------------------------------------------
 def check_primary_keys(spark, source_dir) -> DataFrame:
     """NULL or repeated primary keys of the seven star tables."""
-    return quality.check_primary_keys(staged_tables(warehouse(spark, source_dir)))
+    lake = Lake(spark, new_run_folder(spark, "warehouse"))
+    return quality.check_primary_keys(refresh.stored_tables(warehouse(spark, source_dir), lake))
 
 
 def check_foreign_keys(spark, source_dir) -> DataFrame:
@@ -393,12 +469,13 @@ def check_foreign_keys(spark, source_dir) -> DataFrame:
 
 def check_not_null(spark, source_dir) -> DataFrame:
     """NULL counts of the required columns of the star."""
-    return quality.check_not_null(staged_tables(warehouse(spark, source_dir)))
+    lake = Lake(spark, new_run_folder(spark, "warehouse"))
+    return quality.check_not_null(refresh.stored_tables(warehouse(spark, source_dir), lake))
 
 
-def refresh_warehouse(spark, source_dir) -> DataFrame:
+def refresh_warehouse(spark, source_dir, star=None) -> DataFrame:
     """Build, stage, check and publish the star; one status row per table."""
-    lake = Lake(spark, new_run_folder(spark, "warehouse"))
+    lake = Lake(spark, star or new_run_folder(spark, "warehouse"))
     return refresh.refresh_warehouse(warehouse(spark, source_dir), lake)
 
 
@@ -418,6 +495,13 @@ def land_file_feeds(spark, source_dir) -> DataFrame:
     return report.to_frame(spark, "source string, rows_read bigint, column_count int")
 
 
+def land_undeclared_feed(spark, source_dir) -> DataFrame:
+    """Land the staff activities, finding each column's type from all its values."""
+    name = "activite_professionnel_sante"
+    lake = Lake(spark, new_run_folder(spark, "lake"))
+    return undeclared.land_undeclared(spark, name, SourceTables(spark, source_dir).table(name), lake)
+
+
 def profile_tables(spark, source_dir) -> DataFrame:
     """Row count, column count and first columns of each source table."""
     return export.profile_tables(spark, SourceTables(spark, source_dir).table, SOURCE_TABLES)
@@ -466,3 +550,13 @@ def streaming_stay_admissions(spark, source_dir) -> DataFrame:
     """Running admissions per day from the stay stream, each stay counted once."""
     lake = Lake(spark, new_run_folder(spark, "stream"))
     return stream_stays.stay_admissions(spark, _arriving(source_dir, "hospitalisation"), lake)
+
+
+def incremental_event_refresh(spark, source_dir, since="2024-01-01") -> DataFrame:
+    """Apply the consultations entered since a day to the stored events of all earlier ones; changes per year."""
+    w = warehouse(spark, source_dir)
+    lake = Lake(spark, new_run_folder(spark, "events"))
+    entered = F.col("Date_maj") >= F.lit(since).cast("timestamp_ntz")
+    for name, rows in (("stock", w.sources.consultation.where(~entered)), ("extrait", w.sources.consultation.where(entered))):
+        incremental.apply_extract(lake, name, rows, w.sources.prescription, w.patients("code_postal"))
+    return incremental.changes_by_year(lake, "extrait")

@@ -17,6 +17,17 @@ def child_count(parent: DataFrame, child: DataFrame, key: str, name: str) -> Dat
     )
 
 
+def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left join of ``rows`` with a table on ``key``, however many rows lack the key.
+
+    A NULL key matches nothing, yet all such rows would meet in one task; they are
+    dealt out by ``spread_by`` instead.
+    """
+    salt = F.when(F.col(key).isNull(), F.xxhash64(spread_by)).otherwise(0)
+    return rows.withColumn("_salt", salt).join(
+        table.withColumn("_salt", F.lit(0).cast("long")), [key, "_salt"], "left").drop("_salt")
+
+
 def greatest_per_key(df: DataFrame, key: str, *value_cols: str) -> DataFrame:
     """One row per key with the greatest value of each column, independently."""
     return df.groupBy(key).agg(*[F.max(c).alias(c) for c in value_cols])

@@ -69,3 +69,20 @@ def clean_lexicon(raw: DataFrame) -> DataFrame:
         fold_fullwidth("name", "name").alias("name"),
         fold_fullwidth("label", "name").alias("label"),
     )
+
+
+def labelled_scores(survey_clean: DataFrame, lexicon_clean: DataFrame) -> DataFrame:
+    """One row per survey line and score, with the label that the data dictionary gives the score's column.
+
+    Of several labels for a column the smallest is taken, so a repeated dictionary line
+    never adds rows.  Lines that are equal once cleaned count once; scores that are
+    missing keep their row.
+    """
+    scores = F.array(*(F.struct(
+        F.lit(c).alias("critere"), F.lit(f"score_{c}_rea_ajust").alias("name"), F.col(f"score_{c}_rea_ajust").alias("score"),
+        F.col(f"nb_rep_score_{c}_rea_ajust").alias("reponses")) for c in ["all", *SURVEY_CRITERIA]))
+    long = survey_clean.distinct().select("finess_geo", "region", "date_evaluation", F.explode(scores).alias("s")).select(
+        "finess_geo", "region", "date_evaluation", "s.*")
+    labels = lexicon_clean.groupBy("name").agg(F.min("label").alias("libelle"))
+    return long.join(labels, "name", "left").select(
+        "finess_geo", "region", "date_evaluation", "critere", "libelle", "score", "reponses")

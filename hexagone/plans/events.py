@@ -18,7 +18,7 @@ from hexagone.functions import (
     parse_iso_date,
     repair_year_date,
 )
-from hexagone.operators import child_count, gapless_ids
+from hexagone.operators import child_count, gapless_ids, lookup
 
 # Column names and types of the fact, in order.
 FACT_SCHEMA = [
@@ -56,8 +56,8 @@ _COUNTERS = [
 ]
 
 
-def conform(df: DataFrame, event_type: str, **values) -> DataFrame:
-    """Project ``df`` onto the fact's 16 columns.
+def conform(df: DataFrame, event_type: str, carry=(), **values) -> DataFrame:
+    """Project ``df`` onto the fact's 16 columns, and those in ``carry`` after them.
 
     ``values`` gives an expression per fact column; counters default to 0 and
     keys and the score to NULL, all cast to the fact's types.
@@ -74,24 +74,25 @@ def conform(df: DataFrame, event_type: str, **values) -> DataFrame:
         else:
             expr = F.lit(None)
         cols.append(expr.cast(dtype).alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *carry)
 
 
 def consultation_events(consultations: DataFrame, prescription: DataFrame, patients: DataFrame,
-                        start=CALENDAR_START, days: int = CALENDAR_DAYS) -> DataFrame:
+                        start=CALENDAR_START, days: int = CALENDAR_DAYS, carry=()) -> DataFrame:
     """One event per current consultation.
 
     Adds the calendar id of its date, the patient's postal code as place, its
     number of prescription lines (0 when none) and its length in minutes.
     The prescription count is aggregated before the join, on the same key the
-    current-version step already shuffled on.
+    current-version step already shuffled on.  ``carry`` names columns of the
+    consultations to keep beside the event's own.
     """
     with_rx = child_count(consultations, prescription.select("Num_consultation"),
                           "Num_consultation", "_rx")
     places = patients.select(F.col("id_patient").alias("Id_patient"), F.col("code_postal").alias("_place"))
-    joined = with_rx.join(places, "Id_patient", "left")
+    joined = lookup(with_rx, places, "Id_patient", "Num_consultation")
     return conform(
-        joined, CONSULTATION,
+        joined, CONSULTATION, carry,
         id_evenement="Num_consultation",
         id_temps=calendar_id("Date", start, days),
         id_patient="Id_patient",
@@ -141,7 +142,7 @@ def hospitalisation_events(hospitalisation: DataFrame, patients: DataFrame, adhe
     known = patients.select(F.col("id_patient").alias("Id_patient"), "code_postal",
                             F.col("id_patient").alias("_known"))
     memberships = adher.select(F.col("Id_patient").alias("_known"), F.col("Id_mut").alias("_mut")).distinct()
-    rows = stays.join(known, "Id_patient", "left").join(memberships, "_known", "left")
+    rows = lookup(lookup(stays, known, "Id_patient", "Id_hospitalisation"), memberships, "_known", "Id_hospitalisation")
     rows = rows.select(
         "Id_hospitalisation", "_known", "Code_diagnostic", "_date", "code_postal", "_mut",
         parse_int("Jour_Hospitalisation").alias("_days"),
@@ -210,7 +211,7 @@ def death_events(deces: DataFrame, patients: DataFrame, locations: DataFrame,
     """
     linked = link_deaths(dated_deaths(deces), patients, keep_unmatched=True)
     codes = locations.select(F.col("code_lieu").alias("code_lieu_deces"), F.col("code_lieu").alias("_place"))
-    placed = linked.join(codes, "code_lieu_deces", "left")
+    placed = lookup(linked, codes, "code_lieu_deces", "nom")
     order = ["_date", "nom", "prenom", "date_naissance", "date_deces", "code_lieu_deces", "sexe", "id_patient"]
     rows = _numbered(placed, order, DECES, numbered)
     return conform(

@@ -11,10 +11,12 @@ A rerun after a stop starts again from the sources in a new staging folder.
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hexagone.functions import calendar_date
 from hexagone.plans import quality
 from hexagone.plans.events import FACT_COLUMNS
-from hexagone.plans.warehouse import DIMENSIONS, FACT, Warehouse
+from hexagone.plans.warehouse import DIMENSIONS, FACT, StoredWarehouse, Warehouse
 from hexagone.sources.lake import Lake
 
 
@@ -66,34 +68,49 @@ def stage_tables(w: Warehouse, lake: Lake, run: str):
     staged, counts = {}, {}
     for name in DIMENSIONS:
         staged[name], counts[name] = lake.write_counted(name, getattr(w, name), run)
-    fact = _StagedWarehouse(w, staged).fact
-    # Each task writes its rows sorted by type and date, so row groups cover
-    # narrow date ranges that Parquet statistics can skip, without a global
-    # sort whose sampling pass would recompute the events.
-    staged[FACT], counts[FACT] = lake.write_counted(
-        FACT, fact, run, partition_by=["type_evenement"],
-        sort_by=["type_evenement", "id_temps", "id_evenement"],
-    )
+    fact = _with_year(_StagedWarehouse(w, staged))
+    staged[FACT], counts[FACT] = lake.write_counted(FACT, fact, run, **FACT_LAYOUT)
     return staged, counts
 
 
+# A report opens only the files of its event type and years.  Each task writes its rows
+# sorted by date, so that row groups can be skipped too, without a global sort
+# whose sampling pass would recompute the events.
+FACT_LAYOUT = {"partition_by": ["type_evenement", "annee"], "sort_by": ["type_evenement", "id_temps", "id_evenement"]}
+
+
+def _with_year(w: Warehouse) -> DataFrame:
+    """The fact with the calendar year of each event, NULL where it has no date.
+
+    Rows are dealt out by type and year before they are written: else every task would
+    write a small file for each of them.  Large years are split over several tasks.
+    """
+    dated = w.fact.withColumn("annee", F.year(calendar_date("id_temps", w.calendar_start)))
+    return dated.hint("rebalance", F.col("type_evenement"), F.col("annee"))
+
+
 def store_fact(w: Warehouse, lake: Lake) -> DataFrame:
-    """Write the fact as a new version partitioned by event type and publish it.
+    """Write the fact as a new version partitioned by event type and year, and publish it.
 
     A rerun publishes a new version that replaces the previous one for
     readers; nothing is appended to an existing version.  Returns the stored
     table.
     """
     run = lake.new_run()
-    path = lake.write_version(FACT, w.fact, run, partition_by=["type_evenement"],
-                              sort_by=["type_evenement", "id_temps", "id_evenement"])
+    path = lake.write_version(FACT, _with_year(w), run, **FACT_LAYOUT)
     lake.publish(run, {FACT: path})
     return lake.table(FACT).select(*FACT_COLUMNS)
 
 
-def staged_tables(w: Warehouse) -> dict:
-    """All eight tables as lazy plans (for checks without publishing)."""
-    tables = {name: getattr(w, name) for name in DIMENSIONS}
-    tables[FACT] = w.fact
-    return tables
+def store_star(w: Warehouse, lake: Lake) -> StoredWarehouse:
+    """Store and publish every table as built, unchecked, for reports to read."""
+    run = lake.new_run()
+    paths, _ = stage_tables(w, lake, run)
+    lake.publish(run, paths)
+    return StoredWarehouse(w.spark, paths, w.calendar_start, w.calendar_days)
+
 
+def stored_tables(w: Warehouse, lake: Lake) -> dict:
+    """All tables of the star, stored once without publishing them, so that checks read what was built."""
+    paths, _ = stage_tables(w, lake, lake.new_run())
+    return {name: w.spark.read.parquet(path) for name, path in paths.items()}

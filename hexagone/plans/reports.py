@@ -34,7 +34,7 @@ DEFAULT_DEATH_YEAR = 2019
 ILE_DE_FRANCE = "Île-de-France"
 
 
-def _id_range(w, period):
+def calendar_range(w, period):
     """Calendar ids covering an inclusive period, clipped to the calendar."""
     start, end = (as_date(p) for p in period)
     lo = (start - w.calendar_start).days + 1
@@ -42,10 +42,17 @@ def _id_range(w, period):
     return max(lo, 1), min(hi, w.calendar_days)
 
 
+def in_period(w, rows: DataFrame, period) -> DataFrame:
+    """Fact rows dated in the period; of a stored fact, only the files of its years are opened."""
+    dated = rows.where(F.col("id_temps").between(*calendar_range(w, period)))
+    if "annee" not in rows.columns:
+        return dated
+    return dated.where(F.col("annee").between(*(as_date(day).year for day in period)))
+
+
 def events_in(w, event_type: str, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
     """Fact rows of one type whose calendar date is in the period and region."""
-    lo, hi = _id_range(w, period)
-    rows = w.fact_of(event_type).where(F.col("id_temps").between(lo, hi))
+    rows = in_period(w, w.fact_of(event_type), period)
     place = in_region("code_lieu", region)
     return rows if place is None else rows.where(place)
 

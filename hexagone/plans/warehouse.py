@@ -152,7 +152,7 @@ class StoredWarehouse:
     """A published star schema read back from Parquet.
 
     ``paths`` maps each table name to its folder.  The fact is partitioned by
-    event type, so ``fact_of`` reads only that type's files.
+    event type and year, so ``fact_of`` reads only that type's files.
     """
 
     def __init__(self, spark, paths: dict, calendar_start=CALENDAR_START, calendar_days: int = CALENDAR_DAYS):

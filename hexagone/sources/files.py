@@ -85,19 +85,6 @@ def read_csv_declared(spark: SparkSession, path: str, schema: StructType, sep: s
     )
 
 
-def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",", keep_text=()) -> DataFrame:
-    """Read a CSV with inferred types, keeping the named columns as text.
-
-    The inferred schema is patched so codes and dates listed in ``keep_text``
-    stay strings, then the file is read with that schema.
-    """
-    inferred = spark.read.option("header", True).option("sep", sep).option("inferSchema", True).csv(path).schema
-    patched = StructType([
-        StructField(f.name, StringType() if f.name in keep_text else f.dataType) for f in inferred.fields
-    ])
-    return spark.read.schema(patched).option("header", True).option("sep", sep).csv(path)
-
-
 def read_feed(spark: SparkSession, path: str, name: str, fmt: str = "parquet", **csv_options) -> DataFrame:
     """Read one feed with its declared schema, from Parquet or CSV."""
     schema = FEED_SCHEMAS[name]

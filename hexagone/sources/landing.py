@@ -10,6 +10,10 @@ from hexagone.sources.files import FEED_SCHEMAS, charset_enabled, read_feed
 from hexagone.sources.lake import Lake
 
 
+SUMMARY_TABLE = "snapshot_summary"
+SUMMARY_SCHEMA = "table_name string, status string, row_count bigint, sample_rows array<string>, error string"
+
+
 @dataclass
 class LoadReport:
     """Per-table outcome of a load, a few sample rows for the log, and why tables failed."""
@@ -36,7 +40,8 @@ def snapshot_tables(spark: SparkSession, read_table, tables, lake: Lake, sample_
     as ``failed`` with a NULL count and the others are still copied.  The
     copies replace the previous ones only through the final publish, so a
     stopped run leaves the previous snapshot readable and a rerun makes a
-    fresh, complete copy.
+    fresh, complete copy.  The report itself, sample rows as JSON included, is
+    stored beside the copies as table ``snapshot_summary``.
     """
     run = lake.new_run()
     report, published = LoadReport(), {}
@@ -53,6 +58,10 @@ def snapshot_tables(spark: SparkSession, read_table, tables, lake: Lake, sample_
         report.samples[name.lower()] = [
             json.loads(r["j"]) for r in sample.select(F.to_json(F.struct("*")).alias("j")).collect()
         ]
+    summary = [(name, status, n, [json.dumps(row, ensure_ascii=False) for row in report.samples.get(name, [])],
+                report.errors.get(name)) for name, status, n in report.rows]
+    published[SUMMARY_TABLE] = lake.write_version(
+        SUMMARY_TABLE, spark.createDataFrame(summary, SUMMARY_SCHEMA).coalesce(1), run)
     lake.publish(run, published)
     return report
 

@@ -24,6 +24,13 @@ FILE_FEEDS = [
 
 SOURCE_TABLES = OPERATIONAL_TABLES + FILE_FEEDS
 
+# Registers and feeds that only single builds read.
+OTHER_TABLES = [
+    "mutuelle",
+    "lexique",
+    "activite_professionnel_sante",
+]
+
 
 class SourceTables:
     """Lazy access to the source tables stored under one folder.
@@ -47,6 +54,6 @@ class SourceTables:
         return self.spark.read.format(self.fmt).load(self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SOURCE_TABLES:
+        if name in SOURCE_TABLES + OTHER_TABLES:
             return self.table(name)
         raise AttributeError(name)

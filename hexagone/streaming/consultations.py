@@ -4,7 +4,7 @@ Consultations arrive as a stream in which a number may be resent unchanged or
 corrected later (another diagnosis, another day).  The stream keeps, as a
 stored table, the version of each consultation number counted so far: its
 version time, day and category.  Each micro-batch takes its newest version
-per number, joins it with that state, and turns every newer version into a
+per number, joins it with the buckets of that state that hold its numbers, and turns every newer version into a
 -1 for the (day, category) it leaves and a +1 for the one it joins; resent
 copies produce nothing.  The moves are summed into the stored counts, and the
 new state and counts are published together under the batch id, so a batch
@@ -12,15 +12,14 @@ replayed after a restart is applied once.  All of it runs as DataFrame
 operations in the JVM.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexagone.functions import code_prefix
 from hexagone.operators import latest_version
+from hexagone.sources.buckets import touched_buckets
 from hexagone.sources.lake import Lake
-from hexagone.streaming.upserts import _already_published, _batch_run, file_stream
+from hexagone.streaming.upserts import _already_published, _batch_run, add_to_stored, file_stream
 
 COUNTS_TABLE = "consultations_par_jour"
 STATE_TABLE = "consultations_comptees"
@@ -65,27 +64,19 @@ def apply_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch of consultation rows into the stored counts (once per batch id)."""
     if _already_published(lake, COUNTS_TABLE, batch_id):
         return
-    spark = batch.sparkSession
-    paths = lake.current_paths()
-    state = spark.read.parquet(paths[STATE_TABLE]) if STATE_TABLE in paths else spark.createDataFrame([], _STATE_SCHEMA)
     newest = counted_versions(batch)
+    touched = touched_buckets(lake, STATE_TABLE, newest, "Num_consultation")
+    stored = touched.stored()
+    state = batch.sparkSession.createDataFrame([], _STATE_SCHEMA) if stored is None else stored
     # Both writes below read the changed versions; keep them for the length of the batch.
     changed = changed_versions(newest, state).persist()
     winners = changed.select(*newest.columns)
-    parts = [count_moves(changed)]
-    if COUNTS_TABLE in paths:
-        parts.append(spark.read.parquet(paths[COUNTS_TABLE]).select(*_CELL, F.col("consultations").alias("delta")))
-    counts = (
-        reduce(DataFrame.unionByName, parts)
-        .groupBy(*_CELL).agg(F.sum("delta").alias("consultations"))
-        .where(F.col("consultations") != 0)
-        .select(*_CELL, F.col("consultations").cast("long"))
-    )
     new_state = state.join(winners.select("Num_consultation"), "Num_consultation", "left_anti").unionByName(winners)
+    counts = add_to_stored(lake, COUNTS_TABLE, count_moves(changed), _CELL, "consultations")
     run = _batch_run(batch_id, lake)
     try:
         lake.publish(run, {
-            STATE_TABLE: lake.write_version(STATE_TABLE, new_state, run),
+            STATE_TABLE: touched.write(new_state, run),
             COUNTS_TABLE: lake.write_version(COUNTS_TABLE, counts, run),
         })
     finally:

@@ -1,8 +1,8 @@
 """Merging extracts into a current table that keeps the latest version per key.
 
-Each micro-batch is merged with the stored current table (latest version per
-key wins) and written as a new version, published through the lake's pointer
-rows under a run name that ends with the stream's and the batch's id.  Merging is idempotent:
+Each micro-batch is merged with the buckets of the stored current table that hold
+its keys (latest version per key wins).  These are written anew and published through the
+lake's pointer rows under a run name that ends with the stream's and the batch's id.  Merging is idempotent:
 a batch replayed after a stop either finds its version already published and
 is skipped, or recomputes the same result.  Arrival order and batch split do
 not matter because the greatest version always wins.
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexagone.operators import latest_version
+from hexagone.sources.buckets import touched_buckets
 from hexagone.sources.lake import Lake
 
 
@@ -46,11 +47,22 @@ def merge_batch(lake: Lake, table: str, batch: DataFrame, batch_id: int, key: st
     """Merge one batch into ``table`` unless this batch id was already merged."""
     if _already_published(lake, table, batch_id):
         return
-    paths = lake.current_paths()
-    current = lake.spark.read.parquet(paths[table]) if table in paths else None
-    merged = merge_latest(current, batch, key, version)
+    touched = touched_buckets(lake, table, batch, key)
     run = _batch_run(batch_id, lake)
-    lake.publish(run, {table: lake.write_version(table, merged, run)})
+    lake.publish(run, {table: touched.write(merge_latest(touched.stored(), batch, key, version), run)})
+
+
+def _arrived(spark: SparkSession, folder: str, file_glob: str | None) -> DataFrame:
+    """The files that are in ``folder`` already."""
+    return (spark.read.option("pathGlobFilter", file_glob) if file_glob else spark.read).parquet(folder)
+
+
+def add_to_stored(lake: Lake, table: str, moves: DataFrame, cell: list[str], measure: str) -> DataFrame:
+    """Stored counts per ``cell`` with ``delta`` of the moves added; cells left with nothing go."""
+    paths = lake.current_paths()
+    if table in paths:
+        moves = moves.unionByName(lake.read([paths[table]]).select(*cell, F.col(measure).alias("delta")))
+    return moves.groupBy(*cell).agg(F.sum("delta").cast("long").alias(measure)).where(F.col(measure) != 0)
 
 
 def file_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -60,11 +72,9 @@ def file_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
     The schema is taken from the files already there, since a stream cannot
     infer it; each new file is read once, in arrival order.
     """
-    batch_reader, reader = spark.read, spark.readStream
+    reader = spark.readStream.schema(_arrived(spark, folder, file_glob).schema)
     if file_glob:
-        batch_reader = batch_reader.option("pathGlobFilter", file_glob)
         reader = reader.option("pathGlobFilter", file_glob)
-    reader = reader.schema(batch_reader.parquet(folder).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -91,4 +101,6 @@ def upsert(spark: SparkSession, folder: str, lake: Lake, table: str, key: str, v
     """Run the upsert stream over everything available and return the current table."""
     query = upsert_stream(spark, folder, lake, table, key, version, file_glob, max_files_per_trigger)
     query.awaitTermination()
+    if not lake.parts(table):  # nothing has arrived yet
+        return spark.createDataFrame([], _arrived(spark, folder, file_glob).schema)
     return lake.table(table)

@@ -7,12 +7,12 @@ import os
 
 import duckdb
 
-from hexagone.sources.tables import SOURCE_TABLES
+from hexagone.sources.tables import OTHER_TABLES, SOURCE_TABLES
 
 
 def duckdb_rows(source_dir, sql):
     con = duckdb.connect()
-    for name in SOURCE_TABLES:
+    for name in SOURCE_TABLES + OTHER_TABLES:
         path = os.path.join(source_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

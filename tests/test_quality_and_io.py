@@ -8,7 +8,7 @@ from hexagone import jobs
 from hexagone.functions import code_prefix, parse_int
 from hexagone.plans import analytics, quality, refresh
 from hexagone.plans.warehouse import FACT
-from hexagone.sources import export, files
+from hexagone.sources import export, files, undeclared
 from hexagone.sources.lake import Lake
 from hexagone.sources.tables import SourceTables
 
@@ -125,7 +125,7 @@ def test_csv_dialects_land_unchanged(spark, small_dir, scratch):
 def test_inferred_csv_keeps_codes_as_text(spark, scratch):
     path = os.path.join(scratch, "codes")
     spark.createDataFrame([("01000", 3)], "code string, n int").write.option("header", True).csv(path)
-    df = files.read_csv_inferred(spark, path, keep_text=("code",))
+    df = undeclared.read_csv_inferred(spark, path, keep_text=("code",))
     assert df.first().code == "01000" and dict(df.dtypes)["n"] == "int"
 
 
