@@ -4,8 +4,11 @@ The search for repeated windows of ``2 * n`` words starts at half that length.
 Of every window, the smallest hash of the ``n``-word windows inside it stands for
 it, so two equal windows always share that hash while only about one hash in
 ``n / 2`` words is compared.  Where a short window repeats across documents, and there
-alone, the windows around it are extended to the full length and compared in turn.
-The doubling ends there: longer windows would cover no further words.
+alone, the stretch of full windows that it stands for is compared as a whole: most
+repeated passages are settled by that.  Only where one short window lies in
+different stretches are the full windows themselves compared, and only those of each
+stretch's earliest document.  The doubling ends there: longer windows would cover no
+further words.
 """
 
 from __future__ import annotations
@@ -16,7 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from hexagone.llm.hashing import WINDOW_BASES, slices, text_bytes, window_hashes, word_bounds, word_hashes
+from hexagone.llm.hashing import WINDOW_BASES, run_hashes, slices, text_bytes, window_hashes, word_bounds, word_hashes
+from hexagone.sources.storage import new_run_folder
 
 WINDOW = 50
 
@@ -55,19 +59,47 @@ def _short_windows(documents: DataFrame, window: int) -> DataFrame:
     return documents.where("doc_id is not null").mapInArrow(run, "doc_id long, short long")
 
 
+def _stretches(words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """Of each run of full windows with one short window: its first window and the one after it, that short, and two hashes."""
+    short, full, second = _row_windows(words, window)
+    if not len(short):
+        return (np.zeros(0, np.int64),) * 5 + (full,)
+    begin = np.flatnonzero(np.concatenate([[True], short[1:] != short[:-1]]))
+    end = np.append(begin[1:], len(short))
+    spans = run_hashes(words, begin, end + window - 1).view(np.int64)
+    return begin, end, short[begin], spans, np.add.reduceat(second, begin), full
+
+
+def _repeated_stretches(documents: DataFrame, window: int) -> DataFrame:
+    """(doc_id, short, a, b): hashes of the stretches around a document's ``repeated`` short windows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                for i, words in _per_document(part):
+                    if part["repeated"][i].is_valid:
+                        _, _, short, a, b, _ = _stretches(words, window)
+                        at = np.flatnonzero(np.isin(short, part["repeated"][i].values.to_numpy()))
+                        at = at[np.unique(a[at], return_index=True)[1]]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([part["doc_id"][i].as_py()] * len(at), pa.int64()), pa.array(short[at]), pa.array(a[at]),
+                             pa.array((b[at] >> 32).astype(np.int32))], ["doc_id", "short", "a", "b"])
+
+    return documents.mapInArrow(run, "doc_id long, short long, a long, b int")
+
+
 def _full_windows(documents: DataFrame, window: int) -> DataFrame:
-    """(doc_id, a, b): hashes of the full windows around a document's ``repeated`` short ones."""
+    """(doc_id, a, b): hashes of the full windows in a document's ``open`` stretches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                repeated = part["repeated"]
                 for i, words in _per_document(part):
-                    if not repeated[i].is_valid:
-                        continue
-                    short, a, b = _row_windows(words, window)
-                    at = np.flatnonzero(np.isin(short, repeated[i].values.to_numpy()))
+                    begin, end, _, spans, _, a = _stretches(words, window)
+                    inside = np.repeat(np.isin(spans, part["open"][i].values.to_numpy()), end - begin)
+                    at = np.flatnonzero(inside)
                     at = at[np.unique(a[at], return_index=True)[1]]
+                    b = _row_windows(words, window)[2]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([part["doc_id"][i].as_py()] * len(at), pa.int64()), pa.array(a[at]),
                          pa.array((b[at] >> 32).astype(np.int32))], ["doc_id", "a", "b"])
@@ -76,7 +108,7 @@ def _full_windows(documents: DataFrame, window: int) -> DataFrame:
 
 
 def _cut(documents: DataFrame, window: int) -> DataFrame:
-    """(doc_id, n_words, n_removed, kept_text) without the words of the windows in ``repeated``."""
+    """(doc_id, n_words, n_removed, kept_text) without the words of the stretches and windows in ``repeated``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,7 +119,9 @@ def _cut(documents: DataFrame, window: int) -> DataFrame:
                 for i, words in _per_document(part):
                     removed = np.zeros(len(words) + 1, np.int64)
                     if part["repeated"][i].is_valid:
-                        hit = np.flatnonzero(np.isin(_row_windows(words, window)[1], part["repeated"][i].values.to_numpy()))
+                        repeated = part["repeated"][i].values.to_numpy()
+                        begin, end, _, spans, _, full = _stretches(words, window)
+                        hit = np.flatnonzero(np.repeat(np.isin(spans, repeated), end - begin) | np.isin(full, repeated))
                         removed[hit] += 1
                         removed[hit + window] -= 1
                     kept = at + np.flatnonzero(np.cumsum(removed[:-1]) == 0)
@@ -102,6 +136,19 @@ def _cut(documents: DataFrame, window: int) -> DataFrame:
     return documents.mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    folder = new_run_folder(rows.sparkSession, "repeated-passages")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _repeats(found: DataFrame, origins: DataFrame) -> DataFrame:
+    """(doc_id, a) of what an earlier document holds too."""
+    keyed = origins.select(F.bitwise_not("a").alias("key"), "b", "origin")
+    return found.select("doc_id", "a", F.bitwise_not("a").alias("key"), "b").join(keyed, ["key", "b"]).where(
+        "doc_id > origin").select("doc_id", "a")
+
+
 def cut_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Remove each word inside a ``window`` of words that also starts in a document with a smaller id.
 
@@ -121,9 +168,19 @@ def cut_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFra
     candidates = short.select("doc_id", "short", F.bitwise_not("short").alias("key")).join(shared, "key").groupBy(
         "doc_id").agg(F.collect_list("short").alias("repeated"))
 
-    full = _full_windows(texts.join(candidates, "doc_id", "left"), window)
-    origins = full.groupBy("a", "b").agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("last")).where(
-        "origin < last").select(F.bitwise_not("a").alias("key"), "b", "origin")
-    repeats = full.select("doc_id", "a", F.bitwise_not("a").alias("key"), "b").join(origins, ["key", "b"]).where(
-        "doc_id > origin").groupBy("doc_id").agg(F.collect_list("a").alias("repeated"))
+    found = _stored(_repeated_stretches(texts.join(candidates, "doc_id"), window))
+    firsts = found.groupBy("a", "b").agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("last"),
+                                         F.any_value("short").alias("short"))
+    firsts = _stored(firsts)
+    covered = _repeats(found, firsts.where("origin < last"))
+
+    # Where stretches around one short window differ, they may still have full windows in common.
+    several = firsts.groupBy("short").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high").select(
+        F.bitwise_not("short").alias("key"))
+    open_stretches = firsts.select(F.col("origin").alias("doc_id"), "a", F.bitwise_not("short").alias("key")).join(
+        several, "key").groupBy("doc_id").agg(F.collect_list("a").alias("open"))
+    windows = _stored(_full_windows(texts.join(open_stretches, "doc_id"), window))
+    origins = windows.groupBy("a", "b").agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("last"))
+    repeats = covered.unionByName(_repeats(windows, origins.where("origin < last"))).groupBy("doc_id").agg(
+        F.collect_list("a").alias("repeated"))
     return _cut(texts.join(repeats, "doc_id", "left"), window)
