@@ -135,8 +135,13 @@ def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 1 << 20) -> Itera
     pa.default_memory_pool().release_unused()
 
 
-def hashes_without_each(words: np.ndarray) -> np.ndarray:
-    """Hash of all words but one, for each word left out; equal to the window hash of what remains."""
-    powers, inverses = _power_pair(WINDOW_BASES[0], len(words))
+def hashes_around(words: np.ndarray, starts: np.ndarray, at: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of runs of words without the word ``at``: in order, and from the word after it round to the one before.
+
+    Each equals the hash that a window of those words would have.
+    """
+    powers, inverses = _power_pair(WINDOW_BASES[0], len(words) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers[: len(words)])])
-    return mix(sums[:-1] + (sums[-1] - sums[1:]) * inverses[1])
+    before = (sums[at] - sums[starts]) * inverses[starts]
+    after = (sums[ends] - sums[at + 1]) * inverses[at + 1]
+    return mix(before + after * powers[at - starts]), mix(after + before * powers[ends - at - 1])

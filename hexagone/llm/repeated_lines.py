@@ -24,7 +24,7 @@ from pyspark.sql.types import BooleanType
 
 from hexagone.sources.storage import shared_root
 from hexagone.llm.hashing import (
-    hashes_without_each, mix, run_hashes, slices, text_bytes, window_hashes, word_bounds, word_hashes,
+    hashes_around, mix, row_of_words, run_hashes, slices, text_bytes, word_bounds, word_hashes,
 )
 
 FEWEST_WORDS = 5
@@ -95,6 +95,19 @@ def _lines(documents: DataFrame, ends: bool) -> DataFrame:
     return documents.mapInArrow(run, f"{PLACE_DDL}, line long, ends array<long>")
 
 
+def _variants(words: np.ndarray, firsts: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word open outside the ``shared`` ends of its line: the line, its key without the word, and with it changed."""
+    sizes = np.diff(firsts)
+    line = row_of_words(firsts)
+    size, at = sizes[line], np.arange(len(words)) - firsts[line]
+    width = _end_widths(sizes)[1][line]
+    outside_first = (at >= width) & (shared[line] & FIRST_END > 0)
+    open_words = np.flatnonzero(outside_first | (at < size - width) & (shared[line] & LAST_END > 0))
+    line, size, at = line[open_words], size[open_words], at[open_words]
+    shorter, around = hashes_around(words, firsts[line], open_words, firsts[line + 1])
+    return line, shorter.view(np.int64), _salted(around, at + 1, size)
+
+
 def _opened(rows: DataFrame, variants: bool) -> DataFrame:
     """(place, kind, key, words) of the lines listed in ``_open``: each whole, or with its variants but no words.
 
@@ -114,16 +127,11 @@ def _opened(rows: DataFrame, variants: bool) -> DataFrame:
                 words, firsts = word_hashes(pa.array(texts, pa.large_string()))
                 keys = [run_hashes(words, firsts[:-1], firsts[1:]).view(np.int64)]
                 kinds, which = [np.full(len(texts), LINE)], [np.arange(len(texts))]
-                for i in range(len(texts) if variants else 0):
-                    line = words[firsts[i] : firsts[i + 1]]
-                    size, at = len(line), np.arange(len(line))
-                    width = _end_widths(np.array([size]))[1][0]
-                    at = at[((at >= width) & bool(shared[i] & FIRST_END)) | ((at < size - width) & bool(shared[i] & LAST_END))]
-                    # From the word after the one left out, round to the one before it.
-                    around = window_hashes(np.concatenate([line, line]), size - 1)[1 : size + 1]
-                    keys += [hashes_without_each(line).view(np.int64)[at], _salted(around[at], at + 1, size)]
-                    kinds.append(np.repeat([SHORTER, CHANGED], len(at)))
-                    which.append(np.full(2 * len(at), i))
+                if variants:
+                    line, shorter, changed = _variants(words, firsts, np.array(shared))
+                    keys += [shorter, changed]
+                    kinds.append(np.repeat([SHORTER, CHANGED], len(line)))
+                    which += [line, line]
                 which = np.concatenate(which)
                 at = pa.array(np.array(row)[which])
                 yield pa.RecordBatch.from_arrays(

@@ -68,7 +68,10 @@ def test_windows_equal_where_words_do():
     words = hashing.word_hashes(pa.array(["a b c a b d"]))[0]
     windows = hashing.window_hashes(words, 2)
     assert windows[0] == windows[3] and len(set(windows.tolist())) == 4
-    assert hashing.hashes_without_each(words)[2] == hashing.window_hashes(np.delete(words, 2), 5)[0]
+    start, at, end = (np.array([x]) for x in (1, 2, 6))
+    without, around = hashing.hashes_around(words, start, at, end)
+    assert without[0] == hashing.window_hashes(words[[1, 3, 4, 5]], 4)[0]
+    assert around[0] == hashing.window_hashes(words[[3, 4, 5, 1]], 4)[0]
     assert hashing.run_hashes(words, np.array([3]), np.array([5]))[0] == windows[0]
 
 
