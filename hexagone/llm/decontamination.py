@@ -15,6 +15,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from hexagone.llm.selection import identified, select_documents
+
 MASKS = ("11011", "1100011")
 """Which words of a run are hashed (1) and which are ignored (0)."""
 
@@ -89,6 +91,5 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without those that hold a benchmark passage."""
-    found = find_benchmark_passages(documents, benchmark).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
+    """The documents without those that hold a benchmark passage, whether they have an id or not."""
+    return select_documents(documents, find_benchmark_passages(identified(documents), benchmark), keep=False)

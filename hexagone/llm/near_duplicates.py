@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from hexagone.sources.storage import shared_root
 from hexagone.llm.hashing import WINDOW_BASES, mix, slices, window_hashes, word_hashes
+from hexagone.llm.selection import identified, select_documents
 
 SHINGLE = 5
 SIMILARITY = 80
@@ -310,7 +311,10 @@ def group_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, similari
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
-    """One document of each group; rows that share an id stay if one of them is kept."""
-    kept = group_near_duplicates(documents, shingle, similarity).where("kept").select(
-        F.col("doc_id").alias("_kept")).distinct()
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    """One document of each group; rows that share an id stay if one of them is kept.
+
+    Documents without an id come after all others, so one stays only where its whole group has none;
+    equal texts without an id then all stay.
+    """
+    grouped = group_near_duplicates(identified(documents), shingle, similarity)
+    return select_documents(documents, grouped.where("kept"), keep=True)

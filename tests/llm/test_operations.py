@@ -191,6 +191,25 @@ def test_benchmark_passages_with_a_changed_word(spark, documents, texts, empty):
     assert decontamination.find_benchmark_passages(empty, items).count() == 0
 
 
+CLASHING = ["_version", "_id", "_of", "_open", "_removed", "_passing", "_kept", "id", "row", "key", "version", "n_words"]
+
+
+def test_stages_take_any_column_names_and_documents_without_ids(spark):
+    """Each filter judges documents without an id one by one and returns the columns it was given."""
+    good, leaked = [" ".join(prose(500 + i, 80)) for i in range(4)], " ".join(prose(600, 80))
+    texts = [(1, good[0]), (None, good[1]), (None, good[2]), (None, "too short"), (None, leaked), (None, good[0] + " end"), (2, None)]
+    table = spark.createDataFrame([(i, t, "en", *["own"] * len(CLASHING)) for i, t in texts],
+                                  ", ".join(["doc_id long, text string, lang string", *(f"`{c}` string" for c in CLASHING)]))
+    items = spark.createDataFrame([(1, " ".join(leaked.split()[20:50]))], "item_id long, text string")
+    left = lambda rows: sorted((r.text or "" for r in rows.collect()))
+    stages = [(quality.keep_good_documents(table), {"too short", None}),
+              (near_duplicates.drop_near_duplicates(table), {good[0] + " end"}),
+              (decontamination.remove_contaminated(table, items), {leaked}), (repeated_lines.drop_repeated_lines(table), set())]
+    for rows, gone in stages:
+        assert rows.columns == table.columns and {r._kept for r in rows.collect()} == {"own"}
+        assert left(rows) == sorted(t or "" for _, t in texts if t not in gone)
+
+
 def test_personal_data_positions(spark, empty):
     text = "é 10.0.0.1.300.1.2.3 a@b.c_d@e.f +1 (555) 010-9999, 4111 1111-1111 1111 and 4111111111111112"
     rows = spark.createDataFrame([(1, text), (2, None), (3, ""), (4, "1" * 50_000 + "@" * 9)], "doc_id long, text string")
