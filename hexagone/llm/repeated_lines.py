@@ -80,16 +80,20 @@ def _lines(documents: DataFrame, ends: bool) -> DataFrame:
                 row, number, start, end = (x[lines[3] > lines[2]] for x in lines)
                 size = end - start
                 near = (size >= FEWEST_WORDS) & ends
-                keys = []
-                for width in _end_widths(size[near]):
+                widths, keys = _end_widths(size[near]), []
+                for width in widths:
                     keys.append(_salted(run_hashes(words, start[near], start[near] + width), width) & -2)
                     keys.append(_salted(run_hashes(words, end[near] - width, end[near]), width) | 1)
-                offsets = np.concatenate([[0], np.cumsum(near * len(keys))]).astype(np.int32)
+                differ = widths[0] != widths[1]  # else the second pair of ends is the first
+                wanted = np.stack([differ | True, differ | True, differ, differ], 1)
+                n_ends = np.zeros(len(size), np.int64)
+                n_ends[near] = wanted.sum(1)
+                offsets = np.concatenate([[0], np.cumsum(n_ends)]).astype(np.int32)
                 at = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].take(at), part["version"].take(at), pa.array(number.astype(np.int32)),
                      pa.array(run_hashes(words, start, end).view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.stack(keys, 1).ravel()))],
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.stack(keys, 1)[wanted]))],
                     [*PLACE, "line", "ends"])
 
     return documents.mapInArrow(run, f"{PLACE_DDL}, line long, ends array<long>")
@@ -166,7 +170,7 @@ def _with_lines(rows: DataFrame, lines: DataFrame, value: str | Column, name: st
 
 def _near_repeats(rows: DataFrame, texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """(line): the distinct lines that an earlier one equals but for one word."""
-    ends = _lines(texts, ends=True).select("line", F.explode(F.array_distinct("ends")).alias("end"))
+    ends = _lines(texts, ends=True).select("line", F.explode("ends").alias("end"))
     met = ends.groupBy("end").agg(F.min("line").alias("low"), F.max("line").alias("high")).where(
         "low < high").select(F.bitwise_not("end").alias("key"))
     side = F.when(F.col("key").bitwiseAND(1) == 1, FIRST_END).otherwise(LAST_END)
@@ -200,7 +204,10 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """
     shared_root(documents.sparkSession)
     kept = [c for c in documents.columns if c != "n_removed"]
-    rows = documents.select(*(F.col(f"`{c}`") for c in kept), F.hash("text").alias("_version"))
+    # Columns that only pass through travel together, so that no name of theirs meets one used here.
+    passing = [c for c in kept if c not in ("doc_id", "text")]
+    rows = documents.select("doc_id", "text", F.hash("text").alias("_version"), F.struct(
+        F.lit(0).alias("n_removed"), *(F.col(f"`{c}`") for c in passing)).alias("_passing"))
     texts = rows.where("doc_id is not null").select(
         F.col("doc_id").cast("long"), F.col("_version").alias("version"), F.col("text").cast("string"))
     places = _lines(texts, ends=False).select("line", F.struct(*PLACE).alias("place"))
@@ -214,7 +221,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
     cut = F.array_join(F.transform(left, lambda n: F.get("_lines", n)), "\n")
     return numbered.withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(cut)).select(
-        *(F.col(f"`{c}`") for c in kept),
+        *(F.col("_passing").getField(c).alias(c) if c in passing else F.col(c) for c in kept),
         F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_removed")).cast("long").alias("n_removed"))
 
 
