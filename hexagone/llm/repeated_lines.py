@@ -204,10 +204,10 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """
     shared_root(documents.sparkSession)
     kept = [c for c in documents.columns if c != "n_removed"]
-    # Columns that only pass through travel together, so that no name of theirs meets one used here.
-    passing = [c for c in kept if c not in ("doc_id", "text")]
-    rows = documents.select("doc_id", "text", F.hash("text").alias("_version"), F.struct(
-        F.lit(0).alias("n_removed"), *(F.col(f"`{c}`") for c in passing)).alias("_passing"))
+    # Columns that only pass through are numbered, so that no name of theirs meets one used here.
+    passing = {c: f"passing_{i}" for i, c in enumerate(kept) if c not in ("doc_id", "text")}
+    rows = documents.select("doc_id", "text", F.hash("text").alias("_version"),
+                            *(F.col(f"`{c}`").alias(name) for c, name in passing.items()))
     texts = rows.where("doc_id is not null").select(
         F.col("doc_id").cast("long"), F.col("_version").alias("version"), F.col("text").cast("string"))
     places = _lines(texts, ends=False).select("line", F.struct(*PLACE).alias("place"))
@@ -221,7 +221,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
     cut = F.array_join(F.transform(left, lambda n: F.get("_lines", n)), "\n")
     return numbered.withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(cut)).select(
-        *(F.col("_passing").getField(c).alias(c) if c in passing else F.col(c) for c in kept),
+        *(F.col(passing.get(c, c)).alias(c) for c in kept),
         F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_removed")).cast("long").alias("n_removed"))
 
 

@@ -17,6 +17,6 @@ def identified(documents: DataFrame, *others: str) -> DataFrame:
 
 def select_documents(documents: DataFrame, found: DataFrame, keep: bool) -> DataFrame:
     """Keep, or else drop, the documents whose ids, as ``identified`` gives them, are in ``found``."""
-    rows = documents.select(F.struct("*").alias("row"), _own_id().alias("id"))
-    ids = found.select(F.col("doc_id").alias("id")).distinct()
-    return rows.join(ids, "id", "left_semi" if keep else "left_anti").select("row.*")
+    key = "_".join(["id", *documents.columns])  # longer than any column's name, so none of them
+    ids = found.select(F.col("doc_id").alias(key)).distinct()
+    return documents.withColumn(key, _own_id()).join(ids, key, "left_semi" if keep else "left_anti").drop(key)
