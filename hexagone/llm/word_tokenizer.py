@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from hexagone.llm.hashing import text_bytes, word_bounds, word_hashes
 
-MOST_WORDS = 4_000_000
+MOST_WORDS = 2_000_000
 """Words a worker keeps; beyond that it starts afresh, which costs time only."""
 
 RUN_RATIO = 4
