@@ -145,12 +145,12 @@ def clean_staff_registry(spark, source_dir) -> DataFrame:
 # dashboard reports -------------------------------------------------------------------------------
 def total_hospitalisations(spark, source_dir, star=None, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
     """Headline: stays in 2019-2020, all regions."""
-    return reports.total_hospitalisations(_star(spark, source_dir, star), period, region)
+    return reports.total_hospitalisations(_star(spark, source_dir, star), period=period, region=region)
 
 
 def total_deaths(spark, source_dir, star=None, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
     """Headline: deaths in 2019-2020, all regions."""
-    return reports.total_deaths(_star(spark, source_dir, star), period, region)
+    return reports.total_deaths(_star(spark, source_dir, star), period=period, region=region)
 
 
 def mean_satisfaction(spark, source_dir, star=None) -> DataFrame:
@@ -165,12 +165,12 @@ def facility_count(spark, source_dir, star=None) -> DataFrame:
 
 def daily_hospitalisations(spark, source_dir, star=None, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
     """Stays per calendar day in 2019-2020, in date order."""
-    return reports.daily_hospitalisations(_star(spark, source_dir, star), period, region)
+    return reports.daily_hospitalisations(_star(spark, source_dir, star), period=period, region=region)
 
 
 def hospitalisation_summary(spark, source_dir, star=None, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
     """Stays, mean length of stay and distinct patients in 2019-2020."""
-    return reports.hospitalisation_summary(_star(spark, source_dir, star), period, region)
+    return reports.hospitalisation_summary(_star(spark, source_dir, star), period=period, region=region)
 
 
 def regional_hospitalisation_summary(spark, source_dir) -> DataFrame:
@@ -180,27 +180,27 @@ def regional_hospitalisation_summary(spark, source_dir) -> DataFrame:
 
 def hospitalisations_by_sex(spark, source_dir, star=None, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
     """Stays of known patients per recorded sex, 2019-2020."""
-    return reports.hospitalisations_by_sex(_star(spark, source_dir, star), period, region)
+    return reports.hospitalisations_by_sex(_star(spark, source_dir, star), period=period, region=region)
 
 
 def hospitalisations_by_age(spark, source_dir, star=None, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
     """Stays of known patients per age band, 2019-2020, in band order."""
-    return reports.hospitalisations_by_age(_star(spark, source_dir, star), period, region)
+    return reports.hospitalisations_by_age(_star(spark, source_dir, star), period=period, region=region)
 
 
 def hospitalisations_by_category(spark, source_dir, star=None, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
     """Top 20 diagnosis categories of stays, 2019-2020, with distinct patients."""
-    return reports.hospitalisations_by_category(_star(spark, source_dir, star), period, region)
+    return reports.hospitalisations_by_category(_star(spark, source_dir, star), period=period, region=region)
 
 
 def consultations_by_category(spark, source_dir, star=None, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
     """Top 15 diagnosis categories of consultations, 2019-2020, with distinct patients."""
-    return reports.consultations_by_category(_star(spark, source_dir, star), period, region)
+    return reports.consultations_by_category(_star(spark, source_dir, star), period=period, region=region)
 
 
 def consultations_by_insurer(spark, source_dir, star=None, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
     """Consultations, patients, prescription lines and mean length per insurer, 2019-2020."""
-    return reports.consultations_by_insurer(_star(spark, source_dir, star), period, region)
+    return reports.consultations_by_insurer(_star(spark, source_dir, star), period=period, region=region)
 
 
 def consultations_by_specialty(spark, source_dir) -> DataFrame:
@@ -213,12 +213,12 @@ def consultations_by_specialty(spark, source_dir) -> DataFrame:
 
 def deaths_by_region(spark, source_dir, star=None, year=DEFAULT_DEATH_YEAR) -> DataFrame:
     """Deaths at known places per region in 2019."""
-    return reports.deaths_by_region(_star(spark, source_dir, star), year)
+    return reports.deaths_by_region(_star(spark, source_dir, star), year=year)
 
 
 def deaths_by_commune(spark, source_dir, star=None, region=ALL_REGIONS, year=DEFAULT_DEATH_YEAR) -> DataFrame:
     """Top 20 communes by deaths in 2019, namesakes merged."""
-    return reports.deaths_by_commune(_star(spark, source_dir, star), region, year)
+    return reports.deaths_by_commune(_star(spark, source_dir, star), region=region, year=year)
 
 
 def regional_deaths_by_commune(spark, source_dir) -> DataFrame:
@@ -233,17 +233,17 @@ def satisfaction_stats(spark, source_dir, star=None) -> DataFrame:
 
 def death_intensity(spark, source_dir, star=None, year=DEFAULT_DEATH_YEAR) -> DataFrame:
     """The 13 regions shaded into classes 0-5 of their 2019 deaths."""
-    return reports.death_intensity(_star(spark, source_dir, star), year)
+    return reports.death_intensity(_star(spark, source_dir, star), year=year)
 
 
 def hospitalisation_sex_shares(spark, source_dir, star=None, period=DEFAULT_PERIOD, region=ALL_REGIONS) -> DataFrame:
     """Stays per sex with each sex's share of the rows shown."""
-    return reports.hospitalisation_sex_shares(_star(spark, source_dir, star), period, region)
+    return reports.hospitalisation_sex_shares(_star(spark, source_dir, star), period=period, region=region)
 
 
 def death_commune_shares(spark, source_dir, star=None, year=DEFAULT_DEATH_YEAR) -> DataFrame:
     """Top 20 death communes of 2019 with their share of those twenty."""
-    return reports.death_commune_shares(_star(spark, source_dir, star), year)
+    return reports.death_commune_shares(_star(spark, source_dir, star), year=year)
 
 
 def filtered_dashboard_run(spark, source_dir, star=None, period=("2021-01-01", "2022-12-31"), region="Occitanie",
