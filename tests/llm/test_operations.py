@@ -173,6 +173,16 @@ def test_quality_counts_and_verdicts(documents, texts, empty):
     assert quality.judge_documents(empty).count() == 0
 
 
+def test_quality_verdicts_agree_with_labels(spark):
+    """Of the labelled documents that pass the plain rules, junk goes and good text stays."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    judged = quality.judge_documents(spark.read.parquet(f"{folder}/documents.parquet")).where("not base_failed")
+    rows = judged.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").groupBy("quality").agg(
+        F.avg(F.col("kept").cast("int")).alias("kept")).collect()
+    kept = {r.quality: r.kept for r in rows}
+    assert kept[0] < 0.2 and kept[1] > 0.95
+
+
 def test_language_model_sums_to_one(documents):
     model = quality.fit_models(documents)["en"]
     for context in model.backoff[-1][0][::200]:
