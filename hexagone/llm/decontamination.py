@@ -4,7 +4,11 @@ A seed is two pairs of neighbouring words with a fixed gap between them; the
 words in the gap are not hashed, so a changed word there does not hide a passage.
 The seeds of all benchmark items are joined with the seeds at every word of
 every document.  Around each hit, up to ``OVERLAP`` aligned words are compared;
-the hit counts if at least 80 in 100 of them are equal.
+the hit counts if at least 80 in 100 of them are equal.  Texts too short for a seed
+are compared whole.
+
+A passage that several items share is searched once, under the item with the
+smallest id; ``shared_passages`` tells which items those are.
 
 Built of DataFrame functions alone, so no Python runs on the executors.
 """
@@ -13,9 +17,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from hexagone.llm.selection import identified, select_documents
+from hexagone.sources.storage import shared_root
 
 MASKS = ("11011", "1100011")
 """Which words of a run are hashed (1) and which are ignored (0)."""
@@ -23,6 +28,9 @@ MASKS = ("11011", "1100011")
 SPAN = max(map(len, MASKS))
 OVERLAP = 13
 LEAST_EQUAL = 0.8
+EDGE = 2
+"""Words by which compared words may stick out of a shared passage and still match it alone."""
+
 MOST_SEEDS = 500_000
 """Seeds broadcast at once (about 100 MB); a larger benchmark is searched in several blocks."""
 
@@ -38,43 +46,59 @@ def _with_pairs(table: DataFrame, key: str) -> DataFrame:
 
 
 def _with_seeds(table: DataFrame, key: str) -> DataFrame:
-    """(key, words, at, seed): the hash under each mask at each word, for texts of ``SPAN`` words and more."""
+    """(key, words, at, seed): the hash under each mask at each word; one of all words below ``SPAN`` words."""
 
     def under(mask: str) -> Column:
         gap = len(mask) - 2
         n = F.size("pairs") - gap
         return F.zip_with(F.slice("pairs", 1, n), F.slice("pairs", gap + 1, n), lambda a, b: F.xxhash64(F.lit(gap), a, b))
 
-    seeds = _with_pairs(table, key).select(key, "words", F.concat(*map(under, MASKS)).alias("seeds"))
+    whole = F.when(F.size("words").between(1, SPAN - 1), F.array(F.xxhash64("words")))
+    seeds = _with_pairs(table, key).select(key, "words", F.coalesce(F.concat(*map(under, MASKS)), whole).alias("seeds"))
     # The outer form, as Spark would otherwise first filter on the size of seeds computed anew for every word.
     found = seeds.select(key, "words", F.posexplode_outer("seeds").alias("at", "seed"))
-    first_mask = F.size("words") - len(MASKS[0]) + 1
+    first_mask = F.greatest(F.size("words") - len(MASKS[0]) + 1, F.lit(1))
     return found.select(key, "words", "seed", F.when(F.col("at") < first_mask, F.col("at")).otherwise(
         F.col("at") - first_mask).alias("at"))
 
 
 def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
-    """(seed, item_id, shift, item_words): the words to compare and how far before the seed they begin."""
+    """(seed, item_id, holder, shift, item_words): the words to compare and how far before the seed they begin.
+
+    ``holder`` is the smallest item that has the same words to compare, here or up to ``EDGE`` words away.
+    """
     first = F.greatest(F.lit(0), F.least(F.col("at") - (OVERLAP - SPAN) // 2, F.size("words") - OVERLAP))
-    return _with_seeds(benchmark, "item_id").where("seed is not null").select(
-        "seed", "item_id", (F.col("at") - first).alias("shift"),
-        F.slice("words", first + 1, OVERLAP).alias("item_words")).distinct()
+    found = _with_seeds(benchmark, "item_id").where("seed is not null").select(
+        "seed", "item_id", first.alias("first"), (F.col("at") - first).alias("shift"),
+        F.slice("words", first + 1, OVERLAP).alias("item_words"))
+    holders = found.groupBy("item_words").agg(F.min("item_id").alias("holder"))
+    nearby = Window.partitionBy("item_id").orderBy("first").rangeBetween(-EDGE, EDGE)
+    return found.join(holders, "item_words").select(
+        "seed", "item_id", F.min("holder").over(nearby).alias("holder"), "shift", "item_words")
+
+
+def shared_passages(benchmark: DataFrame) -> DataFrame:
+    """(item_id, same_as): items with a passage that is searched under the smaller item ``same_as``."""
+    return benchmark_seeds(benchmark).where("holder != item_id").select("item_id", F.col("holder").alias("same_as")).distinct()
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, equal_words, compared_words, first_word, last_word) per document and item.
 
     The word positions span all confirmed overlaps of the pair; ``equal_words``
-    is the best single overlap.  Words are compared in lower case.  Items or
-    documents of fewer than ``SPAN`` words (or NULL) have no seeds and match
-    nothing; rows that share an id are reported as one.
+    is the best single overlap.  Words are compared in lower case.  A passage of
+    several items counts for the smallest of them (see ``shared_passages``).  Items
+    of fewer than ``SPAN`` words match documents of just these words.  Texts without
+    words (or NULL) match nothing; rows that share an id are reported as one.
     """
-    seeds = benchmark_seeds(benchmark)
+    shared_root(documents.sparkSession)
+    seeds = benchmark_seeds(benchmark).select(
+        "seed", F.col("holder").alias("item_id"), "shift", "item_words").distinct().checkpoint()
     n_blocks = max(1, -(-seeds.count() // MOST_SEEDS))
     at_words = _with_seeds(documents, "doc_id")
 
     def hits(block: int) -> DataFrame:
-        part = seeds.where(F.pmod("seed", F.lit(n_blocks)) == block)
+        part = seeds.where(F.pmod(F.xxhash64(*seeds.columns), F.lit(n_blocks)) == block)
         return at_words.join(F.broadcast(part), "seed")
 
     found = reduce(DataFrame.unionByName, map(hits, range(n_blocks)))

@@ -7,8 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hexagone.llm import decontamination, divergence, licenses, near_duplicates, packing, page_text, personal_data, quality
-from hexagone.llm import repeated_lines, repeated_passages, resampling, sharding, token_counts
-from hexagone.sources.storage import new_run_folder
+from hexagone.llm import repeated_lines, repeated_passages, resampling, sharding
 from hexagone.sources.tables import SourceTables
 
 SHARDS = [f"shard-{number:03d}" for number in range(256)]
@@ -34,14 +33,6 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
                         personal_data.span_text(every).alias("spans"))
 
 
-def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, after loading the documents into a new ledger."""
-    ledger = token_counts.TokenLedger(spark, new_run_folder(spark, "token-ledger"),
-                                      {"byte_bpe_50k": _vocabulary("byte_bpe_50k.tiktoken")})
-    ledger.commit("documents", _documents(spark, source_dir))
-    return ledger.totals()
-
-
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """The shard of every document, of 256."""
     return sharding.place_documents(_documents(spark, source_dir), SHARDS).select(
@@ -62,9 +53,14 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Benchmark items found in documents, with where and how well they match."""
-    return decontamination.find_benchmark_passages(
-        _documents(spark, source_dir), SourceTables(spark, source_dir).table("benchmark"))
+    """Benchmark items found in documents, with where and how well they match.
+
+    Passages that several items share are found under the smallest of them; further
+    rows, without a document, name the others and that item as ``same_as``.
+    """
+    benchmark = SourceTables(spark, source_dir).table("benchmark")
+    found = decontamination.find_benchmark_passages(_documents(spark, source_dir), benchmark)
+    return found.unionByName(decontamination.shared_passages(benchmark), allowMissingColumns=True)
 
 
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -201,6 +201,19 @@ def test_benchmark_passages_with_a_changed_word(spark, documents, texts, empty):
     assert decontamination.find_benchmark_passages(empty, items).count() == 0
 
 
+def test_a_passage_of_many_items_is_found_once(spark):
+    """Sixty documents and sixty items around one sentence; an item's own words still count for it."""
+    sentence, own = prose(70, 20), {i: prose(7000 + i, 30, i + 1) for i in range(60)}
+    items = spark.createDataFrame([(i, " ".join(own[i][:15] + sentence + own[i][15:])) for i in own] + [(90, "Only four words here")],
+                                  "item_id long, text string")
+    rows = [(i, " ".join(prose(8000 + i, 20, 900) + sentence + prose(9000 + i, 20, 901))) for i in range(60)]
+    rows += [(100, " ".join(own[7][15:])), (101, "only four  words here"), (102, "and only four words here")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_passages(documents, items).collect()}
+    assert found == {(i, 0) for i in range(60)} | {(100, 7), (101, 90)}
+    assert {tuple(r) for r in decontamination.shared_passages(items).collect()} == {(i, 0) for i in range(1, 60)}
+
+
 CLASHING = ["_version", "_id", "_of", "_open", "_removed", "_passing", "_kept", "id", "row", "key", "version", "n_words"]
 
 
