@@ -6,11 +6,13 @@ mixed tokens, long digit groups, anything around an ``@``), which may overlap.
 Gradient-boosted trees score each from its format and the text around it, and a
 threshold per generator, calibrated on held-out spans, selects those to add.
 
-The trees learn from the corpus itself, on at most ``MOST_EXAMPLES`` spans: a span
-that overlaps an exact find or follows a cue such as ``token =`` is an example of
-personal data, plain words are counter-examples, all others are left out.  Generated
+The trees learn from every span of the corpus that can be labelled: one that
+overlaps an exact find or follows a cue such as ``token =`` is an example of personal
+data, plain words are counter-examples, all others tell nothing.  Generated
 dates, book numbers, versions, slugs and handles are further counter-examples, as a
 corpus does not tell these from personal data.  Half of the examples hide their context, so format alone can also carry a span.
+The trees see each feature as flags, one per step that it reaches.  Spans with equal flags
+are merged into one weighted example, which keeps training short on any corpus.
 
 Built of DataFrame functions and Spark's own trees; no Python runs on the executors.
 """
@@ -52,10 +54,20 @@ SHAPES = {
     "domain": r"[A-Za-z0-9]@[^@]*\.[A-Za-z]{2,}",
 }
 FEATURES = ["length", "digits", "upper", "vowels", "hexadecimal", "marks", "switches", *SHAPES, *CUES, "quoted"]
+_SHARES = (0.01, 0.125, 0.25, 0.375, 0.5, 0.625, 0.75, 0.875, 1.0)
+STEPS = {
+    "length": (8, 10, 12, 14, 16, 18, 20, 24, 28, 32, 40, 48, 64, 128), "switches": (1, 2, 3, 4, 6, 8, 12, 16),
+    **dict.fromkeys(["digits", "upper", "vowels", "hexadecimal", "marks"], _SHARES),
+}
+"""Where a feature's flags are set; features without steps are flags themselves."""
+
+FLAGS = {f"{name}_{number}": (name, step) for name in FEATURES for number, step in enumerate(STEPS.get(name, (1,)))}
 ORDINARY = 4_000
 """Texts generated with ordinary spans that hold digits or an ``@``."""
 
-MOST_EXAMPLES = 20_000
+ORDINARY_SHARE = 0.2
+"""Least weight of the ordinary spans, against that of the corpus's examples."""
+
 TREES = 10
 LEAST_PRECISION = 0.98
 
@@ -177,26 +189,43 @@ def ordinary_spans(spark: SparkSession) -> DataFrame:
     return describe(found).where("coalesce(label, 0) = 0").withColumn("label", F.lit(0.0))
 
 
-def select_spans(spans: DataFrame) -> DataFrame:
-    """Train on labelled spans and return (row, kind, start, end) of those to add."""
-    examples = spans.where("label is not null").orderBy("order", "row", "start", "kind").limit(MOST_EXAMPLES).unionByName(
-        ordinary_spans(spans.sparkSession))
+def _flagged(spans: DataFrame) -> DataFrame:
+    """Spans with their features as flags, declared binary so that the trees need no sampled split points."""
+    return spans.select("*", *(
+        (F.col(name) >= step).cast("double").alias(flag, metadata={"ml_attr": {"type": "binary", "name": flag}})
+        for flag, (name, step) in FLAGS.items()))
+
+
+def merge_examples(spans: DataFrame) -> DataFrame:
+    """All labelled spans as (kind, label, held_out, flags, n), where ``n`` counts the equal ones."""
     hidden = F.pmod("order", F.lit(2)) == 0
-    examples = examples.withColumns(
-        {c: F.when(hidden, 0.0).otherwise(F.col(c)) for c in [*CUES, "quoted"]}).checkpoint()
-    labels = {r["label"] for r in examples.select("label").distinct().collect()}
-    if labels != {0.0, 1.0}:
-        return spans.where("false").select("row", "kind", "start", "end")
-    assemble = VectorAssembler(inputCols=FEATURES, outputCol="features").transform
+    shown = spans.where("label is not null").withColumns(
+        {c: F.when(hidden, 0.0).otherwise(F.col(c)) for c in [*CUES, "quoted"]})
     held_out = F.pmod(F.shiftright("order", 1), F.lit(4)) == 0
-    trees = GBTClassifier(maxIter=TREES, maxDepth=3, seed=1).fit(assemble(examples.where(~held_out)))
+    return _flagged(shown.withColumn("held_out", held_out)).groupBy("kind", "label", "held_out", *FLAGS).agg(
+        F.count("*").alias("n"))
+
 
-    def scored(rows: DataFrame) -> DataFrame:
-        return trees.transform(assemble(rows)).withColumn(
+def select_spans(spans: DataFrame) -> DataFrame:
+    """Train on all labelled spans and return (row, kind, start, end) of those to add."""
+    examples = merge_examples(spans).withColumn("ordinary", F.lit(False)).unionByName(
+        merge_examples(ordinary_spans(spans.sparkSession)).withColumn("ordinary", F.lit(True))).checkpoint()
+    totals = examples.groupBy("ordinary", "label").agg(F.sum("n").alias("n")).collect()
+    if {r["label"] for r in totals} != {0.0, 1.0}:
+        return spans.where("false").select("row", "kind", "start", "end")
+    ordinary, others = (sum(r["n"] for r in totals if r["ordinary"] == which) for which in (True, False))
+    weight = F.when(F.col("ordinary"), max(1.0, ORDINARY_SHARE * others / ordinary)).otherwise(1.0)
+    examples = examples.withColumn("weight", F.col("n") * weight)
+    assemble = VectorAssembler(inputCols=list(FLAGS), outputCol="features").transform
+    trees = GBTClassifier(maxIter=TREES, maxDepth=3, seed=1, weightCol="weight").fit(
+        assemble(examples.where("not held_out")))
+
+    def scored(flagged: DataFrame) -> DataFrame:
+        return trees.transform(assemble(flagged)).withColumn(
             "score", F.floor(vector_to_array("probability")[1] * 100).cast("int"))
 
-    counts = scored(examples.where(held_out)).groupBy("kind", "score").agg(
-        F.sum("label").alias("right"), F.count("*").alias("all")).collect()
+    counts = scored(examples.where("held_out")).groupBy("kind", "score").agg(
+        F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")).collect()
     thresholds = {}
     for kind in GENERATORS:
         own = [r for r in counts if r["kind"] == kind]
@@ -210,7 +239,7 @@ def select_spans(spans: DataFrame) -> DataFrame:
     chosen = F.lit(False)
     for kind, least in thresholds.items():
         chosen |= (F.col("kind") == kind) & (F.col("score") >= least)
-    return scored(spans.where(~F.col("known"))).where(chosen).select("row", "kind", "start", "end")
+    return scored(_flagged(spans.where(~F.col("known")))).where(chosen).select("row", "kind", "start", "end")
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:

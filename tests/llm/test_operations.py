@@ -257,6 +257,15 @@ def test_ordinary_numbers_are_no_personal_data(spark):
     assert sum(any(s.kind == "secret" for s in found[i]) for i in range(400)) > 390
 
 
+def test_personal_data_is_learnt_from_every_labelled_span(spark):
+    # Words and tokens are made up for the test.
+    texts = spark.range(30_000).selectExpr(
+        "id doc_id", "concat('unquestionably', translate(id, '0123456789', 'abcdefghij'), ' token = x1y2z3', 10000000000 + id) text")
+    spans = personal_data.describe(personal_data.find_spans(texts))
+    counted = personal_data.merge_examples(spans).groupBy("label").agg(F.sum("n").alias("n")).collect()
+    assert sum(r.n for r in counted) == spans.where("label is not null").count() > 30_000
+
+
 def test_shard_table_is_even_and_stable(documents, empty):
     shards = [f"s{i}" for i in range(10)]
     table = sharding.fill_table(shards, 1009)
