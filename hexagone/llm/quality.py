@@ -1,11 +1,10 @@
 """Quality rules: plain text counts and an n-gram perplexity band per language.
 
-The language model is a modified Kneser-Ney model over letter classes: each
-UTF-8 byte is read as one of 64 classes (letters but for their case, digits as one,
-every usual mark its own, the rest by range), so a language has at most ``64 **
-ORDER`` n-grams whatever the size of the corpus, and the model can be sent to
-every worker.  Spark counts the n-grams of all documents; the model keeps them in
-sorted key arrays, one per order.
+The language model is an interpolated modified Kneser-Ney model over the bytes of all
+texts, each byte with up to four before it, so it grows with what the corpus holds.
+Spark counts the n-grams and smooths them with joins and windows; the model stays a
+distributed table.  Scoring sends it to the workers in parts of at most ``MOST_HELD``
+n-grams and adds up what each part says of a text.
 
 A text's surprise is summed over all its bytes but shared out over its letters
 and digits alone.  So marks strewn between words raise it, however regular they
@@ -16,19 +15,24 @@ language's documents set.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from hexagone.sources.storage import shared_root
 from hexagone.llm.hashing import WINDOW_BASES, row_of_words, slices, text_bytes, window_hashes, word_hashes
 from hexagone.llm.selection import identified, select_documents
 
-ORDER = 4
-BITS = 6
+ORDER = 5
+BITS = 8
+LANGUAGE_AT = ORDER * BITS
+"""An n-gram's key holds its bytes, the last one lowest, and from this bit on the number of its language."""
+
+MOST_HELD = 8_000_000
+"""N-grams that a worker holds at once, 12 bytes each."""
+
 BAND_WIDTH = 5.0
 """Half-width of a language's band, in robust standard deviations of log-perplexity."""
 
@@ -37,138 +41,99 @@ MOST_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 
 
-def _letter_classes() -> np.ndarray:
-    """The class, 1 to 63, of each byte; 0 stands before a text's first byte."""
-    classes = np.full(256, 63, np.uint8)
-    classes[ord("a") : ord("z") + 1] = np.arange(1, 27)
-    classes[ord("A") : ord("Z") + 1] = 27
-    classes[[9, 11, 12, 13, 32]] = 28
-    classes[10] = 29
-    classes[ord("0") : ord("9") + 1] = 30
-    marks = b".,;:!?'\"()-#*$%&|<>"
-    classes[list(marks)] = 31 + np.arange(len(marks))
-    classes[128:192] = 50 + np.arange(64) // 8
-    classes[192:256] = 58 + np.arange(64) // 16
-    return classes
+LETTERS = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
+"""Bytes of letters and digits; outside ASCII, all bytes."""
+
 
+def number_languages(documents: DataFrame) -> dict[str | None, int]:
+    """A number for each language; documents without one form a language of their own."""
+    langs = [r["lang"] for r in documents.select("lang").distinct().collect()]
+    return {lang: number for number, lang in enumerate(sorted(langs, key=lambda x: (x is not None, x)))}
 
-CLASSES = _letter_classes()
-LETTERS = (CLASSES <= 27) | (CLASSES == 30) | (np.arange(256) >= 128)
-"""Bytes of letters and digits; outside ASCII, all bytes."""
 
+def letter_ngrams(part: pa.RecordBatch, languages: dict[str | None, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The key of the ``ORDER`` bytes that end at each byte, and where each row starts.
 
-def letter_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The key of the ``ORDER`` classes that end at each byte, and where each row starts."""
-    data, rows = text_bytes(texts)
-    keys = CLASSES[data].astype(np.uint32)
-    for back in (1, 2):
-        keys[back:] |= keys[:-back] << np.uint32(BITS * back)
+    Zeros stand before a text's first byte.
+    """
+    data, rows = text_bytes(part["text"])
+    keys = data.astype(np.int64)
+    for back in range(1, ORDER):
+        keys[back:] |= data[:-back].astype(np.int64) << BITS * back
     for earlier in range(ORDER - 1):
         short = rows[:-1][np.diff(rows) > earlier] + earlier
-        keys[short] &= np.uint32((1 << BITS * (earlier + 1)) - 1)
-    return keys, rows
+        keys[short] &= (1 << BITS * (earlier + 1)) - 1
+    numbers = np.array([languages[x] for x in part["lang"].to_pylist()], np.int64)
+    return keys | np.repeat(numbers << LANGUAGE_AT, np.diff(rows)), rows
 
 
-def count_ngrams(documents: DataFrame) -> DataFrame:
-    """(lang, ngram, n) over all whole texts; each task adds up its own counts first."""
+def _added_up(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several (keys, counts) as one."""
+    keys, which = np.unique(np.concatenate([k for k, _ in counted]), return_inverse=True)
+    return keys, np.bincount(which, np.concatenate([n for _, n in counted]), len(keys)).astype(np.int64)
+
+
+def count_ngrams(documents: DataFrame, languages: dict[str | None, int]) -> DataFrame:
+    """(ngram, n) over all whole texts; each task adds up its own counts first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str | None, tuple[np.ndarray, np.ndarray]] = {}
+        held = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        waiting = 0
         for batch in batches:
             for part in slices(batch, "text"):
-                keys, rows = letter_ngrams(part["text"])
-                langs = part["lang"].dictionary_encode()
-                codes = np.repeat(pc.fill_null(langs.indices, -1).to_numpy(), np.diff(rows))
-                for code in np.unique(codes):
-                    lang = langs.dictionary[int(code)].as_py() if code >= 0 else None
-                    found, n = np.unique(keys[codes == code], return_counts=True)
-                    if lang in totals:
-                        old, m = totals[lang]
-                        both, which = np.unique(np.concatenate([old, found]), return_inverse=True)
-                        found, n = both, np.bincount(which, np.concatenate([m, n])).astype(np.int64)
-                    totals[lang] = found, n
-        for lang, (found, n) in totals.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(found), pa.string()), pa.array(found.astype(np.int32)), pa.array(n, pa.int64())],
-                ["lang", "ngram", "n"])
-
-    counted = documents.selectExpr("cast(text as string) text", "cast(lang as string) lang").mapInArrow(
-        count, "lang string, ngram int, n long")
-    return counted.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class KneserNey:
-    """Interpolated modified Kneser-Ney probabilities in sorted key arrays.
-
-    ``seen[k]`` holds the keys of the (k+1)-grams met and their log-probability;
-    ``backoff[k]`` the contexts of (k+1)-grams and the log-weight of the shorter order.
+                held.append(np.unique(letter_ngrams(part, languages)[0], return_counts=True))
+                waiting += len(held[-1][0])
+                if waiting > max(1 << 20, len(held[0][0])):  # Merging seldom keeps the work in proportion to the texts.
+                    held, waiting = [_added_up(held)], 0
+                    if len(held[0][0]) > MOST_HELD:
+                        yield pa.RecordBatch.from_arrays([*map(pa.array, held[0])], ["ngram", "n"])
+                        held = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, _added_up(held))], ["ngram", "n"])
+
+    return documents.select("text", "lang").mapInArrow(count, "ngram long, n long").groupBy("ngram").agg(
+        F.sum("n").alias("n"))
+
+
+def _ending(order: int) -> Column:
+    """The last ``order`` bytes of an n-gram, with its language."""
+    return F.col("ngram").bitwiseAND(F.lit(-1 << LANGUAGE_AT | (1 << BITS * order) - 1))
+
+
+def _smoothed(counted: DataFrame, order: int, shorter: DataFrame | None) -> DataFrame:
+    """(ngram, chance, spare) of one order: the last byte's probability, and the weight its context leaves to the shorter order."""
+    language = F.shiftright("ngram", LANGUAGE_AT)
+    rare = counted.groupBy(language.alias("language")).agg(
+        *(F.greatest(F.count_if(F.col("n") == c), F.lit(1)).alias(f"n{c}") for c in (1, 2, 3, 4)))
+    y = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
+    steps = [F.greatest(F.lit(0.1), F.least(F.lit(c - 0.1), c - (c + 1) * y * F.col(f"n{c + 1}") / F.col(f"n{c}")))
+             for c in (1, 2, 3)]
+    discount = F.when(F.col("n") == 1, steps[0]).when(F.col("n") == 2, steps[1]).otherwise(steps[2])
+    context = Window.partitionBy(F.shiftright("ngram", BITS))
+    total = F.sum("n").over(context)
+    rows = counted.withColumn("language", language).join(F.broadcast(rare), "language").select(
+        "ngram", "n", discount.alias("discount")).select(
+        "ngram", ((F.col("n") - F.col("discount")) / total).alias("own"),
+        (F.sum("discount").over(context) / total).alias("spare"))
+    if shorter is None:
+        rows = rows.withColumn("lower", F.lit(1 / (1 << BITS)))
+    else:
+        rows = rows.withColumn("ending", _ending(order - 1)).join(
+            shorter.select(F.col("ngram").alias("ending"), F.col("chance").alias("lower")), "ending")
+    return rows.select("ngram", (F.col("own") + F.col("spare") * F.col("lower")).alias("chance"), "spare")
+
+
+def fit_model(documents: DataFrame, languages: dict[str | None, int]) -> list[DataFrame]:
+    """The smoothed n-grams of each order, shortest first, from all documents.
+
+    Shorter orders count the different n-grams that end in theirs.
     """
-
-    seen: list[tuple[np.ndarray, np.ndarray]]
-    backoff: list[tuple[np.ndarray, np.ndarray]]
-
-    @classmethod
-    def fit(cls, keys: np.ndarray, counts: np.ndarray) -> KneserNey:
-        """Fit from the counts of the highest order."""
-        keys, counts = keys.astype(np.int64), counts.astype(np.float64)
-        levels = [(keys, counts)]
-        for order in range(ORDER - 1, 0, -1):
-            shorter, n = np.unique(levels[0][0] & ((1 << BITS * order) - 1), return_counts=True)
-            levels.insert(0, (shorter, n.astype(np.float64)))
-        seen, backoff = [], []
-        lower = lambda k: np.full(len(k), 1 / (1 << BITS))
-        for keys, counts in levels:
-            ones = [max(1.0, float((counts == c).sum())) for c in (1, 2, 3, 4)]
-            y = ones[0] / (ones[0] + 2 * ones[1])
-            steps = np.clip([c - (c + 1) * y * ones[c] / ones[c - 1] for c in (1, 2, 3)], 0.1, [0.9, 1.9, 2.9])
-            discount = steps[np.minimum(counts, 3).astype(int) - 1]
-            contexts, which = np.unique(keys >> BITS, return_inverse=True)
-            total = np.bincount(which, counts)
-            weight = np.bincount(which, discount) / total
-            chance = (counts - discount) / total[which] + weight[which] * lower(keys)
-            seen.append((keys, np.log(chance)))
-            backoff.append((contexts, np.log(weight)))
-            lower = cls(seen[:], backoff[:]).chance
-        return cls(seen, backoff)
-
-    def log_chance(self, keys: np.ndarray) -> np.ndarray:
-        """Log-probability of each n-gram's last class after those before it."""
-        return self._log_chance(keys.astype(np.int64), len(self.seen) - 1)
-
-    def chance(self, keys: np.ndarray) -> np.ndarray:
-        return np.exp(self.log_chance(keys & ((1 << BITS * len(self.seen)) - 1)))
-
-    def _log_chance(self, keys: np.ndarray, level: int) -> np.ndarray:
-        if level < 0:
-            return np.full(len(keys), -BITS * np.log(2))
-        at, known = _find(self.seen[level][0], keys)
-        out = self.seen[level][1][at]
-        missing = np.flatnonzero(~known)
-        if len(missing):
-            rest = keys[missing]
-            at, known = _find(self.backoff[level][0], rest >> BITS)
-            weight = np.where(known, self.backoff[level][1][at], 0.0)
-            out[missing] = weight + self._log_chance(rest & ((1 << BITS * level) - 1), level - 1)
-        return out
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
-
-
-def fit_models(documents: DataFrame) -> dict[str | None, KneserNey]:
-    """One model per language from all documents; at most ``64 ** ORDER`` n-grams each reach the driver."""
-    table = count_ngrams(documents).toArrow()
-    langs = table["lang"].to_pandas()
-    keys, counts = table["ngram"].to_numpy(), table["n"].to_numpy()
-    models = {}
-    for lang in langs.drop_duplicates():
-        own = (langs.isna() if lang is None else langs == lang).to_numpy()
-        order = np.argsort(keys[own])
-        models[lang] = KneserNey.fit(keys[own][order], counts[own][order])
-    return models
+    counted = [count_ngrams(documents, languages).checkpoint()]
+    for order in range(ORDER - 1, 0, -1):
+        counted.insert(0, counted[0].groupBy(_ending(order).alias("ngram")).agg(F.count("*").alias("n")).checkpoint())
+    levels: list[DataFrame] = []
+    for order, rows in enumerate(counted, 1):
+        levels.append(_smoothed(rows, order, levels[-1] if levels else None))
+    return levels
 
 
 MEASURES = {"n_words": pa.int64(), "word_chars": pa.int64(), "n_symbols": pa.int64(), "n_dup_lines": pa.int64(),
@@ -200,43 +165,78 @@ def _repeated_lines(text: str | None) -> int:
     return len(lines) - len(set(lines))
 
 
-def measure(documents: DataFrame, models: dict[str | None, KneserNey]) -> DataFrame:
-    """Every column but ``text``, with the text's counts and its log-perplexity per letter."""
-    shared = documents.sparkSession.sparkContext.broadcast(models)
+def _surprise(part: pa.RecordBatch, languages: dict[str | None, int], model: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Per row the negated log-probabilities of those of its n-grams that this part of the model holds."""
+    keys, rows = letter_ngrams(part, languages)
+    known, chances = model
+    if not len(keys) or not len(known):
+        return np.zeros(len(rows) - 1)
+    found, which = np.unique(keys, return_inverse=True)
+    at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+    return -_row_sums(np.where(known[at] == found, chances[at].astype(np.float64), 0.0)[which], rows)
+
+
+def measure(documents: DataFrame, languages: dict[str | None, int], model: DataFrame) -> DataFrame:
+    """Every column but ``text``, with the text's counts and its log-perplexity per letter.
+
+    ``model`` gives the probability of every n-gram of the documents.
+    """
+    context = documents.sparkSession.sparkContext
+    chances = model.select("ngram", F.log("chance").cast("float").alias("chance")).checkpoint()
+    parts = max(1, -(-chances.count() // MOST_HELD))
+
+    def share(number: int):
+        held = chances.where(F.pmod(F.xxhash64("ngram"), F.lit(parts)) == number).toArrow().sort_by("ngram")
+        return context.broadcast((held["ngram"].to_numpy(), held["chance"].to_numpy()))
+
+    shared = share(0)
+    if parts > 1:
+        documents = documents.withColumn("_same", F.md5(F.to_json(F.struct("lang", "text"))))
     kept = [c for c in documents.columns if c != "text" and c not in MEASURES]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         symbol = np.zeros(256, bool)
         symbol[list(SYMBOLS)] = True
-        table = np.empty(1 << BITS * ORDER, np.float32)
         for batch in batches:
             for part in slices(batch, "text"):
                 texts = part["text"]
                 data, rows = text_bytes(texts)
                 words, firsts = word_hashes(texts)
                 in_word = (data != 32) & ((data < 9) | (data > 13)) & ((data & 0xC0) != 0x80)
-                keys, _ = letter_ngrams(texts)
-                chances = np.zeros(len(keys))
-                langs = part["lang"].to_pylist()
-                which = np.repeat([hash(x) for x in langs], np.diff(rows))
-                for lang in set(langs):
-                    own = which == hash(lang)
-                    if own.any():
-                        found = np.unique(keys[own])
-                        table[found] = shared.value[lang].log_chance(found)
-                        chances[own] = table[keys[own]]
-                sizes = np.diff(rows)
-                perplexity = -_row_sums(chances, rows) / np.maximum(_row_sums(LETTERS[data], rows), 1)
                 counts = [np.diff(firsts), _row_sums(in_word, rows), _row_sums(symbol[data], rows),
                           np.array([_repeated_lines(x) for x in texts.to_pylist()], np.int64),
                           _repeated_words(words, firsts)]
                 arrays = [part[c] for c in kept] + [pa.array(x, pa.int64()) for x in counts]
-                arrays.append(pa.array(perplexity, pa.float64(), mask=sizes == 0))
-                yield pa.RecordBatch.from_arrays(arrays, [*kept, *MEASURES])
+                letters = np.maximum(_row_sums(LETTERS[data], rows), 1)
+                surprise = _surprise(part, languages, shared.value) / letters
+                arrays += [pa.array(surprise, pa.float64(), mask=np.diff(rows) == 0), pa.array(letters, pa.int64())]
+                yield pa.RecordBatch.from_arrays(arrays, [*kept, *MEASURES, "_letters"])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name in kept]
     ddl = ", ".join([*fields, *(f"{k} {'double' if t == pa.float64() else 'long'}" for k, t in MEASURES.items())])
-    return documents.select(*(F.col(f"`{c}`") for c in [*kept, "text"])).mapInArrow(score, ddl)
+    measured = documents.select(*(F.col(f"`{c}`") for c in [*kept, "text"])).mapInArrow(score, ddl + ", _letters long")
+    if parts > 1:
+        further = reduce(DataFrame.unionByName, (
+            _further_surprise(documents, languages, share(number), number) for number in range(1, parts)))
+        # Equal texts surprise equally, so one of them speaks for all.
+        sums = further.groupBy("_same", "_part").agg(F.max("surprise").alias("surprise")).groupBy("_same").agg(
+            F.sum("surprise").alias("_more"))
+        measured = measured.join(sums, "_same").withColumn(
+            "log_perplexity", F.col("log_perplexity") + F.col("_more") / F.col("_letters")).drop("_same", "_more")
+    return measured.drop("_letters")
+
+
+def _further_surprise(documents: DataFrame, languages: dict[str | None, int], shared, number: int) -> DataFrame:
+    """(_same, _part, surprise) of each text under one more part of the model."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield pa.RecordBatch.from_arrays(
+                    [part["_same"], pa.array(_surprise(part, languages, shared.value), pa.float64())], ["_same", "surprise"])
+
+    return documents.select("_same", "lang", "text").mapInArrow(score, "_same string, surprise double").withColumn(
+        "_part", F.lit(number))
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:
@@ -250,7 +250,8 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     """
     shared_root(documents.sparkSession)
     rows = documents.selectExpr("doc_id", "cast(lang as string) lang", "cast(text as string) text")
-    measured = measure(rows, fit_models(rows)).withColumn(
+    languages = number_languages(rows)
+    measured = measure(rows, languages, fit_model(rows, languages)[-1]).withColumn(
         "base_failed", (F.col("n_words") < FEWEST_WORDS)
         | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))).checkpoint()
     quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10000)

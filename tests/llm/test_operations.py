@@ -184,9 +184,42 @@ def test_quality_verdicts_agree_with_labels(spark):
 
 
 def test_language_model_sums_to_one(documents):
-    model = quality.fit_models(documents)["en"]
-    for context in model.backoff[-1][0][::200]:
-        assert np.exp(model.log_chance((int(context) << quality.BITS) + np.arange(64))).sum() == pytest.approx(1)
+    languages = quality.number_languages(documents)
+    levels = [level.toPandas() for level in quality.fit_model(documents, languages)]
+    chances = [dict(zip(level.ngram, level.chance)) for level in levels]
+    spare = [dict(zip(level.ngram // 256, level.spare)) for level in levels]
+    language = languages["en"] << quality.LANGUAGE_AT
+
+    def chance(ngram, order):
+        """The probability of an n-gram's last byte, met in this context or not."""
+        if order == 0:
+            return 1 / 256
+        ngram = language | ngram % 256 ** order
+        if ngram in chances[order - 1]:
+            return chances[order - 1][ngram]
+        return spare[order - 1].get(ngram // 256, 1.0) * chance(ngram, order - 1)
+
+    contexts = [c for c in sorted(spare[-1]) if c * 256 >> quality.LANGUAGE_AT == languages["en"]]
+    for context in contexts[::200]:
+        assert sum(chance(context * 256 + last, quality.ORDER) for last in range(256)) == pytest.approx(1)
+
+
+def test_quality_tells_capital_letters_apart(spark):
+    """Scrambled capitals stand out among capital prose."""
+    pick = random.Random(5)
+    good = [" ".join(prose(700 + i, 120)).upper() for i in range(60)]
+    junk = " ".join("".join(pick.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=len(w))) for w in good[0].split())
+    rows = spark.createDataFrame([*enumerate([*good, junk])], "doc_id long, text string").withColumn("lang", F.lit("en"))
+    kept = {r.doc_id: r.kept for r in quality.judge_documents(rows).collect()}
+    assert not kept.pop(60) and sum(kept.values()) >= 58
+
+
+def test_quality_model_in_parts_judges_alike(documents, monkeypatch):
+    judge = lambda: {r.doc_id: (r.kept, r.log_perplexity and round(r.log_perplexity, 6))
+                     for r in quality.judge_documents(documents).collect()}
+    whole = judge()
+    monkeypatch.setattr(quality, "MOST_HELD", 2_000)
+    assert judge() == whole
 
 
 def test_benchmark_passages_with_a_changed_word(spark, documents, texts, empty):
