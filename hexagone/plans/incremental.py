@@ -12,22 +12,24 @@ from pyspark.sql import functions as F
 from hexagone.functions import CALENDAR_DAYS, CALENDAR_START
 from hexagone.operators import latest_version
 from hexagone.plans.events import FACT_COLUMNS, consultation_events
-from hexagone.sources.buckets import BUCKETS, touched_buckets
+from hexagone.sources.buckets import BUCKETS, DEALT, touched_buckets
 from hexagone.sources.lake import Lake
 
 EVENTS_TABLE = "evenements_consultation"
 
 
-def _newest(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
-    """Per event the newest version, a stored one before its copy, with the extract that brought it first."""
-    rows = fresh.withColumn("_fresh", F.lit(1))
-    if stored is not None:
-        rows = rows.unionByName(stored.withColumn("_fresh", F.lit(0)))
-    kept = [c for c in fresh.columns if c not in ("id_evenement", "premier_lot")]
-    newest = rows.groupBy("id_evenement").agg(
+def _newest(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Per event the newest version, a stored one before its copy, with the extract that brought it first.
+
+    Both sides come dealt to buckets, and are merged where they lie.
+    """
+    rows = fresh.withColumn("_fresh", F.lit(1)).unionByName(stored.withColumn("_fresh", F.lit(0)))
+    keys = ["id_evenement", *DEALT]
+    kept = [c for c in fresh.columns if c not in (*keys, "premier_lot")]
+    newest = rows.repartition(*DEALT).groupBy(*keys).agg(
         F.max_by(F.struct(*kept), F.struct("Date_maj", -F.col("_fresh"))).alias("row"),
         F.min_by("premier_lot", "_fresh").alias("premier_lot"))
-    return newest.select("id_evenement", "row.*", "premier_lot").select(*fresh.columns)
+    return newest.select(*keys, "row.*", "premier_lot").select(*fresh.columns)
 
 
 def apply_extract(lake: Lake, extract_name: str, extract: DataFrame, prescription: DataFrame, patients: DataFrame,
@@ -37,17 +39,22 @@ def apply_extract(lake: Lake, extract_name: str, extract: DataFrame, prescriptio
     Events of consultations that the extract doesn't hold stay as they are, files
     included, unless they share a bucket with one that it holds.  All changes
     become visible together, so a stopped run leaves the events as they were and can be
-    repeated; an extract applied again changes nothing.
+    repeated; an extract applied again changes nothing.  The extract is read twice, so it
+    must give the same rows each time, as stored files do.
     """
     current = latest_version(extract, "Num_consultation", "Date_maj")
-    lines = prescription.join(extract.select("Num_consultation").distinct(), "Num_consultation", "left_semi")
-    events = consultation_events(current, lines, patients, start, days, carry=["Date", "Date_maj"])
+    events = consultation_events(current, prescription, patients, start, days, carry=["Date", "Date_maj"])
     named = events.withColumns({"premier_lot": F.lit(extract_name), "dernier_lot": F.lit(extract_name)})
     run = lake.new_run()
-    # The events are read twice, for the buckets they touch and for the merge, but built once.
-    fresh = lake.spark.read.parquet(lake.write_version(f"{EVENTS_TABLE}_lot", named, run))
-    touched = touched_buckets(lake, EVENTS_TABLE, fresh, "id_evenement", buckets)
-    lake.publish(run, {EVENTS_TABLE: touched.write(_newest(touched.stored(), fresh), run)})
+    # Each consultation gives one event, so its numbers tell the buckets before any event is built.
+    numbers = extract.select(F.col("Num_consultation").cast("long").alias("id_evenement"))
+    touched = touched_buckets(lake, EVENTS_TABLE, numbers, "id_evenement", buckets)
+    stored = touched.stored()
+    if stored is None:
+        paths = touched.write(named, run)
+    else:
+        paths = touched.write_dealt(_newest(touched.deal(stored), touched.deal(named)), run)
+    lake.publish(run, {EVENTS_TABLE: paths})
 
 
 def stored_events(lake: Lake) -> DataFrame:

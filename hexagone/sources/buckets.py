@@ -16,6 +16,12 @@ BUCKETS = 16
 """Buckets of a table unless the caller asks for others; large tables want hundreds."""
 
 _BUCKET = "_bucket"
+_PIECE = "_piece"
+PIECES = 64
+"""Pieces of a bucket that different tasks can merge."""
+
+DEALT = [_BUCKET, _PIECE]
+"""Columns that tell a dealt row's place; rows with the same key have the same place."""
 
 
 def _number(key: str, buckets: int) -> Column:
@@ -45,8 +51,19 @@ class TouchedBuckets:
         if not self.numbers:
             return {}
         # Rebalancing puts a bucket's rows into few files, and splits a bucket too large for one task.
-        dealt = rows.withColumn(_BUCKET, _number(self.key, self.buckets)).hint("rebalance", F.col(_BUCKET))
-        folder = self.lake.write_version(self.name, dealt, run, partition_by=[_BUCKET])
+        return self._store(rows.withColumn(_BUCKET, _number(self.key, self.buckets)).hint("rebalance", F.col(_BUCKET)), run)
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Rows with the columns ``DEALT``, by which they can be merged and stored in one shuffle."""
+        piece = F.pmod(F.xxhash64(self.key, F.lit(1)), F.lit(PIECES)).cast("int").alias(_PIECE)
+        return rows.select("*", _number(self.key, self.buckets), piece)
+
+    def write_dealt(self, rows: DataFrame, run: str) -> dict[str, str]:
+        """Like ``write``, for dealt rows that already lie together by ``DEALT``."""
+        return self._store(rows.drop(_PIECE), run) if self.numbers else {}
+
+    def _store(self, rows: DataFrame, run: str) -> dict[str, str]:
+        folder = self.lake.write_version(self.name, rows, run, partition_by=[_BUCKET])
         return {part: f"{folder}/{_BUCKET}={number}" for part, number in self.numbers.items()}
 
 

@@ -135,3 +135,13 @@ def test_insurers_in_conflict_stay_unpublished(spark, scratch):
 
 def test_stored_fact_keeps_its_columns(spark, small_dir):
     assert jobs.health_event_fact(spark, small_dir).columns == FACT_COLUMNS
+
+
+def test_an_extract_is_stored_once(spark, small_dir, scratch):
+    """Events go straight to their buckets, without a copy of the extract beside them."""
+    w, lake = jobs.warehouse(spark, small_dir), Lake(spark, scratch)
+    for name in ("first", "second"):
+        incremental.apply_extract(lake, name, w.sources.consultation, w.sources.prescription, w.patients("code_postal"))
+    assert {x for x in os.listdir(scratch) if not x.startswith(".")} == {"_pointers", incremental.EVENTS_TABLE}
+    stored = incremental.stored_events(lake)
+    assert stored.count() == w.sources.consultation.select("Num_consultation").distinct().count()
