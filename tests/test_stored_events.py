@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hexagone import jobs
 from hexagone.__main__ import main
 from hexagone.plans import cube, dashboard, incremental, insurers, refresh, reports
-from hexagone.plans.events import FACT_COLUMNS, HOSPITALISATION
+from hexagone.plans.events import FACT_COLUMNS, HOSPITALISATION, hospitalisation_events
 from hexagone.sources.buckets import touched_buckets
 from hexagone.sources.lake import Lake
 
@@ -145,3 +145,24 @@ def test_an_extract_is_stored_once(spark, small_dir, scratch):
     assert {x for x in os.listdir(scratch) if not x.startswith(".")} == {"_pointers", incremental.EVENTS_TABLE}
     stored = incremental.stored_events(lake)
     assert stored.count() == w.sources.consultation.select("Num_consultation").distinct().count()
+
+
+def test_insured_stays_are_spread_over_all_partitions(spark):
+    """Narrow patient and membership rows are not merged into one task."""
+    stays = spark.createDataFrame(
+        [(1, 10, "A00", "2020-01-01", "2", "x"), (2, 11, "A00", "2020-01-01", "2", "x"), (3, 99, "A00", "2020-01-01", "2", "x"),
+         (4, None, "A00", "2020-01-01", "2", "x")],
+        "Id_hospitalisation long, Id_patient long, Code_diagnostic string, date_entree string, Jour_Hospitalisation string, "
+        "etablissement_id string")
+    patients = spark.createDataFrame([(10, "01000"), (11, "35000")], "id_patient long, code_postal string")
+    adher = spark.createDataFrame([(10, 1), (10, 1), (10, 2), (99, 3)], "Id_patient long, Id_mut long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = hospitalisation_events(stays, patients, adher, numbered=False).select("id_patient", "id_mutuelle", "code_lieu")
+        assert bag(found.collect()) == bag([(10, 1, "01000"), (10, 2, "01000"), (11, None, "35000"),
+                                            (None, None, None), (None, None, None)])
+        insured = found.where("id_mutuelle is not null").select("id_mutuelle")
+        assert insured.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
