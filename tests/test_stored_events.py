@@ -166,3 +166,10 @@ def test_insured_stays_are_spread_over_all_partitions(spark):
         assert insured.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_current_consultations_are_spread_over_all_partitions(spark, small_dir):
+    """Neither narrow nor whole consultations are merged into one task."""
+    w = jobs.warehouse(spark, small_dir)
+    for current in (w.current_consultations("Id_mut"), w.consultations):
+        assert current.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
